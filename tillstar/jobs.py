@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
-from tillstar.operators import cubes, kpis, marts
+from tillstar.operators import cubes, findings, kpis, marts, reconcile, serving
 from tillstar.operators.star import Star
 
 
@@ -219,3 +219,114 @@ def approx_active_users_cube(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cube_product_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return cubes.cube_product_rank(_star(spark, source_dir))
+
+
+# ---- dashboard reads ----------------------------------------------------------
+def cube_slice(spark: SparkSession, source_dir: str) -> DataFrame:
+    return serving.cube_slice(_star(spark, source_dir))
+
+
+def cube_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return serving.cube_series(_star(spark, source_dir))
+
+
+def cube_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return serving.cube_pivot(_star(spark, source_dir))
+
+
+def cube_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return serving.cube_breakdown(_star(spark, source_dir))
+
+
+# ---- reconciliation -----------------------------------------------------------
+def recon_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.recon_row_counts(_star(spark, source_dir))
+
+
+def recon_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.recon_amounts(_star(spark, source_dir))
+
+
+def recon_order_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.recon_order_balance(_star(spark, source_dir))
+
+
+def orders_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.orders_by_status(_star(spark, source_dir))
+
+
+def recon_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.recon_unknown_members(_star(spark, source_dir))
+
+
+def recon_mart_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reconcile.recon_mart_sales(marts.mart_ticket_monthly(_star(spark, source_dir)))
+
+
+def recon_mart_nps(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return reconcile.recon_mart_nps(marts.mart_nps_monthly(star), star.params.total_label)
+
+
+def recon_cube_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return reconcile.recon_cube_totals(cubes.cube_sales(star), cubes.cube_nps(star),
+                                       cubes.cube_active_users(star),
+                                       cubes.cube_product_rank(star), star.params.total_label)
+
+
+def recon_table_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return reconcile.recon_table_diff(cubes.cube_sales(star), marts.mart_ticket_monthly(star),
+                                      star.params.total_label)
+
+
+# ---- findings -----------------------------------------------------------------
+def sales_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.sales_yoy(_star(spark, source_dir))
+
+
+def peak_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    monthly_users = marts.mart_active_users_monthly(star)
+    return findings.peak_month(star, monthly_users, kpis.avg_monthly_active_users(
+        monthly_users, star.params.total_label))
+
+
+def delivery_vs_nps(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return findings.delivery_vs_nps(star, cubes.cube_nps(star))
+
+
+def payment_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.payment_failures(_star(spark, source_dir))
+
+
+def sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.sales_share(_star(spark, source_dir))
+
+
+def product_months_won(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.product_months_won(_star(spark, source_dir))
+
+
+def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.repeat_customer_rate(_star(spark, source_dir))
+
+
+def traffic_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.traffic_mix(_star(spark, source_dir))
+
+
+def weekend_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.weekend_share(_star(spark, source_dir))
+
+
+def revenue_composition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.revenue_composition(_star(spark, source_dir))
+
+
+def distinct_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return findings.distinct_overcount(marts.mart_active_users_daily(star),
+                                       cubes.cube_active_users(star), star.params.total_label)

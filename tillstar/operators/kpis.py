@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import div_double, round_ratio
+from tillstar.functions.columns import div_double, round_ratio, seconds_between
 from tillstar.operators.star import Star
 
 SUM_MONEY = "decimal(22,2)"
@@ -139,7 +139,6 @@ def delivery_time_by_province(star: Star) -> DataFrame:
     depends on floating-point summation order.
     """
     pr = star.dim_province.select("province_key", F.col("name").alias("province"))
-    from tillstar.functions.columns import seconds_between
     sh = star.fact_shipment.where(F.col("status") == "DELIVERED").withColumn(
         "secs", seconds_between("shipped_at", "delivered_at"))
     agg = sh.join(pr, "province_key").groupBy("province").agg(
