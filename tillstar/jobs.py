@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
-from tillstar.operators import cubes, findings, kpis, marts, reconcile, serving
+from tillstar.operators import cubes, findings, kpis, marts, quality, reconcile, serving
 from tillstar.operators.star import Star
 
 
@@ -330,3 +330,67 @@ def distinct_overcount(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return findings.distinct_overcount(marts.mart_active_users_daily(star),
                                        cubes.cube_active_users(star), star.params.total_label)
+
+
+# ---- source data quality ------------------------------------------------------
+def _rules(spark: SparkSession, source_dir: str, *groups) -> DataFrame:
+    star = _star(spark, source_dir)
+    return quality.evaluate(star.src, star.params, groups)
+
+
+def dq_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.PRIMARY_KEYS)
+
+
+def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.FOREIGN_KEY_RULES)
+
+
+def dq_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.DOMAINS)
+
+
+def dq_unique_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.UNIQUE)
+
+
+def dq_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.AMOUNTS)
+
+
+def dq_channel_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.CHANNEL_RULES)
+
+
+def dq_payment_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.PAYMENT_RULES)
+
+
+def dq_state_combinations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.STATE_RULES)
+
+
+def dq_shipment_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.SHIPMENT_RULES)
+
+
+def dq_time_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.TIME_RULES)
+
+
+def dq_order_in_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.ORDER_IN_SESSION)
+
+
+def dq_nps_after_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.NPS_AFTER_PURCHASE)
+
+
+def dq_inactive_no_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _rules(spark, source_dir, quality.INACTIVE_NO_ORDERS)
+
+
+def source_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source rule with its violation count and a sample of offending keys."""
+    star = _star(spark, source_dir)
+    return quality.validation_report(star.src, star.params)
