@@ -7,10 +7,14 @@ is up to the caller.  The functions here only wire sources to operators.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
-from tillstar.operators import cubes, findings, kpis, marts, quality, reconcile, serving
+from tillstar.operators import (
+    cubes, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
+)
 from tillstar.operators.star import Star
 
 
@@ -394,3 +398,49 @@ def source_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every source rule with its violation count and a sample of offending keys."""
     star = _star(spark, source_dir)
     return quality.validation_report(star.src, star.params)
+
+
+# ---- business rules -----------------------------------------------------------
+def commercial_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.commercial_calendar(spark, _star(spark, source_dir).params)
+
+
+def add_business_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return rules.add_business_days(star.src, star.params, n=3)
+
+
+def price_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return rules.price_orders(star.src, star.params)
+
+
+def dispatch_due_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return rules.dispatch_due_date(star.src, star.params)
+
+
+def order_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statuses as of the end of June 2025, from the lifecycle timestamps."""
+    star = _star(spark, source_dir)
+    return rules.order_status_as_of(star.src, dt.datetime(2025, 6, 30, 23, 59, 59))
+
+
+def survey_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.survey_schedule(_star(spark, source_dir).src)
+
+
+def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    p = star.params
+    return rules.dormant_customers(star.src, p.snapshot, p.dormant_after_days,
+                                   p.never_ordered_after_days)
+
+
+def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return scorecard.monthly_scorecard(star.src, star.params)
+
+
+def category_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    return hierarchy.category_hierarchy_paths(_star(spark, source_dir).src.product_category)
