@@ -8,6 +8,7 @@ is up to the caller.  The functions here only wire sources to operators.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from tillstar.operators import (
     cubes, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
 )
 from tillstar.operators.star import Star
+from tillstar.plans import exports, warehouse
+from tillstar.sources import files, reader
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -444,3 +447,43 @@ def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return hierarchy.category_hierarchy_paths(_star(spark, source_dir).src.product_category)
+
+
+# ---- loads, exports and reports -----------------------------------------------
+# These jobs write.  Output goes to a fresh folder under `tillstar.output.dir`
+# (or beside the session's checkpoint folder) so runs never overwrite each other.
+def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reader.source_load(spark, source_dir)
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    target = os.path.join(files.output_root(spark), "warehouse")
+    return warehouse.warehouse_build(spark, star.src, target, star.params)
+
+
+def checked_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return warehouse.checked_load(spark, star.src, files.new_run_folder(spark, "checked"),
+                                  star.params)
+
+
+def table_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return exports.table_export(warehouse.all_tables(star), files.new_run_folder(spark, "export"))
+
+
+def _exported(spark: SparkSession, source_dir: str) -> str:
+    star = _star(spark, source_dir)
+    out = files.new_run_folder(spark, "export")
+    exports.table_export(warehouse.all_tables(star), out)
+    return out
+
+
+def warehouse_reload(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.warehouse_reload(spark, _exported(spark, source_dir))
+
+
+def kpi_report_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    export_dir = _exported(spark, source_dir)
+    return exports.kpi_report_exports(spark, export_dir, os.path.join(export_dir, "reports"))

@@ -22,10 +22,15 @@ from tillstar.sources.reader import Sources, read_sources
 
 
 class Star:
-    def __init__(self, spark: SparkSession, sources: Sources, params: Params = DEFAULT):
+    def __init__(self, spark: SparkSession, sources: Sources | None, params: Params = DEFAULT,
+                 tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.src = sources
         self.params = params
+        # Prebuilt star tables (for example read back from a published
+        # warehouse) take the place of building them from the sources.
+        for name, df in (tables or {}).items():
+            self.__dict__[name] = df
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, params: Params = DEFAULT,

@@ -207,3 +207,41 @@ FACT_MONTH_COLUMN = {
     "fact_web_session": "started_at",
     "fact_nps": "responded_at",
 }
+
+# Marts, filter lists and cubes, as written by the warehouse build.
+OUTPUT_DDL = {
+    "mart_sales_daily": "date date, month string, channel string, province string, "
+                        "orders bigint, sales double",
+    "mart_sales_province": "month string, channel string, province string, province_code string, "
+                           "orders bigint, sales double",
+    "mart_ticket_monthly": "month string, channel string, province string, orders bigint, "
+                           "sales double, avg_ticket double",
+    "mart_active_users_daily": "period date, source string, active_users bigint, sessions bigint",
+    "mart_active_users_monthly": "period string, source string, active_users bigint, "
+                                 "sessions bigint",
+    "mart_nps_daily": "period date, channel string, responses bigint, promoters bigint, "
+                      "passives bigint, detractors bigint, nps double",
+    "mart_nps_monthly": "period string, channel string, responses bigint, promoters bigint, "
+                        "passives bigint, detractors bigint, nps double",
+    "mart_product_rank_monthly": "month string, channel string, province string, product string, "
+                                 "category string, units bigint, item_sales double, "
+                                 "month_rank int",
+    "dashboard_filter_lists": "filter string, member string",
+    "cube_sales": "month string, channel string, province string, orders bigint, sales double, "
+                  "net_sales double, tax double, shipping double, avg_ticket double",
+    "cube_nps": "month string, channel string, responses bigint, promoters bigint, "
+                "passives bigint, detractors bigint, nps double",
+    "cube_active_users": "month string, source string, active_users bigint, sessions bigint",
+    "cube_product_rank": "month string, channel string, province string, product string, "
+                         "category string, units bigint, item_sales double, rank int",
+}
+
+MARTS = tuple(n for n in OUTPUT_DDL if n.startswith("mart_"))
+CUBES = tuple(n for n in OUTPUT_DDL if n.startswith("cube_"))
+WAREHOUSE_TABLES = DIMENSIONS + FACTS + MARTS + ("dashboard_filter_lists",) + CUBES
+
+
+def warehouse_schema(table: str) -> T.StructType:
+    if table in STAR_SCHEMAS:
+        return STAR_SCHEMAS[table]
+    return T.StructType.fromDDL(OUTPUT_DDL[table])
