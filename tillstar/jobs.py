@@ -19,6 +19,7 @@ from tillstar.operators import (
 from tillstar.operators.star import Star
 from tillstar.plans import exports, warehouse
 from tillstar.sources import files, reader
+from tillstar.streaming import marts as streaming
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -487,3 +488,18 @@ def warehouse_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_report_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     export_dir = _exported(spark, source_dir)
     return exports.kpi_report_exports(spark, export_dir, os.path.join(export_dir, "reports"))
+
+
+# ---- streams ------------------------------------------------------------------
+def stream_active_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = files.new_run_folder(spark, "stream-users")
+    return streaming.stream_active_users_daily(
+        spark, os.path.join(source_dir, "web_session.parquet"), os.path.join(run, "store"),
+        os.path.join(run, "checkpoint"))
+
+
+def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = files.new_run_folder(spark, "stream-sales")
+    return streaming.stream_sales_daily(
+        spark, os.path.join(source_dir, "sales_order.parquet"), source_dir,
+        os.path.join(run, "store"), os.path.join(run, "checkpoint"))

@@ -41,30 +41,40 @@ def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "c
     return both.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
 
 
-def fact_sales_order(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
-                     dim_province: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
-                     dim_channel: DataFrame, dim_payment_method: DataFrame,
-                     dim_order_status: DataFrame) -> DataFrame:
-    """One row per loaded order.
+def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
+                  dim_province: DataFrame, dim_channel: DataFrame, dim_order_status: DataFrame,
+                  dim_payment_method: DataFrame | None = None) -> DataFrame:
+    """Distinct orders that load into the order fact, with their lookup keys.
 
     Loaded orders have a payment, a known channel, a shipping address whose
     province exists and an exact status code; the rest are left out (the
-    row-count reconciliation reveals them).
+    row-count reconciliation reveals them).  Without `dim_payment_method`
+    the payment only has to exist.
     """
     orders = distinct_orders(sales_order)
     pay = latest_payment_per_order(payment).select("order_id", "method")
     ship_province = postal_address.select(
         F.col("address_id").alias("shipping_address_id"), "province_id")
-    stores = dim_store.where(F.col("store_id").isNotNull()).select("store_id", "store_key")
     joined = (
         orders.join(pay, "order_id")
         .join(ship_province, "shipping_address_id")
         .join(dim_province.select("province_id", "province_key"), "province_id")
         .join(dim_channel.select("channel_id", "channel_key"), "channel_id")
         .join(dim_order_status.select("status", "status_key", "is_sale"), "status")
-        .join(dim_payment_method.select("method", "payment_method_key"), "method")
-        .join(stores, "store_id", "left")
     )
+    if dim_payment_method is not None:
+        joined = joined.join(dim_payment_method.select("method", "payment_method_key"), "method")
+    return joined
+
+
+def fact_sales_order(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
+                     dim_province: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+                     dim_channel: DataFrame, dim_payment_method: DataFrame,
+                     dim_order_status: DataFrame) -> DataFrame:
+    """One row per loaded order with its dimension keys and amounts."""
+    stores = dim_store.where(F.col("store_id").isNotNull()).select("store_id", "store_key")
+    joined = loaded_orders(sales_order, payment, postal_address, dim_province, dim_channel,
+                           dim_order_status, dim_payment_method).join(stores, "store_id", "left")
     keyed = customer_key_lookup(joined, dim_customer)
     return keyed.select(
         "order_id",
