@@ -17,7 +17,7 @@ from tillstar.operators import (
     cubes, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
 )
 from tillstar.operators.star import Star
-from tillstar.plans import exports, warehouse
+from tillstar.plans import exports, incremental, warehouse
 from tillstar.sources import files, reader
 from tillstar.streaming import marts as streaming
 
@@ -503,3 +503,11 @@ def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.stream_sales_daily(
         spark, os.path.join(source_dir, "sales_order.parquet"), source_dir,
         os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+
+
+def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Star loaded from the extract as of 2025-01-01, then upserted with the full one."""
+    star = _star(spark, source_dir)
+    return incremental.incremental_star_load(spark, star.src,
+                                             files.new_run_folder(spark, "incremental"),
+                                             dt.date(2025, 1, 1), star.params)
