@@ -69,8 +69,9 @@ def delivery_vs_nps(star: Star, cube_nps: DataFrame) -> DataFrame:
     label = star.params.total_label
     leaf = cube_nps.where((F.col("month") != label) & (F.col("channel") != label))
     ch = star.dim_channel.select("channel_key", F.col("name").alias("channel"))
-    deliveries = (star.fact_shipment
-                  .where((F.col("status") == "DELIVERED") & F.col("delivery_days").isNotNull())
+    deliveries = (star.shipment_view
+                  .where((F.col("status") == "DELIVERED") & F.col("shipped_at").isNotNull()
+                         & F.col("delivered_at").isNotNull())
                   .join(ch, "channel_key")
                   .withColumn("month", star.month_of("delivered_date_key"))
                   .withColumn("secs", seconds_between("shipped_at", "delivered_at"))
@@ -86,11 +87,10 @@ def delivery_vs_nps(star: Star, cube_nps: DataFrame) -> DataFrame:
 def payment_failures(star: Star) -> DataFrame:
     """Cancellation and failed-payment rates by channel and method, with subtotals."""
     label = star.params.total_label
-    failed = star.fact_payment.groupBy("order_id").agg(
+    failed = star.payment_view.groupBy("order_id").agg(
         F.max(F.col("status") == "FAILED").alias("_failed"))
-    pm = star.dim_payment_method.select("payment_method_key", F.col("method_name").alias("method"))
     st = star.dim_order_status.select("status_key", F.col("status").alias("_status"))
-    orders = (star.named_orders.join(pm, "payment_method_key").join(st, "status_key")
+    orders = (star.named_orders.withColumn("method", F.col("method_name")).join(st, "status_key")
               .join(failed, "order_id", "left"))
     agg = orders.rollup("channel", "method").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -166,7 +166,7 @@ def weekend_share(star: Star) -> DataFrame:
 
 def revenue_composition(star: Star) -> DataFrame:
     """Net sales, tax and shipping as shares of total sales."""
-    agg = star.fact_sales_order.where(F.col("is_sale")).agg(
+    agg = star.order_view.where(F.col("is_sale")).agg(
         F.sum("subtotal").alias("net_sales"), F.sum("tax_amount").alias("tax"),
         F.sum("shipping_fee").alias("shipping"), F.sum("total_amount").alias("sales"))
     parts = F.explode(F.array(*[F.struct(F.lit(c).alias("component"),

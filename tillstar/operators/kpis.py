@@ -23,7 +23,7 @@ def _money_sum(c: str, alias: str | None = None):
 
 def sales_total(star: Star) -> DataFrame:
     """Sales, order count and average ticket over all sale orders."""
-    agg = star.fact_sales_order.where(F.col("is_sale")).agg(
+    agg = star.order_view.where(F.col("is_sale")).agg(
         _money_sum("total_amount", "sales"), F.count(F.lit(1)).alias("orders"))
     return agg.select("sales", "orders", div_double("sales", "orders").alias("avg_ticket"))
 
@@ -42,8 +42,7 @@ def ticket_by_channel(star: Star) -> DataFrame:
 
 def active_users_by_month(star: Star) -> DataFrame:
     """Exact distinct active users, logged-in customers and sessions per month."""
-    s = star.fact_web_session.where(star.in_period("started_at")).withColumn(
-        "month", star.month_of())
+    s = star.calendar_sessions
     return s.groupBy("month").agg(
         F.count_distinct("active_user_key").alias("active_users"),
         F.count_distinct(F.when(F.col("is_logged_in"), F.col("active_user_key")))
@@ -78,12 +77,12 @@ def nps_by_month(star: Star) -> DataFrame:
 
 def nps_by_channel(star: Star) -> DataFrame:
     ch = star.dim_channel.select("channel_key", F.col("name").alias("channel"))
-    agg = star.fact_nps.join(ch, "channel_key").groupBy("channel").agg(*nps_counts())
+    agg = star.answer_view.join(ch, "channel_key").groupBy("channel").agg(*nps_counts())
     return agg.select("channel", "responses", nps_rounded().alias("nps"))
 
 
 def nps_total(star: Star) -> DataFrame:
-    agg = star.fact_nps.where(star.in_period("responded_at")).agg(*nps_counts())
+    agg = star.answer_view.where(star.in_period("responded_at")).agg(*nps_counts())
     return agg.select(nps_rounded().alias("nps"), "responses")
 
 
@@ -112,8 +111,7 @@ def product_rank_by_month(star: Star) -> DataFrame:
 
 def web_conversion(star: Star) -> DataFrame:
     """Online sale orders per hundred sessions, per month present on both sides."""
-    sessions = (star.fact_web_session.where(star.in_period("started_at"))
-                .groupBy(star.month_of().alias("month")).agg(F.count(F.lit(1)).alias("sessions")))
+    sessions = star.calendar_sessions.groupBy("month").agg(F.count(F.lit(1)).alias("sessions"))
     online = (star.calendar_sale_orders.where(F.col("channel_code") == "ONLINE")
               .groupBy("month").agg(F.count(F.lit(1)).alias("online_orders")))
     return sessions.join(online, "month").select(
@@ -139,7 +137,7 @@ def delivery_time_by_province(star: Star) -> DataFrame:
     depends on floating-point summation order.
     """
     pr = star.dim_province.select("province_key", F.col("name").alias("province"))
-    sh = star.fact_shipment.where(F.col("status") == "DELIVERED").withColumn(
+    sh = star.shipment_view.where(F.col("status") == "DELIVERED").withColumn(
         "secs", seconds_between("shipped_at", "delivered_at"))
     agg = sh.join(pr, "province_key").groupBy("province").agg(
         F.sum("secs").alias("secs"), F.count("secs").alias("n_days"),
@@ -150,10 +148,8 @@ def delivery_time_by_province(star: Star) -> DataFrame:
 
 
 def sales_by_payment_method(star: Star) -> DataFrame:
-    pm = star.dim_payment_method.select("payment_method_key", F.col("method_name").alias("method"))
-    return star.fact_sales_order.where(F.col("is_sale")).join(pm, "payment_method_key") \
-        .groupBy("method").agg(F.count(F.lit(1)).alias("orders"),
-                               _money_sum("total_amount", "sales"))
+    return star.sale_orders.groupBy(F.col("method_name").alias("method")).agg(
+        F.count(F.lit(1)).alias("orders"), _money_sum("total_amount", "sales"))
 
 
 def _breakdown_aggs():
@@ -168,7 +164,7 @@ def _with_difference(df: DataFrame, *keys) -> DataFrame:
 
 
 def tax_breakdown_total(star: Star) -> DataFrame:
-    agg = star.fact_sales_order.where(F.col("is_sale")).agg(*_breakdown_aggs())
+    agg = star.order_view.where(F.col("is_sale")).agg(*_breakdown_aggs())
     return _with_difference(agg)
 
 

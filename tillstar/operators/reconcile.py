@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tillstar.functions.columns import round_ratio
 from tillstar.operators.star import Star
 
+# Source table and the star view holding exactly the rows of its fact.
 FACT_SOURCES = (
-    ("sales_order", "fact_sales_order"),
-    ("sales_order_item", "fact_sales_item"),
-    ("payment", "fact_payment"),
-    ("shipment", "fact_shipment"),
-    ("web_session", "fact_web_session"),
-    ("nps_response", "fact_nps"),
+    ("sales_order", "order_view"),
+    ("sales_order_item", "item_view"),
+    ("payment", "payment_view"),
+    ("shipment", "shipment_view"),
+    ("web_session", "session_view"),
+    ("nps_response", "answer_view"),
 )
 
 
@@ -32,7 +33,7 @@ def recon_row_counts(star: Star) -> DataFrame:
     one = star.spark.range(1)
     for source, fact in FACT_SOURCES:
         src = _count(star.src[source], "source_rows")
-        wh = _count(star.table(fact), "warehouse_rows")
+        wh = _count(getattr(star, fact), "warehouse_rows")
         frames.append(one.select(F.lit(source).alias("table"),
                                  src.scalar().alias("source_rows"),
                                  wh.scalar().alias("warehouse_rows")))
@@ -46,9 +47,9 @@ def recon_amounts(star: Star) -> DataFrame:
     """Money in the sources minus money in the warehouse, for orders and lines."""
     def total(df, c):
         return df.agg(F.coalesce(F.sum(c), F.lit(0)).cast("decimal(22,2)")).scalar()
-    order_diff = total(star.src.sales_order, "total_amount") - total(star.fact_sales_order,
+    order_diff = total(star.src.sales_order, "total_amount") - total(star.order_view,
                                                                        "total_amount")
-    item_diff = total(star.src.sales_order_item, "line_total") - total(star.fact_sales_item,
+    item_diff = total(star.src.sales_order_item, "line_total") - total(star.item_view,
                                                                          "line_total")
     return star.spark.range(1).select(order_diff.cast("decimal(23,2)").alias("order_diff"),
                                       item_diff.cast("decimal(23,2)").alias("item_diff"))
@@ -57,8 +58,8 @@ def recon_amounts(star: Star) -> DataFrame:
 def recon_order_balance(star: Star) -> DataFrame:
     """Orders whose subtotal differs from their lines, or whose total does not add up."""
     tol = star.params.money_tolerance
-    lines = star.fact_sales_item.groupBy("order_id").agg(F.sum("line_total").alias("lines"))
-    orders = star.fact_sales_order.select("order_id", "subtotal", "tax_amount", "shipping_fee",
+    lines = star.item_view.groupBy("order_id").agg(F.sum("line_total").alias("lines"))
+    orders = star.order_view.select("order_id", "subtotal", "tax_amount", "shipping_fee",
                                           "total_amount")
     with_lines = orders.join(lines, "order_id", "left")
     bad_sub = F.col("lines").isNotNull() & (F.abs(F.col("subtotal") - F.col("lines")) > tol)
@@ -70,7 +71,7 @@ def recon_order_balance(star: Star) -> DataFrame:
 
 def orders_by_status(star: Star) -> DataFrame:
     st = star.dim_order_status.select("status_key", "status", F.col("is_sale").alias("_s"))
-    return (star.fact_sales_order.join(st, "status_key")
+    return (star.order_view.drop("is_sale").join(st, "status_key")
             .groupBy("status", F.col("_s").alias("is_sale"))
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.sum("total_amount").cast("decimal(22,2)").alias("amount")))

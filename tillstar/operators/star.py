@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.config import DEFAULT, Params
+from tillstar.config import DEFAULT, PAYMENT_METHOD_LABELS, TRAFFIC_SOURCE_LABELS, Params
+from tillstar.functions.columns import date_key, map_label
 from tillstar.functions.keys import checked_broadcast
 from tillstar.operators import dimensions as dims
 from tillstar.operators import facts
@@ -138,6 +139,87 @@ class Star:
         return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"),
                            (k % 100).cast("int"))
 
+    # ---- report views -------------------------------------------------------
+    # Reports need the order, line, session and answer grains with their
+    # channel, province, status and traffic attributes, but not the customer
+    # or store keys.  Building them without those lookups avoids the
+    # customer numbering and its checkpoint.  When the facts are already
+    # built (read back from a warehouse), the views come from the facts.
+    def _prebuilt(self, name: str) -> bool:
+        return name in self.__dict__
+
+    @cached_property
+    def order_view(self) -> DataFrame:
+        """Loaded orders: order_id, date_key, channel/province/status keys, method, amounts."""
+        if self._prebuilt("fact_sales_order") or self.src is None:
+            pm = self.dim_payment_method.select("payment_method_key", "method")
+            return self.fact_sales_order.join(checked_broadcast(pm), "payment_method_key")
+        loaded = facts.loaded_orders(self.src.sales_order, self.src.payment,
+                                     self.src.postal_address, self.dim_province,
+                                     self.dim_channel, self.dim_order_status)
+        return loaded.select(
+            "order_id", date_key("order_date").alias("date_key"), "channel_key",
+            "province_key", "status_key", "method", F.col("order_date").alias("order_timestamp"),
+            "is_sale", "subtotal", "tax_amount", "shipping_fee", "total_amount")
+
+    @cached_property
+    def item_view(self) -> DataFrame:
+        """Lines of loaded orders whose product exists, with the order's attributes."""
+        if self._prebuilt("fact_sales_item") or self.src is None:
+            return self.fact_sales_item
+        order_keys = self.order_view.select("order_id", "date_key", "channel_key",
+                                            "province_key", "status_key", "is_sale")
+        products = self.dim_product.select("product_id", "product_key")
+        return (self.src.sales_order_item.join(order_keys, "order_id").join(products, "product_id")
+                .select("order_item_id", "order_id", "date_key", "channel_key", "province_key",
+                        "product_key", "status_key", "is_sale", "quantity", "line_total"))
+
+    @cached_property
+    def session_view(self) -> DataFrame:
+        """Distinct sessions with active-user key, login flag and traffic labels."""
+        if self._prebuilt("fact_web_session") or self.src is None:
+            tr = self.dim_traffic.select("traffic_key", F.col("source_name").alias("source"),
+                                         "device")
+            return self.fact_web_session.join(checked_broadcast(tr), "traffic_key")
+        s = self.src.web_session.dropDuplicates(["session_id"])
+        src_col, dev_col = dims.traffic_columns()
+        user_key = F.when(F.col("customer_id").isNotNull(),
+                          F.concat(F.lit("C"), F.col("customer_id").cast("string"))) \
+            .otherwise(F.concat(F.lit("S"), F.col("session_id").cast("string")))
+        return s.select(
+            "session_id", date_key("started_at").alias("date_key"),
+            user_key.alias("active_user_key"),
+            F.col("customer_id").isNotNull().alias("is_logged_in"), "started_at",
+            map_label(src_col, TRAFFIC_SOURCE_LABELS).alias("source"), dev_col.alias("device"))
+
+    @cached_property
+    def answer_view(self) -> DataFrame:
+        """Survey answers of known channels with their category."""
+        if self._prebuilt("fact_nps") or self.src is None:
+            return self.fact_nps
+        return self.src.nps_response.join(self.dim_channel.select("channel_id", "channel_key"),
+                                          "channel_id").select(
+            "nps_id", date_key("responded_at").alias("date_key"), "channel_key", "score",
+            facts.nps_category().alias("nps_category"), "responded_at")
+
+    @cached_property
+    def shipment_view(self) -> DataFrame:
+        """Shipments of loaded orders with the order's channel, province and date keys."""
+        if self._prebuilt("fact_shipment") or self.src is None:
+            return self.fact_shipment
+        order_keys = self.order_view.select("order_id", "date_key", "channel_key", "province_key")
+        return self.src.shipment.join(order_keys, "order_id").select(
+            "shipment_id", "order_id", "date_key",
+            date_key("delivered_at").alias("delivered_date_key"), "channel_key", "province_key",
+            "status", "shipped_at", "delivered_at")
+
+    @cached_property
+    def payment_view(self) -> DataFrame:
+        """Payments of loaded orders."""
+        if self._prebuilt("fact_payment") or self.src is None:
+            return self.fact_payment
+        return self.src.payment.join(self.order_view.select("order_id"), "order_id", "left_semi")
+
     @cached_property
     def sale_orders(self) -> DataFrame:
         """Sale orders (status counts as a sale) with channel and province names."""
@@ -150,7 +232,8 @@ class Star:
                                      F.col("code").alias("channel_code"))
         pr = self.dim_province.select("province_key", F.col("name").alias("province"),
                                       F.col("code").alias("province_code"))
-        return self.fact_sales_order.join(ch, "channel_key").join(pr, "province_key")
+        return (self.order_view.join(ch, "channel_key").join(pr, "province_key")
+                .withColumn("method_name", map_label(F.col("method"), PAYMENT_METHOD_LABELS)))
 
     @cached_property
     def calendar_sale_orders(self) -> DataFrame:
@@ -162,10 +245,7 @@ class Star:
     @cached_property
     def calendar_sessions(self) -> DataFrame:
         """Web sessions inside the calendar with month, date and source label."""
-        tr = self.dim_traffic.select("traffic_key", F.col("source_name").alias("source"),
-                                     F.col("device"))
-        return (self.fact_web_session.where(self.in_period("started_at"))
-                .join(checked_broadcast(tr), "traffic_key")
+        return (self.session_view.where(self.in_period("started_at"))
                 .withColumn("month", self.month_of())
                 .withColumn("date", self.date_of()))
 
@@ -173,7 +253,7 @@ class Star:
     def calendar_nps(self) -> DataFrame:
         """Survey answers inside the calendar with month, date and channel name."""
         ch = self.dim_channel.select("channel_key", F.col("name").alias("channel"))
-        return (self.fact_nps.where(self.in_period("responded_at")).join(ch, "channel_key")
+        return (self.answer_view.where(self.in_period("responded_at")).join(ch, "channel_key")
                 .withColumn("month", self.month_of())
                 .withColumn("date", self.date_of()))
 
@@ -183,6 +263,6 @@ class Star:
         ch = self.dim_channel.select("channel_key", F.col("name").alias("channel"))
         pr = self.dim_province.select("province_key", F.col("name").alias("province"))
         pd_ = self.dim_product.select("product_key", F.col("name").alias("product"), "category")
-        return (self.fact_sales_item.where(F.col("is_sale") & self.in_calendar())
+        return (self.item_view.where(F.col("is_sale") & self.in_calendar())
                 .join(ch, "channel_key").join(pr, "province_key").join(pd_, "product_key")
                 .withColumn("month", self.month_of()))
