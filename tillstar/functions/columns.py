@@ -112,3 +112,42 @@ def map_label(value, labels: dict, default=None) -> Column:
                 else expr.when(v == F.lit(code), F.lit(label)))
     fallback = v if default is None else F.lit(default)
     return expr.otherwise(fallback) if expr is not None else fallback
+
+
+def sql_literal(value, data_type) -> str:
+    """A Python value as a typed Spark SQL literal."""
+    from pyspark.sql import types as T
+
+    type_sql = data_type.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_sql})"
+    if isinstance(data_type, T.BooleanType):
+        return "TRUE" if value else "FALSE"
+    if isinstance(data_type, T.StringType):
+        text = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{text}'"
+    if isinstance(data_type, (T.DateType, T.TimestampNTZType, T.TimestampType)):
+        return f"CAST('{value}' AS {type_sql})"
+    return f"CAST({value!s} AS {type_sql})"
+
+
+def constant_table(spark, rows, schema) -> DataFrame:
+    """A small table of literal rows, planned as an inline relation.
+
+    Unlike `createDataFrame` on Python rows, the planner knows its size, so
+    joins against it are broadcast instead of shuffling the other side, and
+    no Python process is involved in scanning it.
+    """
+    from pyspark.sql import types as T
+
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    fields = schema.fields
+    names = ", ".join(f"`{f.name}`" for f in fields)
+    if not rows:
+        cols = ", ".join(f"{sql_literal(None, f.dataType)} AS `{f.name}`" for f in fields)
+        return spark.sql(f"SELECT {cols} WHERE FALSE")
+    values = ", ".join(
+        "(" + ", ".join(sql_literal(v, f.dataType) for v, f in zip(row, fields)) + ")"
+        for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS t({names})")

@@ -19,7 +19,7 @@ from tillstar.config import (
     CHANNELS, CUSTOMER_STATUS_NAMES, ORDER_STATUSES, PAYMENT_METHOD_LABELS,
     TRAFFIC_SOURCE_LABELS, Params,
 )
-from tillstar.functions.columns import date_key, map_label, year_month
+from tillstar.functions.columns import constant_table, date_key, map_label, year_month
 from tillstar.functions.keys import dense_key, small_dense_key
 from tillstar.sources.schemas import STAR_SCHEMAS
 
@@ -56,12 +56,12 @@ def dim_date(spark: SparkSession, start: dt.date, end_exclusive: dt.date) -> Dat
 def dim_channel(spark: SparkSession) -> DataFrame:
     """The two sales channels, keyed in channel_id order."""
     rows = [(i + 1, cid, code, name) for i, (cid, code, name) in enumerate(sorted(CHANNELS))]
-    return spark.createDataFrame(rows, STAR_SCHEMAS["dim_channel"])
+    return constant_table(spark, rows, STAR_SCHEMAS["dim_channel"])
 
 
 def dim_order_status(spark: SparkSession) -> DataFrame:
     """The five order statuses and whether each counts as a sale."""
-    return spark.createDataFrame(list(ORDER_STATUSES), STAR_SCHEMAS["dim_order_status"])
+    return constant_table(spark, list(ORDER_STATUSES), STAR_SCHEMAS["dim_order_status"])
 
 
 def dim_province(province: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def dim_customer(spark: SparkSession, customer: DataFrame) -> DataFrame:
     )
     keyed = dense_key(base, "customer_id", "customer_key")
     schema = STAR_SCHEMAS["dim_customer"]
-    unknown = spark.createDataFrame(
+    unknown = constant_table(spark, 
         [(-1, None, None, None, None, "Unknown", None, "N/A", "Unknown / anonymous", None)],
         schema,
     )
@@ -114,7 +114,7 @@ def dim_store(spark: SparkSession, store: DataFrame, address: DataFrame,
     )
     keyed = small_dense_key(flat, "store_id", "store_key")
     schema = STAR_SCHEMAS["dim_store"]
-    online = spark.createDataFrame([(-1, None, "Online (no store)", None, None)], schema)
+    online = constant_table(spark, [(-1, None, "Online (no store)", None, None)], schema)
     return keyed.select("store_key", "store_id", "name", "city", "province_name").unionByName(online)
 
 

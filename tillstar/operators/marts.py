@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.columns import check_not_label, div_double, total_or_member
+from tillstar.functions.columns import (
+    check_not_label, constant_table, div_double, total_or_member,
+)
 from tillstar.operators.kpis import nps_counts, nps_unrounded
 from tillstar.operators.star import Star
 
@@ -108,6 +110,6 @@ def dashboard_filter_lists(star: Star) -> DataFrame:
                                        check_not_label("name", label).alias("member"))
     provinces = star.dim_province.select(F.lit("province").alias("filter"),
                                          check_not_label("name", label).alias("member"))
-    totals = star.spark.createDataFrame(
+    totals = constant_table(star.spark, 
         [("month", label), ("channel", label), ("province", label)], "filter string, member string")
     return months.unionByName(channels).unionByName(provinces).unionByName(totals)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillstar.config import (
     CHANNELS, HOLIDAYS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
 )
-from tillstar.functions.columns import any_of, seconds_between, union_all
+from tillstar.functions.columns import any_of, constant_table, seconds_between, union_all
 from tillstar.operators.facts import distinct_orders
 from tillstar.sources.reader import Sources
 from tillstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -371,7 +371,7 @@ def _state_combinations(src: Sources, params: Params) -> DataFrame:
     pays = src.payment.select("order_id", F.col("status").alias("p")).distinct()
     ships = src.shipment.select("order_id", F.col("status").alias("s")).distinct()
     triples = orders.join(pays, "order_id", "left").join(ships, "order_id", "left")
-    valid = src.sales_order.sparkSession.createDataFrame(
+    valid = constant_table(src.sales_order.sparkSession, 
         list(VALID_STATUS_TRIPLES), "vo string, vp string, vs string")
     cond = ((F.col("o") == F.col("vo")) & (F.col("p") == F.col("vp"))
             & F.col("s").eqNullSafe(F.col("vs")))
@@ -597,7 +597,7 @@ def validation_report(src: Sources, params: Params, groups=ALL_GROUPS,
                     F.array_sort(F.collect_list(F.struct("_rn", "offending_key"))),
                     lambda x: x["offending_key"]), ", ").alias("sample")))
     names = [n for g in groups for n in g.names]
-    registry = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "_pos int, rule string")
+    registry = constant_table(spark, [(i, n) for i, n in enumerate(names)], "_pos int, rule string")
     return (registry.join(counts, "rule", "left").join(smallest, "rule", "left")
             .select("rule",
                     F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),

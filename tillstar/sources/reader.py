@@ -8,7 +8,6 @@ turning silently into NULL.  Values are passed through unchanged otherwise.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +44,23 @@ def _bind(df: DataFrame, table: str, schema: T.StructType) -> DataFrame:
 
 def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet",
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table bound by name to its declared schema."""
+    """Read one table with its declared schema.
+
+    The reader binds Parquet columns by name to the declared schema, so no
+    schema-inference job runs; a stored type that cannot be read as the
+    declared one fails at scan time.  `source_load` additionally checks each
+    stored schema (missing and extra columns) before anything is built.
+    """
     schema = schema or SOURCE_SCHEMAS[table]
     path = table_path(source_dir, table, fmt)
     try:
         if fmt == "csv":
             raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
         else:
-            raw = spark.read.format(fmt).load(path)
+            raw = spark.read.format(fmt).schema(schema).load(path)
     except Exception as exc:  # surfaces missing paths with the table name
         raise SourceError(f"{table}: cannot read {path}: {exc}") from exc
-    return _bind(raw, table, schema)
+    return raw
 
 
 def schema_matches(actual: T.StructType, declared: T.StructType) -> bool:
@@ -65,22 +70,29 @@ def schema_matches(actual: T.StructType, declared: T.StructType) -> bool:
     return got == want
 
 
-@dataclass
 class Sources:
-    """The twelve source tables as DataFrames, addressable by table name."""
-
-    province: DataFrame
-    retail_store: DataFrame
-    product_category: DataFrame
-    product: DataFrame
-    customer_account: DataFrame
-    postal_address: DataFrame
-    sales_order: DataFrame
-    sales_order_item: DataFrame
-    payment: DataFrame
-    shipment: DataFrame
-    web_session: DataFrame
-    nps_response: DataFrame
+    """The twelve source tables as DataFrames, addressable by table name.
+
+    Tables given by name are used as they are; the others are read by the
+    loader the first time a job asks for them, so a job that needs three
+    tables opens three.
+    """
+
+    def __init__(self, _loader=None, **tables: DataFrame):
+        unknown = set(tables) - set(SOURCE_TABLES)
+        if unknown:
+            raise ValueError(f"unknown source tables: {sorted(unknown)}")
+        self._tables = dict(tables)
+        self._loader = _loader
+
+    def __getattr__(self, table: str) -> DataFrame:
+        if table.startswith("_") or table not in SOURCE_TABLES:
+            raise AttributeError(table)
+        if table not in self._tables:
+            if self._loader is None:
+                raise SourceError(f"source table {table} is not available")
+            self._tables[table] = self._loader(table)
+        return self._tables[table]
 
     def __getitem__(self, table: str) -> DataFrame:
         return getattr(self, table)
@@ -102,8 +114,9 @@ class Sources:
 def read_sources(spark: SparkSession, source_dir: str, fmt: str = "parquet",
                  tables=SOURCE_TABLES) -> Sources:
     """Read every source table from `source_dir` (one `<table>.<fmt>` each)."""
-    loaded = {t: read_table(spark, source_dir, t, fmt) for t in tables}
-    return Sources(**loaded)
+    if set(tables) != set(SOURCE_TABLES):
+        return Sources(**{t: read_table(spark, source_dir, t, fmt) for t in tables})
+    return Sources(_loader=lambda t: read_table(spark, source_dir, t, fmt))
 
 
 def source_load(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
