@@ -29,19 +29,35 @@ def _labelled(agg: DataFrame, dims, label: str) -> list:
     return [total_or_member(d, f"_g_{d}", label).alias(d) for d in dims]
 
 
-def _cube(leaf: DataFrame, dims, aggs, label: str, extra=()) -> DataFrame:
-    """Grouping sets over all subsets of `dims` (each combined with `extra`)."""
+def _cube(leaf: DataFrame, dims, aggs, label: str, extra=(), zeros=(),
+          keep_grand_total: bool = True) -> DataFrame:
+    """Grouping sets over all subsets of `dims` (each combined with `extra`).
+
+    The grand-total cell must exist even over no rows, which a plain cube
+    does not give.  One marker row with NULL keys (and 0 for `zeros`, NULL
+    for other measures) is added to the leaf: it makes the grand total
+    appear, adds nothing to any sum or distinct count, and every other cell
+    made of the marker alone is dropped.  This keeps the cube a single pass
+    over the leaf.
+    """
     sets = [s + list(extra) for s in _all_subsets(dims)]
     cols = list(dims) + list(extra)
-    return leaf.groupingSets(sets, *cols).agg(*aggs, *[F.grouping(d).alias(f"_g_{d}") for d in dims])
-
-
-def _grand_total_always(cube: DataFrame, leaf_total: DataFrame, dims) -> DataFrame:
-    """Replace the cube's grand-total row with a global aggregate (one row even when empty)."""
-    not_grand = F.lit(False)
+    if not keep_grand_total:
+        return leaf.groupingSets(sets, *cols).agg(
+            *aggs, *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    marker_cols = []
+    for f in leaf.schema.fields:
+        value = F.lit(0) if f.name in zeros else F.lit(None)
+        marker_cols.append(value.cast(f.dataType).alias(f.name))
+    marker = leaf.sparkSession.range(1).select(*marker_cols, F.lit(1).alias("_marker"))
+    with_marker = leaf.withColumn("_marker", F.lit(0)).unionByName(marker)
+    grouped = with_marker.groupingSets(sets, *cols).agg(
+        *aggs, F.min("_marker").alias("_only_marker"),
+        *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    grand = F.lit(True)
     for d in dims:
-        not_grand = not_grand | (F.col(f"_g_{d}") == 0)
-    return cube.where(not_grand).unionByName(leaf_total)
+        grand = grand & (F.col(f"_g_{d}") == 1)
+    return grouped.where((F.col("_only_marker") == 0) | grand).drop("_only_marker")
 
 
 def cube_sales(star: Star) -> DataFrame:
@@ -54,14 +70,10 @@ def cube_sales(star: Star) -> DataFrame:
     aggs = [F.sum("orders").alias("orders"), F.sum("sales").alias("sales"),
             F.sum("net_sales").alias("net_sales"), F.sum("tax").alias("tax"),
             F.sum("shipping").alias("shipping")]
-    cube = _cube(leaf, dims, aggs, label)
-    total = leaf.agg(*aggs).select(*[F.lit(1).alias(f"_g_{d}") for d in dims],
-                                   *[F.lit(None).cast("string").alias(d) for d in dims],
-                                   "orders", "sales", "net_sales", "tax", "shipping")
-    both = _grand_total_always(cube, total, dims)
-    return both.select(
-        *_labelled(both, dims, label),
-        F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
+    cube = _cube(leaf, dims, aggs, label, zeros=("orders",))
+    return cube.select(
+        *_labelled(cube, dims, label),
+        F.col("orders").cast("bigint").alias("orders"),
         F.col("sales").cast("double").alias("sales"),
         F.col("net_sales").cast("double").alias("net_sales"),
         F.col("tax").cast("double").alias("tax"),
@@ -80,12 +92,9 @@ def cube_nps(star: Star) -> DataFrame:
         F.count_if(cat == "DETRACTOR").alias("detractors"))
     measures = ["responses", "promoters", "passives", "detractors"]
     aggs = [F.sum(m).alias(m) for m in measures]
-    cube = _cube(leaf, dims, aggs, label)
-    total = leaf.agg(*aggs).select(*[F.lit(1).alias(f"_g_{d}") for d in dims],
-                                   *[F.lit(None).cast("string").alias(d) for d in dims], *measures)
-    both = _grand_total_always(cube, total, dims)
-    counted = both.select(*_labelled(both, dims, label),
-                          *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+    cube = _cube(leaf, dims, aggs, label, zeros=measures)
+    counted = cube.select(*_labelled(cube, dims, label),
+                          *[F.col(m).cast("bigint").alias(m) for m in measures])
     return counted.withColumn("nps", nps_unrounded())
 
 
@@ -100,14 +109,10 @@ def cube_active_users(star: Star) -> DataFrame:
     dims = ["month", "source"]
     reduced = _user_cells(star)
     aggs = [F.count_distinct("active_user_key").alias("active_users"), F.sum("n").alias("sessions")]
-    cube = _cube(reduced, dims, aggs, label)
-    total = reduced.agg(*aggs).select(*[F.lit(1).alias(f"_g_{d}") for d in dims],
-                                      *[F.lit(None).cast("string").alias(d) for d in dims],
-                                      "active_users", "sessions")
-    both = _grand_total_always(cube, total, dims)
-    return both.select(*_labelled(both, dims, label),
-                       F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
-                       F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"))
+    cube = _cube(reduced, dims, aggs, label, zeros=("n",))
+    return cube.select(*_labelled(cube, dims, label),
+                       F.col("active_users").cast("bigint").alias("active_users"),
+                       F.col("sessions").cast("bigint").alias("sessions"))
 
 
 def approx_active_users_cube(star: Star, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
@@ -122,13 +127,9 @@ def approx_active_users_cube(star: Star, rsd: float = 0.01, exact_below: int = 1
     dims = ["month", "source"]
     sessions = star.calendar_sessions.select("month", "source", "active_user_key")
     approx_aggs = [F.approx_count_distinct("active_user_key", rsd).alias("approx_users"),
-                   F.count(F.lit(1)).alias("sessions")]
+                   F.count("active_user_key").alias("sessions")]
     cube = _cube(sessions, dims, approx_aggs, label)
-    total = sessions.agg(*approx_aggs).select(*[F.lit(1).alias(f"_g_{d}") for d in dims],
-                                             *[F.lit(None).cast("string").alias(d) for d in dims],
-                                             "approx_users", "sessions")
-    approx = _grand_total_always(cube, total, dims).select(
-        *_labelled(cube, dims, label), "approx_users", "sessions")
+    approx = cube.select(*_labelled(cube, dims, label), "approx_users", "sessions")
     # Cells whose estimate could be below the exactness threshold are
     # recounted exactly from their own (cell, user) rows only.
     margin = int(exact_below * 1.5) + 10
@@ -163,7 +164,7 @@ def cube_product_rank(star: Star) -> DataFrame:
     leaf = star.calendar_sale_items.groupBy(*dims, *extra).agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("_s"))
     aggs = [F.sum("units").alias("units"), F.sum("_s").alias("_s")]
-    cube = _cube(leaf, dims, aggs, label, extra=extra)
+    cube = _cube(leaf, dims, aggs, label, extra=extra, keep_grand_total=False)
     labelled = cube.select(*_labelled(cube, dims, label), *extra, "units", "_s")
     w = Window.partitionBy(*dims).orderBy(F.col("_s").desc())
     return labelled.select(*dims, *extra, F.col("units").cast("bigint").alias("units"),
