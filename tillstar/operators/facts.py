@@ -31,14 +31,23 @@ def distinct_orders(sales_order: DataFrame) -> DataFrame:
     return sales_order.dropDuplicates(["order_id"])
 
 
-def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "customer_id") -> DataFrame:
-    """Add customer_key (-1 for NULL or unknown ids) without shuffling NULL ids."""
+def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "customer_id",
+                        spread_col: str | None = None) -> DataFrame:
+    """Add customer_key (-1 for NULL or unknown ids) in one left join.
+
+    Rows without a customer would all hash to one task if joined on a NULL
+    key.  The join key is therefore (is_anonymous, id): anonymous rows carry
+    `spread_col` (a unique row id) instead, which spreads them evenly and can
+    never match a customer, whose keys all have is_anonymous = false.
+    """
+    anonymous = F.col(id_col).isNull()
+    spread = F.col(spread_col) if spread_col else F.lit(None).cast("bigint")
+    keyed = df.withColumn("_anon", anonymous).withColumn(
+        "_cust", F.when(anonymous, spread).otherwise(F.col(id_col)))
     keys = dim_customer.where(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias(id_col), "customer_key")
-    known = df.where(F.col(id_col).isNotNull()).join(keys, id_col, "left")
-    anonymous = df.where(F.col(id_col).isNull()).withColumn("customer_key", F.lit(None).cast("int"))
-    both = known.unionByName(anonymous)
-    return both.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
+        F.lit(False).alias("_anon"), F.col("customer_id").alias("_cust"), "customer_key")
+    joined = keyed.join(keys, ["_anon", "_cust"], "left").drop("_anon", "_cust")
+    return joined.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
 
 
 def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
@@ -149,7 +158,7 @@ def fact_web_session(web_session: DataFrame, dim_traffic: DataFrame,
     traffic = dim_traffic.select(F.col("source").alias("_source"),
                                  F.col("device").alias("_device"), "traffic_key")
     joined = with_pair.join(traffic, ["_source", "_device"])
-    keyed = customer_key_lookup(joined, dim_customer)
+    keyed = customer_key_lookup(joined, dim_customer, spread_col="session_id")
     user_key = F.when(F.col("customer_id").isNotNull(),
                       F.concat(F.lit("C"), F.col("customer_id").cast("string"))) \
         .otherwise(F.concat(F.lit("S"), F.col("session_id").cast("string")))
@@ -175,7 +184,7 @@ def fact_nps(nps_response: DataFrame, dim_channel: DataFrame,
              dim_customer: DataFrame) -> DataFrame:
     """Survey answers of known channels with the score bucketed."""
     joined = nps_response.join(dim_channel.select("channel_id", "channel_key"), "channel_id")
-    keyed = customer_key_lookup(joined, dim_customer)
+    keyed = customer_key_lookup(joined, dim_customer, spread_col="nps_id")
     return keyed.select(
         "nps_id",
         date_key("responded_at").alias("date_key"),

@@ -490,13 +490,16 @@ def _order_in_session(src: Sources, params: Params) -> DataFrame:
 
     Instead of pairing every order with every session of the customer (a
     shared account could hold millions of sessions), sessions and orders are
-    swept in time order.  Per (customer, day) we keep the latest session end;
-    a running maximum over earlier days tells whether an older, still-open
-    session covers the order, and a running maximum inside the day covers
-    sessions that started that day.  Each window holds one customer's days, or
-    one customer's rows of a single day.
+    swept in time order.  Time is cut into hourly buckets: per (customer,
+    hour) we keep the latest session end; a running maximum over the
+    customer's earlier buckets tells whether an older, still-open session
+    covers the order, and a running maximum inside the bucket covers
+    sessions that started in that hour.  A window therefore holds one
+    customer's active hours, or one customer's rows of a single hour - never
+    a whole account's history.
     """
     far = ts("9999-12-31 23:59:59")
+    epoch = ts("1970-01-01 00:00:00")
     online = distinct_orders(src.sales_order).where(F.col("channel_id") == 1)
     buyers = online.select("customer_id").distinct()
     sessions = src.web_session.join(buyers, "customer_id", "left_semi").select(
@@ -506,18 +509,18 @@ def _order_in_session(src: Sources, params: Params) -> DataFrame:
     orders = online.select(
         "customer_id", F.col("order_date").alias("t"), F.lit(None).cast("timestamp_ntz")
         .alias("end"), F.lit(1).alias("kind"), "order_id")
-    events = sessions.unionByName(orders).withColumn("day", F.to_date("t"))
-    day_max = events.groupBy("customer_id", "day").agg(F.max("end").alias("day_end"))
-    earlier = Window.partitionBy("customer_id").orderBy("day").rowsBetween(
+    events = sessions.unionByName(orders).withColumn(
+        "bucket", F.timestamp_diff("HOUR", epoch, F.col("t")))
+    bucket_max = events.groupBy("customer_id", "bucket").agg(F.max("end").alias("bucket_end"))
+    earlier = Window.partitionBy("customer_id").orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    carried = day_max.withColumn("carried_end", F.max("day_end").over(earlier)).select(
-        "customer_id", "day", "carried_end")
-    within = Window.partitionBy("customer_id", "day").orderBy("t", "kind").rowsBetween(
+    carried = bucket_max.withColumn("carried_end", F.max("bucket_end").over(earlier)).select(
+        "customer_id", "bucket", "carried_end")
+    within = Window.partitionBy("customer_id", "bucket").orderBy("t", "kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    swept = events.withColumn("day_end_so_far", F.max("end").over(within)).where(
-        F.col("kind") == 1)
-    judged = swept.join(carried, ["customer_id", "day"], "left")
-    covered = (F.coalesce(F.col("day_end_so_far") >= F.col("t"), F.lit(False))
+    swept = events.withColumn("end_so_far", F.max("end").over(within)).where(F.col("kind") == 1)
+    judged = swept.join(carried, ["customer_id", "bucket"], "left")
+    covered = (F.coalesce(F.col("end_so_far") >= F.col("t"), F.lit(False))
                | F.coalesce(F.col("carried_end") >= F.col("t"), F.lit(False)))
     return hits(judged.where(~covered), "order_in_session", "order_id")
 

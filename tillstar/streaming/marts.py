@@ -95,6 +95,10 @@ def stream_active_users_daily(spark: SparkSession, sessions_path: str, store: st
         pairs = both.select("period", "source", "user").distinct()
         seen = _earlier_batches(spark, os.path.join(store, "users"), batch_id)
         if seen is not None:
+            # The days a batch touches are bounded by the calendar; naming
+            # them prunes the store to those day partitions.
+            days = [r.period for r in rows.select("period").distinct().collect()]
+            seen = seen.where(F.col("period").isin(days))
             pairs = pairs.join(seen.select("period", "source", "user"),
                                ["period", "source", "user"], "left_anti")
         pairs_path = os.path.join(store, "users", f"{BATCH}={batch_id}")
