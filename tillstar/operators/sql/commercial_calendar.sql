@@ -15,7 +15,7 @@ SELECT d AS date,
             WHEN d BETWEEN s10 - 9 AND s10 THEN 'mothers_day' END AS gift_window
 FROM (SELECT CAST(d AS DATE) AS d,
              -- the third Sunday of a month is the first Sunday after its 14th
-             make_date(year(d), 6, 14) + (7 - isodow(make_date(year(d), 6, 14)) % 7) AS s6,
-             make_date(year(d), 8, 14) + (7 - isodow(make_date(year(d), 8, 14)) % 7) AS s8,
-             make_date(year(d), 10, 14) + (7 - isodow(make_date(year(d), 10, 14)) % 7) AS s10
+             make_date(year(d), 6, 14) + CAST(7 - isodow(make_date(year(d), 6, 14)) % 7 AS INTEGER) AS s6,
+             make_date(year(d), 8, 14) + CAST(7 - isodow(make_date(year(d), 8, 14)) % 7 AS INTEGER) AS s8,
+             make_date(year(d), 10, 14) + CAST(7 - isodow(make_date(year(d), 10, 14)) % 7 AS INTEGER) AS s10
       FROM range(DATE '2024-01-01', DATE '2025-10-01', INTERVAL 1 DAY) t(d))
