@@ -96,8 +96,18 @@ def all_of(conditions) -> Column:
 
 
 def union_all(frames) -> DataFrame:
+    """Union of many DataFrames, combined pairwise.
+
+    PySpark analyses each union eagerly; pairing keeps that work proportional
+    to n log n instead of growing quadratically along a long chain.
+    """
     frames = list(frames)
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    while len(frames) > 1:
+        paired = [a.unionByName(b) for a, b in zip(frames[0::2], frames[1::2])]
+        if len(frames) % 2:
+            paired.append(frames[-1])
+        frames = paired
+    return frames[0]
 
 
 def map_label(value, labels: dict, default=None) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import div_double, total_or_member
-from tillstar.functions.keys import checked_broadcast
+from tillstar.functions.keys import checked_broadcast, ensure_checkpoint_dir
 from tillstar.operators.kpis import nps_unrounded
 from tillstar.operators.star import Star
 
@@ -129,12 +129,15 @@ def approx_active_users_cube(star: Star, rsd: float = 0.01, exact_below: int = 1
     approx_aggs = [F.approx_count_distinct("active_user_key", rsd).alias("approx_users"),
                    F.count("active_user_key").alias("sessions")]
     cube = _cube(sessions, dims, approx_aggs, label)
-    approx = cube.select(*_labelled(cube, dims, label), "approx_users", "sessions")
+    # The sketch cube is small (one row per cell); checkpointing it means the
+    # size check below and the final join read it instead of recomputing it.
+    ensure_checkpoint_dir(star.spark)
+    approx = cube.select(*_labelled(cube, dims, label), "approx_users", "sessions") \
+        .checkpoint(eager=True)
     # Cells whose estimate could be below the exactness threshold are
     # recounted exactly from their own (cell, user) rows only.
     margin = int(exact_below * 1.5) + 10
     small = approx.where(F.col("approx_users") < margin).select(*dims)
-    reduced = _user_cells(star).select("month", "source", "active_user_key")
     all_ = F.lit(label)
     cells = F.explode(F.array(
         F.struct(F.col("month").alias("m"), F.col("source").alias("s")),
@@ -142,7 +145,9 @@ def approx_active_users_cube(star: Star, rsd: float = 0.01, exact_below: int = 1
         F.struct(all_.alias("m"), F.col("source").alias("s")),
         F.struct(all_.alias("m"), all_.alias("s")),
     ))
-    expanded = reduced.select(cells.alias("c"), "active_user_key").select(
+    # Raw sessions are expanded to their four cells and filtered against the
+    # (few, broadcast) small cells before anything is shuffled.
+    expanded = sessions.select(cells.alias("c"), "active_user_key").select(
         F.col("c.m").alias("month"), F.col("c.s").alias("source"), "active_user_key")
     exact = (expanded.join(checked_broadcast(small), dims, "left_semi")
              .groupBy(*dims).agg(F.count_distinct("active_user_key").alias("exact_users")))

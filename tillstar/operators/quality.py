@@ -148,40 +148,50 @@ PRIMARY_KEYS = RuleGroup(
 )
 
 
-def _fk_rule(table: str, column: str, ref_table: str | None, ref_key: str | None) -> PlanRule:
+def _references_to(ref_table: str | None) -> PlanRule:
+    """All references to one table, checked with a single anti join.
+
+    The referencing values of every (table, column) pair pointing at
+    `ref_table` are reduced to distinct (rule, value) rows - aggregated
+    map-side, so a hot value costs nothing - and matched against the
+    referenced keys once.
+    """
+    refs = [(t, c, k) for t, c, r, k in FOREIGN_KEYS if r == ref_table]
+
     def rule(src: Sources, params: Params) -> DataFrame:
-        values = src[table].where(F.col(column).isNotNull()).select(column).distinct()
+        values = union_all(
+            src[t].where(F.col(c).isNotNull()).select(
+                F.lit(f"fk_{t}_{c}").alias("rule"), F.col(c).cast("bigint").alias("value"))
+            for t, c, _ in refs).distinct()
         if ref_table is None:
-            bad = values.where(~F.col(column).isin(*CHANNEL_IDS))
+            bad = values.where(~F.col("value").isin(*CHANNEL_IDS))
         else:
-            keys = src[ref_table].select(F.col(ref_key).alias(column)).distinct()
-            bad = values.join(keys, column, "left_anti")
-        return hits(bad, f"fk_{table}_{column}", column)
+            key = refs[0][2]
+            keys = src[ref_table].select(F.col(key).cast("bigint").alias("value")).distinct()
+            bad = values.join(keys, "value", "left_anti")
+        return bad.select("rule", key_text("value").alias("offending_key"))
     return rule
 
 
 FOREIGN_KEY_RULES = RuleGroup(
     names=tuple(f"fk_{t}_{c}" for t, c, _, _ in FOREIGN_KEYS),
-    plan_rules=tuple(_fk_rule(*fk) for fk in FOREIGN_KEYS),
+    plan_rules=tuple(_references_to(r) for r in dict.fromkeys(fk[2] for fk in FOREIGN_KEYS)),
 )
 
 
-def _domain_rule(table: str, column: str, values) -> PlanRule:
-    def rule(src: Sources, params: Params) -> DataFrame:
-        c = F.col(column)
-        bad = src[table].where(c.isNull() | ~c.isin(*values)).select(column).distinct()
-        return hits(bad, f"domain_{table}_{column}", column)
-    return rule
+def _domain_rule(table: str, column: str, values) -> RowRule:
+    return RowRule(f"domain_{table}_{column}", table,
+                   lambda p, c=column, v=values: F.col(c).isNull() | ~F.col(c).isin(*v),
+                   key=column)
 
 
 DOMAINS = RuleGroup(
     names=tuple(f"domain_{t}_{c}" for t, c, _ in SOURCE_DOMAINS) + ("score_range",
                                                                    "positive_quantity"),
-    row_rules=(
+    row_rules=tuple(_domain_rule(*d) for d in SOURCE_DOMAINS) + (
         RowRule("score_range", "nps_response", lambda p: ~F.col("score").between(0, 10)),
         RowRule("positive_quantity", "sales_order_item", lambda p: F.col("quantity") <= 0),
     ),
-    plan_rules=tuple(_domain_rule(*d) for d in SOURCE_DOMAINS),
 )
 
 
@@ -193,14 +203,11 @@ def _unique_rule(table: str, column: str) -> PlanRule:
     return rule
 
 
-def _ascii_email(src: Sources, params: Params) -> DataFrame:
-    bad = src.customer_account.where(F.col("email").rlike("[^\\x00-\\x7F]")).select("email")
-    return hits(bad, "ascii_email", "email")
-
-
 UNIQUE = RuleGroup(
     names=tuple(f"unique_{t}_{c}" for t, c in UNIQUE_COLUMNS) + ("ascii_email",),
-    plan_rules=tuple(_unique_rule(t, c) for t, c in UNIQUE_COLUMNS) + (_ascii_email,),
+    row_rules=(RowRule("ascii_email", "customer_account",
+                       lambda p: F.col("email").rlike("[^\\x00-\\x7F]"), key="email"),),
+    plan_rules=tuple(_unique_rule(t, c) for t, c in UNIQUE_COLUMNS),
 )
 
 
