@@ -1,11 +1,13 @@
 """Hand-computed figures on the small clean retailer."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tests.fixtures import T, clean_rows, make_sources
-from tillstar.operators import cubes, kpis, marts
+from tillstar.config import DEFAULT
+from tillstar.operators import cubes, findings, kpis, marts, rules
 from tillstar.operators.star import Star
 
 
@@ -94,3 +96,19 @@ def test_calendar_edges(spark):
     assert leap.date_key == 20240229 and leap.day_name == "Thursday"
     iso = days[dt.date(2024, 12, 30)]
     assert (iso.year, iso.week_of_year, iso.day_of_week) == (2024, 1, 1)
+
+
+def test_dispatch_on_time_compares_shipping_day_with_due_day(spark):
+    rows = clean_rows()
+    # Order 1 is paid on a Friday before 13:00 and now ships that same day.
+    shipments = [(1, 1, "Ruta", "TR1", "DELIVERED", T(2024, 1, 5, 18, 0, 0), T(2024, 1, 8, 18, 0, 0)),
+                 rows["shipment"][1]]
+    star = star_of(spark, shipment=shipments)
+    got = {r.month: (r.orders, r.on_time, r.on_time_pct) for r in findings.dispatch_on_time(
+        star, rules.dispatch_due_date(star.src, DEFAULT)).collect()}
+    assert got == {"2024-01": (1, 1, 100.0), "2024-02": (1, 0, 0.0)}
+
+
+def test_sales_by_store_counts_only_store_sales(spark):
+    got = [tuple(r) for r in findings.sales_by_store(star_of(spark)).collect()]
+    assert got == [("2024-01", "Store Two", 1, Decimal("36300.00"), 36300.0)]

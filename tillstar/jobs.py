@@ -511,3 +511,12 @@ def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.incremental_star_load(spark, star.src,
                                              files.new_run_folder(spark, "incremental"),
                                              dt.date(2025, 1, 1), star.params)
+
+
+def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.sales_by_store(_star(spark, source_dir))
+
+
+def dispatch_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return findings.dispatch_on_time(star, rules.dispatch_due_date(star.src, star.params))

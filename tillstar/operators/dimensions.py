@@ -20,7 +20,7 @@ from tillstar.config import (
     TRAFFIC_SOURCE_LABELS, Params,
 )
 from tillstar.functions.columns import constant_table, date_key, map_label, year_month
-from tillstar.functions.keys import dense_key, small_dense_key
+from tillstar.functions.keys import checked_broadcast, dense_key, small_dense_key
 from tillstar.sources.schemas import STAR_SCHEMAS
 
 UNKNOWN = "unknown"
@@ -76,8 +76,8 @@ def dim_product(product: DataFrame, category: DataFrame) -> DataFrame:
     fam = category.select(F.col("category_id").alias("parent_id"), F.col("name").alias("family"))
     flat = (
         product.select("product_id", "sku", "name", "category_id", "list_price")
-        .join(cat, "category_id", "left")
-        .join(fam, "parent_id", "left")
+        .join(checked_broadcast(cat), "category_id", "left")
+        .join(checked_broadcast(fam), "parent_id", "left")
     )
     keyed = small_dense_key(flat, "product_id", "product_key")
     return keyed.select("product_key", "product_id", "sku", "name", "category", "family",
@@ -107,10 +107,12 @@ def dim_store(spark: SparkSession, store: DataFrame, address: DataFrame,
     """Stores with their city and province name, plus the online member -1."""
     addr = address.select(F.col("address_id"), F.col("city"), F.col("province_id"))
     prov = province.select(F.col("province_id"), F.col("name").alias("province_name"))
+    store_addr = addr.join(checked_broadcast(store.select("address_id").distinct()), "address_id",
+                           "left_semi")
     flat = (
         store.select("store_id", "name", "address_id")
-        .join(addr, "address_id", "left")
-        .join(prov, "province_id", "left")
+        .join(checked_broadcast(store_addr), "address_id", "left")
+        .join(checked_broadcast(prov), "province_id", "left")
     )
     keyed = small_dense_key(flat, "store_id", "store_key")
     schema = STAR_SCHEMAS["dim_store"]

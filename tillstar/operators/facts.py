@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import date_key, seconds_between
+from tillstar.functions.keys import checked_broadcast
 from tillstar.operators.dimensions import traffic_columns
 
 
@@ -50,9 +51,39 @@ def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "c
     return joined.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
 
 
+def order_provinces(orders: DataFrame, postal_address: DataFrame,
+                    retail_store: DataFrame | None) -> DataFrame:
+    """Add the province_id of each order's shipping address (inner: unknown addresses drop).
+
+    Store sales all ship to the handful of store addresses, so those would be
+    the hottest keys of the address join.  They are known in advance from
+    the store catalogue: their provinces come from a small broadcast lookup,
+    and the orders carry their own id as the big join's key instead, so the
+    shuffled join only sees customer addresses.
+    """
+    addr = postal_address.select("address_id", "province_id")
+    if retail_store is None:
+        return orders.join(addr.withColumnRenamed("address_id", "shipping_address_id"),
+                           "shipping_address_id")
+    store_addresses = (addr.join(checked_broadcast(retail_store.select("address_id").distinct()),
+                                 "address_id", "left_semi")
+                       .select(F.col("address_id").alias("shipping_address_id"),
+                               F.col("province_id").alias("_store_province")))
+    tagged = orders.join(checked_broadcast(store_addresses), "shipping_address_id", "left")
+    tagged = tagged.withColumn("_at_store", F.col("_store_province").isNotNull()).withColumn(
+        "_addr", F.when(F.col("_at_store"), F.col("order_id")).otherwise(F.col("shipping_address_id")))
+    customer_addresses = addr.select(F.lit(False).alias("_at_store"), F.col("address_id").alias("_addr"),
+                                     F.col("province_id").alias("_address_province"))
+    joined = tagged.join(customer_addresses, ["_at_store", "_addr"], "left")
+    return (joined.withColumn("province_id", F.coalesce("_store_province", "_address_province"))
+            .where(F.col("province_id").isNotNull())
+            .drop("_store_province", "_address_province", "_at_store", "_addr"))
+
+
 def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
                   dim_province: DataFrame, dim_channel: DataFrame, dim_order_status: DataFrame,
-                  dim_payment_method: DataFrame | None = None) -> DataFrame:
+                  dim_payment_method: DataFrame | None = None,
+                  retail_store: DataFrame | None = None) -> DataFrame:
     """Distinct orders that load into the order fact, with their lookup keys.
 
     Loaded orders have a payment, a known channel, a shipping address whose
@@ -62,14 +93,14 @@ def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: Da
     """
     orders = distinct_orders(sales_order)
     pay = latest_payment_per_order(payment).select("order_id", "method")
-    ship_province = postal_address.select(
-        F.col("address_id").alias("shipping_address_id"), "province_id")
+    # Channels and statuses are fixed lists and provinces a small catalogue:
+    # they are broadcast whatever the planner's size threshold is, so the
+    # orders are never shuffled on a key with a handful of values.
     joined = (
-        orders.join(pay, "order_id")
-        .join(ship_province, "shipping_address_id")
-        .join(dim_province.select("province_id", "province_key"), "province_id")
-        .join(dim_channel.select("channel_id", "channel_key"), "channel_id")
-        .join(dim_order_status.select("status", "status_key", "is_sale"), "status")
+        order_provinces(orders.join(pay, "order_id"), postal_address, retail_store)
+        .join(checked_broadcast(dim_province.select("province_id", "province_key")), "province_id")
+        .join(F.broadcast(dim_channel.select("channel_id", "channel_key")), "channel_id")
+        .join(F.broadcast(dim_order_status.select("status", "status_key", "is_sale")), "status")
     )
     if dim_payment_method is not None:
         joined = joined.join(dim_payment_method.select("method", "payment_method_key"), "method")
@@ -79,11 +110,13 @@ def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: Da
 def fact_sales_order(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,
                      dim_province: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
                      dim_channel: DataFrame, dim_payment_method: DataFrame,
-                     dim_order_status: DataFrame) -> DataFrame:
+                     dim_order_status: DataFrame, retail_store: DataFrame | None = None) -> DataFrame:
     """One row per loaded order with its dimension keys and amounts."""
-    stores = dim_store.where(F.col("store_id").isNotNull()).select("store_id", "store_key")
+    stores = checked_broadcast(
+        dim_store.where(F.col("store_id").isNotNull()).select("store_id", "store_key"))
     joined = loaded_orders(sales_order, payment, postal_address, dim_province, dim_channel,
-                           dim_order_status, dim_payment_method).join(stores, "store_id", "left")
+                           dim_order_status, dim_payment_method, retail_store) \
+        .join(stores, "store_id", "left")
     keyed = customer_key_lookup(joined, dim_customer)
     return keyed.select(
         "order_id",
@@ -108,7 +141,7 @@ def fact_sales_item(sales_order_item: DataFrame, fact_order: DataFrame,
                     dim_product: DataFrame) -> DataFrame:
     """One row per line of a loaded order whose product exists."""
     order_keys = fact_order.select("order_id", *ORDER_KEYS)
-    products = dim_product.select("product_id", "product_key")
+    products = checked_broadcast(dim_product.select("product_id", "product_key"))
     return (
         sales_order_item.join(order_keys, "order_id")
         .join(products, "product_id")
@@ -183,7 +216,8 @@ def nps_category(score="score"):
 def fact_nps(nps_response: DataFrame, dim_channel: DataFrame,
              dim_customer: DataFrame) -> DataFrame:
     """Survey answers of known channels with the score bucketed."""
-    joined = nps_response.join(dim_channel.select("channel_id", "channel_key"), "channel_id")
+    joined = nps_response.join(F.broadcast(dim_channel.select("channel_id", "channel_key")),
+                               "channel_id")
     keyed = customer_key_lookup(joined, dim_customer, spread_col="nps_id")
     return keyed.select(
         "nps_id",

@@ -68,7 +68,7 @@ def delivery_vs_nps(star: Star, cube_nps: DataFrame) -> DataFrame:
     """Per month and channel: NPS next to the mean delivery time of that month."""
     label = star.params.total_label
     leaf = cube_nps.where((F.col("month") != label) & (F.col("channel") != label))
-    ch = star.dim_channel.select("channel_key", F.col("name").alias("channel"))
+    ch = star.channel_names.drop("channel_code")
     deliveries = (star.shipment_view
                   .where((F.col("status") == "DELIVERED") & F.col("shipped_at").isNotNull()
                          & F.col("delivered_at").isNotNull())
@@ -190,3 +190,33 @@ def distinct_overcount(mart_users_daily: DataFrame, cube_users: DataFrame,
         .select("sum_daily_active_users", "distinct_active_users",
                 div_double("sum_daily_active_users", "distinct_active_users")
                 .alias("overcount_ratio"))
+
+
+def sales_by_store(star: Star) -> DataFrame:
+    """Monthly sale orders, sales and ticket of each physical store."""
+    stores = star.dim_store.where(F.col("store_id").isNotNull()).select(
+        "store_id", F.col("name").alias("store"))
+    agg = (star.calendar_sale_orders.where(F.col("store_id").isNotNull())
+           .join(stores, "store_id")
+           .groupBy("month", "store").agg(F.count(F.lit(1)).alias("orders"),
+                                          F.sum("total_amount").cast(MONEY_SUM).alias("sales")))
+    return agg.select("month", "store", "orders", "sales",
+                      div_double("sales", "orders").alias("avg_ticket"))
+
+
+def dispatch_on_time(star: Star, dispatch: DataFrame) -> DataFrame:
+    """Share of paid online orders shipped by their dispatch due date, per month.
+
+    `dispatch` holds (payment_id, order_id, dispatch_date); an order settled
+    more than once is due on its earliest dispatch date.  Months follow the
+    due date; orders not yet shipped count as late.
+    """
+    due = dispatch.groupBy("order_id").agg(F.min("dispatch_date").alias("due"))
+    shipped = star.src.shipment.groupBy("order_id").agg(
+        F.min(F.to_date("shipped_at")).alias("shipped_day"))
+    judged = due.join(shipped, "order_id", "left").withColumn(
+        "on_time", F.coalesce(F.col("shipped_day") <= F.col("due"), F.lit(False)))
+    agg = judged.groupBy(F.date_format("due", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if("on_time").alias("on_time"))
+    return agg.select("month", "orders", "on_time",
+                      round_ratio("on_time", "orders", 1, 100).alias("on_time_pct"))

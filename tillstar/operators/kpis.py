@@ -76,7 +76,7 @@ def nps_by_month(star: Star) -> DataFrame:
 
 
 def nps_by_channel(star: Star) -> DataFrame:
-    ch = star.dim_channel.select("channel_key", F.col("name").alias("channel"))
+    ch = star.channel_names.drop("channel_code")
     agg = star.answer_view.join(ch, "channel_key").groupBy("channel").agg(*nps_counts())
     return agg.select("channel", "responses", nps_rounded().alias("nps"))
 
@@ -136,7 +136,7 @@ def delivery_time_by_province(star: Star) -> DataFrame:
     The mean is taken over whole seconds and rounded exactly, so it never
     depends on floating-point summation order.
     """
-    pr = star.dim_province.select("province_key", F.col("name").alias("province"))
+    pr = star.province_names.drop("province_code")
     sh = star.shipment_view.where(F.col("status") == "DELIVERED").withColumn(
         "secs", seconds_between("shipped_at", "delivered_at"))
     agg = sh.join(pr, "province_key").groupBy("province").agg(

@@ -79,6 +79,24 @@ class Star:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    @cached_property
+    def channel_names(self) -> DataFrame:
+        """channel_key -> channel name and code; a fixed two-row list, broadcast."""
+        return F.broadcast(self.dim_channel.select(
+            "channel_key", F.col("name").alias("channel"), F.col("code").alias("channel_code")))
+
+    @cached_property
+    def province_names(self) -> DataFrame:
+        """province_key -> province name and code; a small catalogue, broadcast after a count."""
+        return checked_broadcast(self.dim_province.select(
+            "province_key", F.col("name").alias("province"), F.col("code").alias("province_code")))
+
+    @cached_property
+    def product_names(self) -> DataFrame:
+        """product_key -> product name and category; broadcast after a count."""
+        return checked_broadcast(self.dim_product.select(
+            "product_key", F.col("name").alias("product"), "category"))
+
     # ---- facts ------------------------------------------------------------
     @cached_property
     def fact_sales_order(self) -> DataFrame:
@@ -86,6 +104,7 @@ class Star:
             self.src.sales_order, self.src.payment, self.src.postal_address,
             self.dim_province, self.dim_customer, self.dim_store, self.dim_channel,
             checked_broadcast(self.dim_payment_method), self.dim_order_status,
+            self.src.retail_store,
         )
 
     @cached_property
@@ -153,13 +172,17 @@ class Star:
         """Loaded orders: order_id, date_key, channel/province/status keys, method, amounts."""
         if self._prebuilt("fact_sales_order") or self.src is None:
             pm = self.dim_payment_method.select("payment_method_key", "method")
-            return self.fact_sales_order.join(checked_broadcast(pm), "payment_method_key")
+            stores = self.dim_store.select("store_key", "store_id")
+            return (self.fact_sales_order.join(checked_broadcast(pm), "payment_method_key")
+                    .join(checked_broadcast(stores), "store_key"))
         loaded = facts.loaded_orders(self.src.sales_order, self.src.payment,
                                      self.src.postal_address, self.dim_province,
-                                     self.dim_channel, self.dim_order_status)
+                                     self.dim_channel, self.dim_order_status,
+                                     retail_store=self.src.retail_store)
         return loaded.select(
             "order_id", date_key("order_date").alias("date_key"), "channel_key",
-            "province_key", "status_key", "method", F.col("order_date").alias("order_timestamp"),
+            "province_key", "status_key", "method", "store_id",
+            F.col("order_date").alias("order_timestamp"),
             "is_sale", "subtotal", "tax_amount", "shipping_fee", "total_amount")
 
     @cached_property
@@ -169,7 +192,7 @@ class Star:
             return self.fact_sales_item
         order_keys = self.order_view.select("order_id", "date_key", "channel_key",
                                             "province_key", "status_key", "is_sale")
-        products = self.dim_product.select("product_id", "product_key")
+        products = checked_broadcast(self.dim_product.select("product_id", "product_key"))
         return (self.src.sales_order_item.join(order_keys, "order_id").join(products, "product_id")
                 .select("order_item_id", "order_id", "date_key", "channel_key", "province_key",
                         "product_key", "status_key", "is_sale", "quantity", "line_total"))
@@ -197,8 +220,9 @@ class Star:
         """Survey answers of known channels with their category."""
         if self._prebuilt("fact_nps") or self.src is None:
             return self.fact_nps
-        return self.src.nps_response.join(self.dim_channel.select("channel_id", "channel_key"),
-                                          "channel_id").select(
+        return self.src.nps_response.join(
+            F.broadcast(self.dim_channel.select("channel_id", "channel_key")),
+            "channel_id").select(
             "nps_id", date_key("responded_at").alias("date_key"), "channel_key", "score",
             facts.nps_category().alias("nps_category"), "responded_at")
 
@@ -228,11 +252,8 @@ class Star:
     @cached_property
     def named_orders(self) -> DataFrame:
         """All loaded orders with channel, province and payment method names."""
-        ch = self.dim_channel.select("channel_key", F.col("name").alias("channel"),
-                                     F.col("code").alias("channel_code"))
-        pr = self.dim_province.select("province_key", F.col("name").alias("province"),
-                                      F.col("code").alias("province_code"))
-        return (self.order_view.join(ch, "channel_key").join(pr, "province_key")
+        return (self.order_view.join(self.channel_names, "channel_key")
+                .join(self.province_names, "province_key")
                 .withColumn("method_name", map_label(F.col("method"), PAYMENT_METHOD_LABELS)))
 
     @cached_property
@@ -252,7 +273,7 @@ class Star:
     @cached_property
     def calendar_nps(self) -> DataFrame:
         """Survey answers inside the calendar with month, date and channel name."""
-        ch = self.dim_channel.select("channel_key", F.col("name").alias("channel"))
+        ch = self.channel_names.drop("channel_code")
         return (self.answer_view.where(self.in_period("responded_at")).join(ch, "channel_key")
                 .withColumn("month", self.month_of())
                 .withColumn("date", self.date_of()))
@@ -260,9 +281,8 @@ class Star:
     @cached_property
     def calendar_sale_items(self) -> DataFrame:
         """Sale lines inside the calendar with month, channel, province, product names."""
-        ch = self.dim_channel.select("channel_key", F.col("name").alias("channel"))
-        pr = self.dim_province.select("province_key", F.col("name").alias("province"))
-        pd_ = self.dim_product.select("product_key", F.col("name").alias("product"), "category")
+        ch = self.channel_names.drop("channel_code")
+        pr = self.province_names.drop("province_code")
         return (self.item_view.where(F.col("is_sale") & self.in_calendar())
-                .join(ch, "channel_key").join(pr, "province_key").join(pd_, "product_key")
+                .join(ch, "channel_key").join(pr, "province_key").join(self.product_names, "product_key")
                 .withColumn("month", self.month_of()))
