@@ -51,33 +51,48 @@ def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "c
     return joined.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
 
 
+def join_addresses(df: DataFrame, key_col: str, row_id: str, postal_address: DataFrame,
+                   retail_store: DataFrame, columns, how: str = "left") -> DataFrame:
+    """Attach `columns` of the address `key_col` points to, without hot join keys.
+
+    Every store sale points at one of a handful of store addresses, which
+    would be the hottest keys of a plain join.  Those addresses are known from
+    the store catalogue: they are looked up in a small broadcast table, and
+    their rows carry `row_id` (unique) as the key of the shuffled join, which
+    therefore only matches customer addresses.  `how` is "left" or "inner".
+    """
+    columns = list(columns)
+    addr = postal_address.select("address_id", *columns)
+    at_stores = addr.join(checked_broadcast(retail_store.select("address_id").distinct()),
+                          "address_id", "left_semi")
+    store_side = at_stores.select(F.col("address_id").alias("_store_addr"),
+                                  *[F.col(c).alias(f"_s_{c}") for c in columns],
+                                  F.lit(True).alias("_at_store"))
+    tagged = df.join(checked_broadcast(store_side), F.col(key_col) == F.col("_store_addr"), "left")
+    tagged = tagged.withColumn("_at_store", F.coalesce(F.col("_at_store"), F.lit(False))).withColumn(
+        "_addr", F.when(F.col("_at_store"), F.col(row_id)).otherwise(F.col(key_col)))
+    other_side = addr.select(F.lit(False).alias("_at_store"), F.col("address_id").alias("_addr"),
+                             F.lit(True).alias("_found"),
+                             *[F.col(c).alias(f"_a_{c}") for c in columns])
+    joined = tagged.join(other_side, ["_at_store", "_addr"], "left")
+    for c in columns:
+        joined = joined.withColumn(c, F.when(F.col("_at_store"), F.col(f"_s_{c}"))
+                                   .otherwise(F.col(f"_a_{c}")))
+    if how == "inner":
+        joined = joined.where(F.col("_at_store") | F.col("_found").isNotNull())
+    return joined.drop("_store_addr", "_at_store", "_addr", "_found",
+                       *[f"_s_{c}" for c in columns], *[f"_a_{c}" for c in columns])
+
+
 def order_provinces(orders: DataFrame, postal_address: DataFrame,
                     retail_store: DataFrame | None) -> DataFrame:
-    """Add the province_id of each order's shipping address (inner: unknown addresses drop).
-
-    Store sales all ship to the handful of store addresses, so those would be
-    the hottest keys of the address join.  They are known in advance from
-    the store catalogue: their provinces come from a small broadcast lookup,
-    and the orders carry their own id as the big join's key instead, so the
-    shuffled join only sees customer addresses.
-    """
-    addr = postal_address.select("address_id", "province_id")
+    """Add the province_id of each order's shipping address (inner: unknown addresses drop)."""
     if retail_store is None:
-        return orders.join(addr.withColumnRenamed("address_id", "shipping_address_id"),
-                           "shipping_address_id")
-    store_addresses = (addr.join(checked_broadcast(retail_store.select("address_id").distinct()),
-                                 "address_id", "left_semi")
-                       .select(F.col("address_id").alias("shipping_address_id"),
-                               F.col("province_id").alias("_store_province")))
-    tagged = orders.join(checked_broadcast(store_addresses), "shipping_address_id", "left")
-    tagged = tagged.withColumn("_at_store", F.col("_store_province").isNotNull()).withColumn(
-        "_addr", F.when(F.col("_at_store"), F.col("order_id")).otherwise(F.col("shipping_address_id")))
-    customer_addresses = addr.select(F.lit(False).alias("_at_store"), F.col("address_id").alias("_addr"),
-                                     F.col("province_id").alias("_address_province"))
-    joined = tagged.join(customer_addresses, ["_at_store", "_addr"], "left")
-    return (joined.withColumn("province_id", F.coalesce("_store_province", "_address_province"))
-            .where(F.col("province_id").isNotNull())
-            .drop("_store_province", "_address_province", "_at_store", "_addr"))
+        addr = postal_address.select(F.col("address_id").alias("shipping_address_id"),
+                                     "province_id")
+        return orders.join(addr, "shipping_address_id")
+    return join_addresses(orders, "shipping_address_id", "order_id", postal_address, retail_store,
+                          ["province_id"], how="inner")
 
 
 def loaded_orders(sales_order: DataFrame, payment: DataFrame, postal_address: DataFrame,

@@ -23,7 +23,7 @@ from tillstar.config import (
     CHANNELS, HOLIDAYS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
 )
 from tillstar.functions.columns import any_of, constant_table, seconds_between, union_all
-from tillstar.operators.facts import distinct_orders
+from tillstar.operators.facts import distinct_orders, join_addresses
 from tillstar.sources.reader import Sources
 from tillstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -447,17 +447,23 @@ def _order_after_signup(src: Sources, params: Params) -> DataFrame:
 
 
 def order_addresses(src: Sources) -> DataFrame:
-    """(order_id, customer_id, order_date, address_id) once per address role."""
-    roles = F.explode(F.array(F.col("billing_address_id"), F.col("shipping_address_id")))
-    return src.sales_order.select("order_id", "customer_id", "order_date",
-                                  roles.alias("address_id")).where(
-        F.col("address_id").isNotNull())
+    """(order_id, customer_id, order_date, address_id, role_row) once per address role.
+
+    role_row = order_id * 2 + (0 billing, 1 shipping) identifies the pair.
+    """
+    roles = F.explode(F.array(
+        F.struct(F.lit(0).alias("role"), F.col("billing_address_id").alias("address_id")),
+        F.struct(F.lit(1).alias("role"), F.col("shipping_address_id").alias("address_id"))))
+    return (src.sales_order.select("order_id", "customer_id", "order_date", roles.alias("r"))
+            .select("order_id", "customer_id", "order_date", F.col("r.address_id").alias("address_id"),
+                    (F.col("order_id") * 2 + F.col("r.role")).alias("role_row"))
+            .where(F.col("address_id").isNotNull()))
 
 
 def _address_before_order(src: Sources, params: Params) -> DataFrame:
-    addr = src.postal_address.select("address_id", F.col("created_at").alias("_created"))
-    bad = order_addresses(src).join(addr, "address_id").where(
-        F.col("_created") > F.col("order_date"))
+    with_created = join_addresses(order_addresses(src), "address_id", "role_row", src.postal_address,
+                                  src.retail_store, ["created_at"], how="inner")
+    bad = with_created.where(F.col("created_at") > F.col("order_date"))
     return hits(bad, "address_before_order", "order_id")
 
 
