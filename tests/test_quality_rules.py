@@ -103,3 +103,19 @@ def test_sample_is_the_five_smallest_in_numeric_order(spark):
     report = {r.rule: r for r in quality.validation_report(src, DEFAULT).collect()}
     assert report["positive_quantity"].sample == "3, 7, 9, 20, 100"
     assert report["positive_quantity"].violations == 6
+
+
+def test_validation_run_writes_the_report_then_fails(spark, tmp_path):
+    from tillstar.plans.validation import run_source_validation
+
+    source_dir = tmp_path / "sources"
+    rows = clean_rows()
+    rows.update(replace_row("sales_order_item", 3, quantity=0))
+    src = make_sources(spark, rows=rows)
+    for table, df in src.items():
+        df.write.parquet(str(source_dir / f"{table}.parquet"))
+    report_path = str(tmp_path / "report")
+    with pytest.raises(quality.DataQualityError, match="positive_quantity"):
+        run_source_validation(spark, str(source_dir), report_path)
+    written = {r.rule: r.violations for r in spark.read.parquet(report_path).collect()}
+    assert written["positive_quantity"] == 1 and len(written) == 82

@@ -69,3 +69,11 @@ def test_incremental_upsert_matches_full_build(spark):
         cutoff=dt.date(2024, 2, 1), params=DEFAULT)
     result = {r.table: r.matches_full_build for r in report.collect()}
     assert len(result) == 15 and all(result.values()), result
+
+
+def test_query_export_reads_back_the_same_rows(spark):
+    df = Star(spark, make_sources(spark)).dim_store
+    back, rows = exports.query_export(df, tempfile.mkdtemp(prefix="query-export-") + "/stores.csv")
+    assert rows == df.count()
+    ok, message = same_rows(rows_of(back), rows_of(df))
+    assert ok, message

@@ -56,6 +56,17 @@ def write_csv(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+def query_export(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Save any query result as a headed CSV and read it back.
+
+    Returns the re-read DataFrame (bound to the result's own schema) and the
+    number of data rows in the file, counted from the file itself.
+    """
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    back = df.sparkSession.read.options(**CSV_READ).schema(df.schema).csv(path)
+    return back, back.count()
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.options(**CSV_READ).schema(warehouse_schema(table)).csv(path)
 
