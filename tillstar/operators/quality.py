@@ -23,6 +23,7 @@ from tillstar.config import (
     CHANNELS, HOLIDAYS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
 )
 from tillstar.functions.columns import any_of, constant_table, seconds_between, union_all
+from tillstar.functions.keys import checked_broadcast
 from tillstar.operators.facts import distinct_orders, join_addresses
 from tillstar.sources.reader import Sources
 from tillstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -85,6 +86,15 @@ def hits(df: DataFrame, rule: str, key) -> DataFrame:
     return df.select(F.lit(rule).alias("rule"), key_text(key).alias("offending_key"))
 
 
+def hits_of(df: DataFrame, key: str, checks) -> DataFrame:
+    """(rule, offending_key) for every (rule, condition) a row breaks, in one pass."""
+    arr = F.array(*[F.when(cond, F.struct(F.lit(name).alias("rule"),
+                                          key_text(key).alias("offending_key")))
+                    for name, cond in checks])
+    return df.select(F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("h")).select(
+        "h.rule", "h.offending_key")
+
+
 @dataclass(frozen=True)
 class RowRule:
     """A rule decided by one row of one table."""
@@ -231,21 +241,15 @@ def _one_line_per_product(src: Sources, params: Params) -> DataFrame:
                         .alias("offending_key"))
 
 
-def _line_sums(src: Sources) -> DataFrame:
-    return src.sales_order_item.groupBy("order_id").agg(F.sum("line_total").alias("lines"))
-
-
-def _order_has_items(src: Sources, params: Params) -> DataFrame:
-    orders = src.sales_order.select("order_id").distinct()
-    lines = src.sales_order_item.select("order_id").distinct()
-    return hits(orders.join(lines, "order_id", "left_anti"), "order_has_items", "order_id")
-
-
-def _subtotal(src: Sources, params: Params) -> DataFrame:
+def _order_lines(src: Sources, params: Params) -> DataFrame:
+    """Orders without lines, and subtotals that differ from their lines, in one join."""
     orders = distinct_orders(src.sales_order).select("order_id", "subtotal")
-    joined = orders.join(_line_sums(src), "order_id", "left")
-    bad = joined.where(_off(F.coalesce(F.col("lines"), F.lit(0)), F.col("subtotal"), params))
-    return hits(bad, "subtotal", "order_id")
+    lines = src.sales_order_item.groupBy("order_id").agg(F.sum("line_total").alias("lines"))
+    joined = orders.join(lines, "order_id", "left")
+    return hits_of(joined, "order_id", [
+        ("order_has_items", F.col("lines").isNull()),
+        ("subtotal", _off(F.coalesce(F.col("lines"), F.lit(0)), F.col("subtotal"), params)),
+    ])
 
 
 AMOUNTS = RuleGroup(
@@ -261,7 +265,7 @@ AMOUNTS = RuleGroup(
             F.col("subtotal") + F.col("tax_amount") + F.col("shipping_fee"),
             F.col("total_amount"), p)),
     ),
-    plan_rules=(_list_price, _one_line_per_product, _order_has_items, _subtotal),
+    plan_rules=(_list_price, _one_line_per_product, _order_lines),
 )
 
 
@@ -278,37 +282,36 @@ def tariff_of(province_id: Column, params: Params) -> Column:
 
 def orders_with_carry_out(src: Sources) -> DataFrame:
     """Distinct orders with a carry_out flag: bought in a store and addressed to it."""
-    stores = src.retail_store.select("store_id", F.col("address_id").alias("_store_address"))
+    stores = checked_broadcast(
+        src.retail_store.select("store_id", F.col("address_id").alias("_store_address")))
     return (distinct_orders(src.sales_order).join(stores, "store_id", "left")
             .withColumn("carry_out", F.col("store_id").isNotNull()
                         & (F.col("shipping_address_id") == F.col("_store_address")))
             .withColumn("carry_out", F.coalesce(F.col("carry_out"), F.lit(False))))
 
 
-def _carry_out(src: Sources, params: Params) -> DataFrame:
-    shipped = src.shipment.select("order_id").distinct().withColumn("_shipped", F.lit(True))
-    o = orders_with_carry_out(src).where(F.col("carry_out")).join(shipped, "order_id", "left")
-    bad = o.where((F.col("shipping_fee") != 0) | F.col("_shipped").isNotNull())
-    return hits(bad, "carry_out", "order_id")
-
-
 def _online_not_to_store(src: Sources, params: Params) -> DataFrame:
     store_addresses = src.retail_store.select(F.col("address_id").alias("shipping_address_id"))
     bad = src.sales_order.where(F.col("channel_id") == 1).join(
-        store_addresses, "shipping_address_id", "left_semi")
+        checked_broadcast(store_addresses), "shipping_address_id", "left_semi")
     return hits(bad, "online_not_to_store", "order_id")
 
 
-def _shipping_fee(src: Sources, params: Params) -> DataFrame:
-    addr = src.postal_address.select(F.col("address_id").alias("shipping_address_id"),
-                                     "province_id")
-    o = orders_with_carry_out(src).where(~F.col("carry_out")).join(
-        addr, "shipping_address_id", "left")
+def _fees(src: Sources, params: Params) -> DataFrame:
+    """Carry-out and shipping-fee rules over one order, store, shipment and address plan."""
+    shipped = src.shipment.select("order_id").distinct().withColumn("_shipped", F.lit(True))
+    orders = orders_with_carry_out(src).join(shipped, "order_id", "left")
+    with_province = join_addresses(orders, "shipping_address_id", "order_id",
+                                   src.postal_address, src.retail_store, ["province_id"])
     fee = F.col("shipping_fee")
     tariff = tariff_of(F.col("province_id"), params)
-    wrong_fee = (fee != 0) & (tariff.isNull() | (fee != tariff))
-    not_free = (fee != 0) & (F.col("subtotal") >= F.lit(params.free_shipping_from))
-    return hits(o.where(wrong_fee | not_free), "shipping_fee", "order_id")
+    carry_out = F.col("carry_out")
+    return hits_of(with_province, "order_id", [
+        ("carry_out", carry_out & ((fee != 0) | F.col("_shipped").isNotNull())),
+        ("shipping_fee", ~carry_out & (
+            ((fee != 0) & (tariff.isNull() | (fee != tariff)))
+            | ((fee != 0) & (F.col("subtotal") >= F.lit(params.free_shipping_from))))),
+    ])
 
 
 CHANNEL_RULES = RuleGroup(
@@ -317,7 +320,7 @@ CHANNEL_RULES = RuleGroup(
         RowRule("store_matches_channel", "sales_order",
                 lambda p: (F.col("channel_id") == 1) != F.col("store_id").isNull()),
     ),
-    plan_rules=(_carry_out, _online_not_to_store, _shipping_fee),
+    plan_rules=(_fees, _online_not_to_store),
 )
 
 
@@ -352,11 +355,7 @@ def _payments_of_known_orders(src: Sources, params: Params) -> DataFrame:
         ("store_payment_delay", (F.col("channel_id") == 2) & (
             seconds_between("order_date", "paid_at") > params.store_payment_delay_seconds)),
     ]
-    arr = F.array(*[F.when(cond, F.struct(F.lit(name).alias("rule"),
-                                          key_text("payment_id").alias("offending_key")))
-                    for name, cond in checks])
-    return pay.select(F.explode(F.filter(arr, lambda x: x.isNotNull())).alias("h")).select(
-        "h.rule", "h.offending_key")
+    return hits_of(pay, "payment_id", checks)
 
 
 PAYMENT_RULES = RuleGroup(
