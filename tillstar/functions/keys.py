@@ -92,8 +92,21 @@ def small_dense_key(df: DataFrame, order_cols, key_col: str) -> DataFrame:
     return df.withColumn(key_col, F.row_number().over(w).cast("int"))
 
 
+_SMALL: dict = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast `df` only after counting it; otherwise leave it to a shuffle join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Broadcast `df` only after counting it; otherwise leave it to a shuffle join.
+
+    The count stops after max_rows + 1 rows.  Its outcome is remembered per
+    canonical plan for the life of the application, so a catalogue joined by
+    many queries is counted once.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    small = _SMALL.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_SMALL) > 10_000:
+            _SMALL.clear()
+        _SMALL[key] = small
+    return F.broadcast(df) if small else df
