@@ -1,6 +1,5 @@
 """Each data-quality rule passes on clean input and catches a one-row fault."""
 
-import datetime as dt
 from decimal import Decimal as Dm
 
 import pytest

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import (
     CHANNELS, CUSTOMER_STATUS_NAMES, ORDER_STATUSES, PAYMENT_METHOD_LABELS,
-    TRAFFIC_SOURCE_LABELS, Params,
+    TRAFFIC_SOURCE_LABELS,
 )
 from tillstar.functions.columns import constant_table, date_key, map_label, year_month
 from tillstar.functions.keys import checked_broadcast, dense_key, small_dense_key

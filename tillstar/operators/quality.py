@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.config import (
-    CHANNELS, HOLIDAYS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
+    CHANNELS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
 )
 from tillstar.functions.columns import any_of, constant_table, seconds_between, union_all
 from tillstar.functions.keys import checked_broadcast
