@@ -109,3 +109,17 @@ def test_category_paths_follow_any_depth_and_stop_at_cycles(spark):
     got = {r.category_id: (r.root_id, r.depth, r.path)
            for r in category_hierarchy_paths(df).collect()}
     assert got == _paths(rows)
+
+
+def test_customer_lookup_routes_hot_and_anonymous_rows(spark):
+    from tillstar.operators.facts import customer_key_lookup
+
+    rows = [(i, 7 if i % 2 else (None if i % 3 == 0 else i % 11)) for i in range(1, 400)]
+    df = spark.createDataFrame(rows, "row_id bigint, customer_id bigint")
+    dim = spark.createDataFrame([(c, 100 + c) for c in range(1, 11)] + [(None, -1)],
+                                "customer_id bigint, customer_key int")
+    expected = {r: (100 + c if c is not None and 1 <= c <= 10 else -1) for r, c in rows}
+    for fraction, min_rows in ((0.001, 1), (0.3, 1), (0.9, 10**9)):
+        got = {r.row_id: r.customer_key for r in customer_key_lookup(
+            df, dim, spread_col="row_id", hot_fraction=fraction, hot_min_rows=min_rows).collect()}
+        assert got == expected

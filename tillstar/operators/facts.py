@@ -32,23 +32,54 @@ def distinct_orders(sales_order: DataFrame) -> DataFrame:
     return sales_order.dropDuplicates(["order_id"])
 
 
-def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "customer_id",
-                        spread_col: str | None = None) -> DataFrame:
-    """Add customer_key (-1 for NULL or unknown ids) in one left join.
+HOT_KEY_FRACTION = 0.001
+HOT_KEY_MIN_ROWS = 100_000
+
 
-    Rows without a customer would all hash to one task if joined on a NULL
-    key.  The join key is therefore (is_anonymous, id): anonymous rows carry
-    `spread_col` (a unique row id) instead, which spreads them evenly and can
-    never match a customer, whose keys all have is_anonymous = false.
+def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "customer_id",
+                        spread_col: str | None = None, hot_fraction: float = HOT_KEY_FRACTION,
+                        hot_min_rows: int = HOT_KEY_MIN_ROWS,
+                        key_source: DataFrame | None = None) -> DataFrame:
+    """Add customer_key (-1 for NULL or unknown ids) without hot join keys.
+
+    Two kinds of rows would pile into single tasks of a shuffled join: rows
+    without a customer (NULL keys all hash alike) and rows of a shared account
+    such as a store kiosk.  With `spread_col` (a unique row id) both are taken
+    out of the shuffle: customers holding at least `hot_fraction` of the rows
+    (and `hot_min_rows`) are found by a map-side pre-aggregated count - there
+    can be at most 1 / hot_fraction of them, so their keys are broadcast - and
+    those rows, like anonymous ones, travel the shuffled join under their own
+    row id, which matches no customer.  `key_source` (for example the raw
+    table's id column) is what gets counted, so finding hot keys reads one
+    column instead of recomputing `df`.
     """
-    anonymous = F.col(id_col).isNull()
-    spread = F.col(spread_col) if spread_col else F.lit(None).cast("bigint")
-    keyed = df.withColumn("_anon", anonymous).withColumn(
-        "_cust", F.when(anonymous, spread).otherwise(F.col(id_col)))
     keys = dim_customer.where(F.col("customer_id").isNotNull()).select(
-        F.lit(False).alias("_anon"), F.col("customer_id").alias("_cust"), "customer_key")
-    joined = keyed.join(keys, ["_anon", "_cust"], "left").drop("_anon", "_cust")
-    return joined.withColumn("customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
+        F.col("customer_id").alias("_cust"), "customer_key")
+    anonymous = F.col(id_col).isNull()
+    if spread_col is None:
+        keyed = df.withColumn("_routed", anonymous).withColumn(
+            "_cust", F.when(anonymous, F.lit(None).cast("bigint")).otherwise(F.col(id_col)))
+        joined = keyed.join(keys.withColumn("_routed", F.lit(False)), ["_routed", "_cust"], "left")
+        return joined.drop("_routed", "_cust").withColumn(
+            "customer_key", F.coalesce(F.col("customer_key"), F.lit(-1)))
+    source = (key_source if key_source is not None else df).select(id_col)
+    counts = source.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.where(F.col(id_col).isNotNull() & (F.col("_n") >= total * F.lit(hot_fraction))
+                       & (F.col("_n") >= F.lit(hot_min_rows))).select(F.col(id_col).alias("_cust"))
+    # At most 1 / hot_fraction rows by construction, so both lookups broadcast.
+    hot_known = keys.join(F.broadcast(hot), "_cust")
+    hot_keys = hot.join(F.broadcast(hot_known), "_cust", "left").select(
+        F.col("_cust").alias("_hot_id"), F.col("customer_key").alias("_hot_key"),
+        F.lit(True).alias("_is_hot"))
+    tagged = df.join(F.broadcast(hot_keys), F.col(id_col) == F.col("_hot_id"), "left")
+    routed = anonymous | F.coalesce(F.col("_is_hot"), F.lit(False))
+    tagged = tagged.withColumn("_routed", routed).withColumn(
+        "_cust", F.when(routed, F.col(spread_col)).otherwise(F.col(id_col)))
+    joined = tagged.join(keys.withColumn("_routed", F.lit(False)), ["_routed", "_cust"], "left")
+    return joined.withColumn(
+        "customer_key", F.coalesce(F.col("_hot_key"), F.col("customer_key"), F.lit(-1))
+    ).drop("_routed", "_cust", "_hot_id", "_hot_key", "_is_hot")
 
 
 def join_addresses(df: DataFrame, key_col: str, row_id: str, postal_address: DataFrame,
@@ -206,7 +237,8 @@ def fact_web_session(web_session: DataFrame, dim_traffic: DataFrame,
     traffic = dim_traffic.select(F.col("source").alias("_source"),
                                  F.col("device").alias("_device"), "traffic_key")
     joined = with_pair.join(traffic, ["_source", "_device"])
-    keyed = customer_key_lookup(joined, dim_customer, spread_col="session_id")
+    keyed = customer_key_lookup(joined, dim_customer, spread_col="session_id",
+                                key_source=web_session)
     user_key = F.when(F.col("customer_id").isNotNull(),
                       F.concat(F.lit("C"), F.col("customer_id").cast("string"))) \
         .otherwise(F.concat(F.lit("S"), F.col("session_id").cast("string")))
@@ -233,7 +265,8 @@ def fact_nps(nps_response: DataFrame, dim_channel: DataFrame,
     """Survey answers of known channels with the score bucketed."""
     joined = nps_response.join(F.broadcast(dim_channel.select("channel_id", "channel_key")),
                                "channel_id")
-    keyed = customer_key_lookup(joined, dim_customer, spread_col="nps_id")
+    keyed = customer_key_lookup(joined, dim_customer, spread_col="nps_id",
+                                key_source=nps_response)
     return keyed.select(
         "nps_id",
         date_key("responded_at").alias("date_key"),
