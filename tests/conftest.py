@@ -20,7 +20,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoint)
-        .config("tillstar.output.dir", output)
+        .config("spark.tillstar.output.dir", output)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

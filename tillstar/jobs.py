@@ -451,7 +451,7 @@ def category_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---- loads, exports and reports -----------------------------------------------
-# These jobs write.  Output goes to a fresh folder under `tillstar.output.dir`
+# These jobs write.  Output goes to a fresh folder under `spark.tillstar.output.dir`
 # (or beside the session's checkpoint folder) so runs never overwrite each other.
 def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return reader.source_load(spark, source_dir)
