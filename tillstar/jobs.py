@@ -469,15 +469,26 @@ def checked_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
                                   star.params)
 
 
-def table_export(spark: SparkSession, source_dir: str) -> DataFrame:
+def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Build the warehouse layer by layer into a run folder and open its tables.
+
+    Each layer is read back from Parquet before the next is built, so the 28
+    tables are computed once instead of each recomputing the whole star.
+    """
     star = _star(spark, source_dir)
-    return exports.table_export(warehouse.all_tables(star), files.new_run_folder(spark, "export"))
+    target = files.new_run_folder(spark, "warehouse")
+    warehouse.warehouse_build(spark, star.src, target, star.params)
+    return warehouse.published_tables(spark, target)
+
+
+def table_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    return exports.table_export(_built_tables(spark, source_dir),
+                                files.new_run_folder(spark, "export"))
 
 
 def _exported(spark: SparkSession, source_dir: str) -> str:
-    star = _star(spark, source_dir)
     out = files.new_run_folder(spark, "export")
-    exports.table_export(warehouse.all_tables(star), out)
+    exports.table_export(_built_tables(spark, source_dir), out)
     return out
 
 
