@@ -123,3 +123,34 @@ def test_customer_lookup_routes_hot_and_anonymous_rows(spark):
         got = {r.row_id: r.customer_key for r in customer_key_lookup(
             df, dim, spread_col="row_id", hot_fraction=fraction, hot_min_rows=min_rows).collect()}
         assert got == expected
+
+
+def test_round_ratio_matches_exact_fractions_on_random_inputs(spark):
+    from fractions import Fraction
+
+    rnd = random.Random(3)
+    cases = []
+    for _ in range(300):
+        den = rnd.choice([1, 2, 3, 7, 8, 20, 40, 400, 97, 1000, 12345])
+        num = rnd.randrange(-5000, 5000)
+        places = rnd.choice([0, 1, 2])
+        scale = rnd.choice([1, 100])
+        cases.append((num, den, places, scale))
+
+    def expected(num, den, places, scale):
+        q = Fraction(num * scale, den) * 10 ** places
+        n = abs(q.numerator) * 2 + q.denominator
+        r = n // (2 * q.denominator)
+        return (r if q >= 0 else -r) / 10 ** places
+
+    df = spark.createDataFrame(cases, "num bigint, den bigint, places int, scale int")
+    got = []
+    for places in (0, 1, 2):
+        for scale in (1, 100):
+            part = df.where((F.col("places") == places) & (F.col("scale") == scale)).select(
+                "num", "den", F.lit(places).alias("places"), F.lit(scale).alias("scale"),
+                round_ratio("num", "den", places, scale).alias("r"))
+            got += [tuple(r) for r in part.collect()]
+    assert len(got) == len(cases)
+    for num, den, places, scale, r in got:
+        assert r == expected(num, den, places, scale), (num, den, places, scale, r)
