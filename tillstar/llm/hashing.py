@@ -107,11 +107,16 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(start, end, substring_hashes(prefix, start, end), np.searchsorted(start, offsets), prefix)
 
 
-def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of every run of n words that stays inside one text."""
+def run_hashes(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of words first:end; blanks between them do not matter."""
     count = len(words.hash)
-    left = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(count)  # words from here to the text's end
-    first = np.flatnonzero(left >= n)
     up, down = _WORD_POWERS.get(count + 1)
     sums = prefix_sums(words.hash * up[:count])
-    return first, mix((sums[first + n] - sums[first]) * down[first])
+    return mix((sums[end] - sums[first]) * down[first])
+
+
+def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first word, hash) of every run of n words that stays inside one text."""
+    left = np.repeat(words.bounds[1:], np.diff(words.bounds)) - np.arange(len(words.hash))  # words to the text's end
+    first = np.flatnonzero(left >= n)
+    return first, run_hashes(words, first, first + n)
