@@ -247,6 +247,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
         "doc_id", F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"))
 
 
+def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """`docs` without near duplicates: of each group the row with the smallest `doc_id` stays."""
+    groups = near_duplicate_groups(docs, similarity)
+    copies = written(groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id").distinct(), "copies")
+    small = copies.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(copies) if small else copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near duplicates and whether it is the one to keep."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents")).withColumn(

@@ -31,6 +31,8 @@ from tillstar.llm.tables import read_table
 # Word forms chosen per category.
 FORMS = 400
 FOLDS = 4
+# Probability from which a text counts as one of the category.
+REJECTED_FROM = 0.5
 # Forms must occur in this many sampled documents, or they say nothing.
 MIN_DOCUMENTS = 4
 _BEGINNINGS, _ENDING = (4, 5, 6, 7, 8), 3
@@ -181,6 +183,20 @@ def category_probabilities(docs: DataFrame, chain: Chain) -> DataFrame:
         score, f"doc_id {kind}, " + ", ".join(f"`{c}` double" for c in chain.categories))
 
 
+def without_category(docs: DataFrame, chain: Chain, category: str, limit: float = REJECTED_FROM) -> DataFrame:
+    """The rows of `docs`, all columns, whose text reaches less than `limit` in one category."""
+    column = chain.categories.index(category)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low = [chain.probabilities(chain.present(data, offsets))[:, column] < limit
+                   for _, _, data, offsets in _lower_blocks(batch["text"])]
+            if low:
+                yield batch.filter(pa.array(np.concatenate(low)))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_chain(spark: SparkSession, docs: DataFrame, source_dir: str) -> Chain:
     """The chain fitted on the corpus's labels: junk first, then toxic text."""
     labels = read_table(spark, source_dir, "labels")
@@ -191,4 +207,4 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probabilities of every document's categories and whether it is rejected as toxic."""
     docs = read_table(spark, source_dir, "documents")
     return category_probabilities(docs, document_chain(spark, docs, source_dir)).withColumn(
-        "is_toxic", F.col("toxic") >= 0.5)
+        "is_toxic", F.col("toxic") >= REJECTED_FROM)
