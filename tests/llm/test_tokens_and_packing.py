@@ -32,6 +32,9 @@ def test_every_character_is_cut_like_the_tokenizer_cuts_it(name):
     expected = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
     got = [[i for ids in cutter.encode(cutter.split(t)) for i in ids] for t in texts]
     assert [t for t, a, b in zip(texts, expected, got) if a != b] == []
+    if name == "word_bpe_49k.json":
+        words = [w for t in texts + ODD_TEXTS for w in cutter.split(t)]
+        assert cutter.encode_words(words) == [np.array(ids, "<u4").tobytes() for ids in cutter.encode(words)]
 
 
 def test_token_counts_equal_the_library(spark, docs):

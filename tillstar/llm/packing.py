@@ -35,8 +35,8 @@ BLOCK_PIECES = 4000
 ISLANDS, EPOCHS, POPULATION, GENERATIONS = 2, 2, 4, 6
 # A child inherits this share of a parent's sequences, drawn from the fullest half.
 INHERITED = 0.15
-# Distinct words a task remembers with their ids, about 150 MB.
-_VOCABULARY_SIZE = 500_000
+# Distinct words a worker process remembers with their ids, about 220 MB.
+_VOCABULARY_SIZE = 1_000_000
 _TOGETHER = 256
 
 
@@ -50,7 +50,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
     separator = np.array([SEPARATOR_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, ids = pretokenizer(tokenizer_json), {}
+        tokenizer = pretokenizer(tokenizer_json)
+        ids = tokenizer.known
         for batch in batches:
             texts, rows = pc.fill_null(batch["text"], ""), []
             for first in range(0, len(texts), _TOGETHER):
@@ -58,7 +59,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
                 if len(ids) > _VOCABULARY_SIZE:
                     ids.clear()
                 new = list(set().union(*words).difference(ids))
-                ids.update((w, np.array(x, "<u4").tobytes()) for w, x in zip(new, tokenizer.encode(new), strict=True))
+                ids.update(zip(new, tokenizer.encode_words(new), strict=True))
                 for row, own in enumerate(words, first):
                     data = memoryview(b"".join(map(ids.__getitem__, own)) + separator)
                     for piece, at in enumerate(range(0, len(data), 4 * capacity)):

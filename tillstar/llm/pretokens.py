@@ -17,8 +17,11 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
+_LINE_WORDS = 200
+
 # The tokenizers' split patterns for plain text, where Python's classes agree with Unicode's.
 _PLAIN_PATTERNS = {
     "ByteLevel": r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+",
@@ -38,6 +41,7 @@ class PreTokenizer:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.plain = re.compile(_PLAIN_PATTERNS[spec["pre_tokenizer"]["type"]])
         self.special = [t["content"] for t in spec["added_tokens"]]
+        self.known: dict[str, bytes] = {}  # ids of pre-tokens met by this process
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def split(self, text: str) -> list[str]:
@@ -58,6 +62,26 @@ class PreTokenizer:
     def encode(self, pretokens: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)]
 
+    def encode_words(self, pretokens: list[str]) -> list[bytes]:
+        """Ids of each pre-token as little-endian 32-bit numbers, for a tokenizer that drops white space.
+
+        Such pre-tokens can be encoded as lines of words, at half the cost of
+        encoding each by itself.  Lines in which one is special or comes out
+        as several are encoded singly.
+        """
+        found = []
+        for first in range(0, len(pretokens), _LINE_WORDS):
+            own = pretokens[first:first + _LINE_WORDS]
+            line = self.tokenizer.encode(" ".join(own), add_special_tokens=False)
+            place = line.word_ids
+            if place.count(None) or not place or place[-1] != len(own) - 1 or not set(self.special).isdisjoint(own):
+                found += [np.array(ids, "<u4").tobytes() for ids in self.encode(own)]
+                continue
+            data = np.array(line.ids, "<u4").tobytes()
+            heads = [0, *(4 * (np.flatnonzero(np.diff(place)) + 1)).tolist(), len(data)]
+            found += [data[a:b] for a, b in zip(heads, heads[1:])]
+        return found
+
     def count(self, pretokens: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)]
 
