@@ -7,10 +7,10 @@ with the largest id, so the passage itself is not lost.
 
 Everything runs in the JVM.  Documents first reduce to the distinct key
 digests they hold, which are counted with map-side aggregation.  The frequent
-digests are joined back to line positions only, and the texts are shuffled
-once, when each meets its own list of dropped positions.  A line that a third
-of all documents hold makes a skewed join key, which adaptive execution
-splits.
+digests are written and joined back to line positions only, and the texts are
+shuffled once, when each meets its own list of dropped positions.  A line that
+a third of all documents hold makes a skewed join key.  Adaptive execution
+splits it, which it can because both sides of that join are plain tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.tables import read_table
+from tillstar.llm.tables import read_table, written
 
 # The six ASCII white-space characters.
 _BLANKS = " \t\n\x0b\f\r"
@@ -40,19 +40,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     table stays empty.  Other columns pass through whatever their names,
     except that `n_lines` and `n_dropped` are replaced.
     """
-    # A short line gets no digest, so it can never be counted or dropped.
-    digest = lambda line: F.when(F.length(line_key(line)) >= min_chars, F.unhex(F.md5(line_key(line))))
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
-    digests = docs.select("doc_id", F.transform(lines, digest).alias("digests"))
+    # A short line gets no digest, so it can never be counted or dropped.
+    digest = lambda key: F.when(F.length(key) >= min_chars, F.unhex(F.md5(key)))
+    digests = docs.select("doc_id", F.transform(F.transform(lines, line_key), digest).alias("digests"))
 
-    frequent = (
+    frequent = written(
         digests.select("doc_id", F.explode(F.array_distinct("digests")).alias("digest"))
         .where(F.col("digest").isNotNull())
         .groupBy("digest")
         .agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_docs)
-        .select("digest", "keeper")
-    )
+        .select("digest", "keeper"), "repeated-lines")
     dropped = (
         digests.select("doc_id", F.posexplode("digests").alias("position", "digest"))
         .where(F.col("digest").isNotNull())
