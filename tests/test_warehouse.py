@@ -1,15 +1,18 @@
 """Warehouse build and publish, CSV export round trip, reload, incremental upsert."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
 
 from tests.compare import same_rows
 from tests.fixtures import clean_rows, make_sources
+from tillstar import __main__, jobs
 from tillstar.config import DEFAULT
 from tillstar.operators.star import Star
 from tillstar.plans import exports, incremental, warehouse
+from tillstar.sources import files
 from tillstar.sources.schemas import WAREHOUSE_TABLES
 
 
@@ -43,7 +46,10 @@ def test_build_publishes_every_table_and_keeps_it_on_failure(spark):
 def test_csv_export_round_trips_values(spark):
     out = tempfile.mkdtemp(prefix="export-")
     rows = clean_rows()
-    # A comment with a comma, a quote and a line break; an accented name.
+    # A comment with a comma, a quote and a line break; an accented name; made-up
+    # answers with blanks at the ends, no text, an empty text and carriage returns.
+    odd = ["  both ends \t", None, "", " ", '""', "\\", "a\r\nb", "\nnext", "NULL", "#1,"]
+    rows["nps_response"] += [(100 + i, 10, 1, 5, text, rows["nps_response"][0][5]) for i, text in enumerate(odd)]
     rows["nps_response"][0] = (1, 10, 1, 10, 'Great, "really"\nthanks', rows["nps_response"][0][5])
     rows["customer_account"][0] = (10, "ana@example.com", "Ána", "Sol", None, "A",
                                    rows["customer_account"][0][6])
@@ -58,6 +64,59 @@ def test_csv_export_round_trips_values(spark):
         assert ok, (name, message)
 
 
+def test_only_marked_versions_count_as_published(spark):
+    target = tempfile.mkdtemp(prefix="warehouse-")
+    assert warehouse.current_version(spark, target) is None
+    first, later = "v-20240101T000000000000-aa", "v-20240102T000000000000-bb"
+    for version in (first, later):
+        os.makedirs(os.path.join(target, version, "dim_date"))
+    # The later build was stopped when all its tables stood but not its marker.
+    files.create_marker(spark, os.path.join(target, first, warehouse.PUBLISHED))
+    assert warehouse.current_version(spark, target) == first
+    files.create_marker(spark, os.path.join(target, later, warehouse.PUBLISHED))
+    assert warehouse.current_version(spark, target) == later
+
+
+def test_checked_load_reports_then_fails_on_a_bad_row(spark):
+    rows = clean_rows()
+    rows["nps_response"].append((900, 10, 1, 11, None, rows["nps_response"][0][5]))
+    target = tempfile.mkdtemp(prefix="checked-")
+    with pytest.raises(warehouse.LoadRejected, match="fact_nps"):
+        warehouse.run_checked_load(spark, make_sources(spark, rows=rows), target, target + "/report")
+    report = {r.table: r for r in spark.read.parquet(target + "/report").collect()}
+    assert len(report) == 15
+    assert [t for t, r in report.items() if not r.published] == ["fact_nps"]
+    assert report["fact_nps"].check_violations == 1
+
+
+def test_csv_sources_give_the_same_rows_as_parquet(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    for table, df in make_sources(spark).items():
+        df.write.parquet(f"{folder}/{table}.parquet")
+        df.write.options(**exports.CSV_WRITE).csv(f"{folder}/{table}.csv")
+    expected = {name: rows_of(getattr(jobs, name)(spark, folder)) for name in ("fact_sales_order", "fact_nps", "dim_store")}
+    spark.conf.set("spark.tillstar.source.format", "csv")
+    try:
+        for name, rows in expected.items():
+            ok, message = same_rows(rows_of(getattr(jobs, name)(spark, folder)), rows)
+            assert ok, (name, message)
+    finally:
+        spark.conf.unset("spark.tillstar.source.format")
+
+
+def test_rejected_loads_end_the_command_with_status_one(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="extracts-")
+    rows = clean_rows()
+    rows["nps_response"].append((900, 10, 1, 11, None, rows["nps_response"][0][5]))
+    for table, df in make_sources(spark, rows=rows).items():
+        df.write.parquet(f"{folder}/{table}.parquet")
+    monkeypatch.setattr(__main__, "build_session", lambda master: spark)
+    for job in ("checked_fact_load", "source_validation_report"):
+        with pytest.raises(SystemExit) as stop:
+            __main__.main([job, folder])
+        assert stop.value.code == 1
+
+
 def test_reload_fails_when_the_warehouse_is_missing(spark):
     with pytest.raises(warehouse.WarehouseMissing):
         exports.reload_tables(spark, tempfile.mkdtemp(prefix="empty-export-"))

@@ -2,7 +2,8 @@
 
     python -m tillstar <job> <source_dir> [--out PATH] [--format parquet|csv] [--show N]
 
-Without --out the first rows are printed.  `python -m tillstar --list` lists jobs.
+The checked load and the source validation end with status 1 if they reject
+anything.  Without --out the first rows are printed.  `python -m tillstar --list` lists jobs.
 """
 
 from __future__ import annotations
@@ -10,10 +11,16 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import functions as F
+
 from tillstar import jobs
 from tillstar.session import build_session
 
 
+# Column that is false in a report's rows that must fail the run.
+VERDICTS = {"source_validation_report": "passed", "checked_fact_load": "published"}
+
+
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_"))
@@ -28,6 +35,7 @@ def main(argv=None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
+    parser.add_argument("--source-format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -36,7 +44,11 @@ def main(argv=None) -> None:
     if args.job not in job_names() or not args.source_dir:
         parser.error("give a job from --list and a source folder")
     spark = build_session(args.master)
+    spark.conf.set("spark.tillstar.source.format", args.source_format)
     result = getattr(jobs, args.job)(spark, args.source_dir)
+    verdict = VERDICTS.get(args.job)
+    if verdict:
+        result = result.persist()
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":
@@ -45,6 +57,8 @@ def main(argv=None) -> None:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if verdict and not result.where(~F.col(verdict)).isEmpty():
+        raise SystemExit(1)
 
 
 if __name__ == "__main__":

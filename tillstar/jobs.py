@@ -8,6 +8,7 @@ is up to the caller.  The functions here only wire sources to operators.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from tillstar.streaming import marts as streaming
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_dir(spark, source_dir, DEFAULT)
+    """`spark.tillstar.source.format` tells whether the extracts are parquet (the default) or csv."""
+    return Star.from_dir(spark, source_dir, DEFAULT, spark.conf.get("spark.tillstar.source.format", "parquet"))
 
 
 # ---- dimensions ---------------------------------------------------------------
@@ -502,20 +504,33 @@ def kpi_report_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---- streams ------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, name: str, source_dir: str) -> str:
+    """Where the stream of one source keeps its results and checkpoint, so that the next run resumes it."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(files.output_root(spark), f"{name}-{source}")
+
+
 def stream_active_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = files.new_run_folder(spark, "stream-users")
+    run = _stream_folder(spark, "stream-users", source_dir)
     return streaming.stream_active_users_daily(
         spark, os.path.join(source_dir, "web_session.parquet"), os.path.join(run, "store"),
         os.path.join(run, "checkpoint"))
 
 
 def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = files.new_run_folder(spark, "stream-sales")
+    run = _stream_folder(spark, "stream-sales", source_dir)
     return streaming.stream_sales_daily(
         spark, os.path.join(source_dir, "sales_order.parquet"), source_dir,
         os.path.join(run, "store"), os.path.join(run, "checkpoint"))
 
 
+def stream_nps_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = _stream_folder(spark, "stream-nps", source_dir)
+    return streaming.stream_nps_daily(
+        spark, os.path.join(source_dir, "nps_response.parquet"), os.path.join(run, "store"),
+        os.path.join(run, "checkpoint"))
+
+
 def incremental_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Star loaded from the extract as of 2025-01-01, then upserted with the full one."""
     star = _star(spark, source_dir)
@@ -531,3 +546,7 @@ def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
 def dispatch_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     return findings.dispatch_on_time(star, rules.dispatch_due_date(star.src, star.params))
+
+
+def carrier_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return findings.carrier_delivery_time(_star(spark, source_dir))

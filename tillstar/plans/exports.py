@@ -20,8 +20,15 @@ from tillstar.plans.warehouse import WarehouseMissing, conform
 from tillstar.sources import files
 from tillstar.sources.schemas import WAREHOUSE_TABLES, warehouse_schema
 
+# No value holds this noncharacter, so an unquoted empty field is NULL and a
+# quoted one is an empty string.
+_NO_NULL_TEXT = "\ufdd0"
+
 CSV_WRITE = {
     "header": "true",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -33,6 +40,10 @@ CSV_WRITE = {
 
 CSV_READ = {
     "header": "true",
+    "nullValue": _NO_NULL_TEXT,
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
@@ -112,7 +123,10 @@ REPORTS = (
 
 
 def headline_figures(tables: dict[str, DataFrame], params: Params) -> dict[str, DataFrame]:
-    """The headline queries, computed from a reloaded warehouse."""
+    """The headline queries, computed from a reloaded warehouse.
+
+    Each is aggregated to totals, provinces or the latest ranks.
+    """
     star = Star(tables["fact_sales_order"].sparkSession, None, params, tables=tables)
     return {
         "sales_total": kpis.sales_total(star),
@@ -139,5 +153,5 @@ def kpi_report_exports(spark: SparkSession, export_dir: str, report_dir: str,
         rows.append((report, total))
     if print_headlines:
         for name, df in headline_figures(tables, params).items():
-            print(f"{name}: {[r.asDict() for r in df.limit(20).collect()]}")
+            print(f"{name}: {[r.asDict() for r in df.collect()]}")
     return spark.createDataFrame(rows, "report string, rows bigint")

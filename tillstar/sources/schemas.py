@@ -198,16 +198,6 @@ STAR_REFERENCES = (
     ("fact_nps", "channel_key", "dim_channel", "channel_key"),
 )
 
-# Timestamp column used to partition each fact by month on write.
-FACT_MONTH_COLUMN = {
-    "fact_sales_order": "order_timestamp",
-    "fact_sales_item": "date_key",
-    "fact_payment": "date_key",
-    "fact_shipment": "date_key",
-    "fact_web_session": "started_at",
-    "fact_nps": "responded_at",
-}
-
 # Marts, filter lists and cubes, as written by the warehouse build.
 OUTPUT_DDL = {
     "mart_sales_daily": "date date, month string, channel string, province string, "
