@@ -86,10 +86,30 @@ def test_sales_stream_counts_repeated_orders_once(spark):
     arrival = rows["sales_order"] + rows["sales_order"][:2]
     _write_parts(spark, "sales_order", arrival, inbox, 3)
     source_dir = os.path.join(work, "sources")
-    for table in ("payment", "postal_address", "province"):
+    for table in ("payment", "postal_address", "province", "retail_store"):
         rows_to_df(spark, table, rows[table]).write.parquet(os.path.join(source_dir, f"{table}.parquet"))
     result = streams.stream_sales_daily(spark, inbox, source_dir, os.path.join(work, "store"),
                                         os.path.join(work, "checkpoint"), files_per_trigger=1)
     batch = marts.mart_sales_daily(Star(spark, make_sources(spark)))
     ok, message = same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.collect()])
     assert ok, message
+
+
+def test_survey_stream_resumes_without_loss_or_double_counting(spark):
+    rnd = random.Random(7)
+    rows = [(i, rnd.choice([10, None]), rnd.choice([1, 2, 2, 9]), rnd.randint(0, 10), None,
+             T(2024, 1, 1, 8, 0, 0) + dt.timedelta(hours=rnd.randrange(0, 24 * 20))) for i in range(200)]
+    work = tempfile.mkdtemp(prefix="stream-nps-")
+    inbox, store, checkpoint = (os.path.join(work, f) for f in ("inbox", "store", "checkpoint"))
+    _write_parts(spark, "nps_response", rows[:120], inbox, 2)
+    streams.stream_nps_daily(spark, inbox, store, checkpoint, files_per_trigger=1)
+    # The last batch stopped before Spark noted its end, so it is played again.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    _write_parts(spark, "nps_response", rows[120:], inbox, 2)
+    result = streams.stream_nps_daily(spark, inbox, store, checkpoint, files_per_trigger=1)
+    batch = marts.mart_nps_daily(Star(spark, make_sources(spark, nps_response=rows)))
+    ok, message = same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.select(result.columns).collect()])
+    assert ok, message

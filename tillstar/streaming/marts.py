@@ -1,6 +1,6 @@
 """Daily marts maintained from sources read as streams.
 
-Both streams read their table file by file, drop repeated ids with
+The streams read their table file by file, drop repeated ids with
 Structured Streaming's own deduplication (ids are kept in the checkpointed
 state store, so a copy arriving days later is still recognised), and hand
 each micro-batch to `foreachBatch`, which writes that batch's contribution
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT, TRAFFIC_SOURCE_LABELS, Params
-from tillstar.functions.columns import check_not_label, map_label, year_month
+from tillstar.functions.columns import check_not_label, div_double, map_label, year_month
 from tillstar.operators import dimensions as dims
-from tillstar.operators.facts import loaded_orders
+from tillstar.operators.facts import loaded_orders, nps_category
 from tillstar.sources import files
 from tillstar.sources.reader import read_table
 from tillstar.sources.schemas import SOURCE_SCHEMAS
@@ -102,7 +102,8 @@ def stream_active_users_daily(spark: SparkSession, sessions_path: str, store: st
             pairs = pairs.join(seen.select("period", "source", "user"),
                                ["period", "source", "user"], "left_anti")
         pairs_path = os.path.join(store, "users", f"{BATCH}={batch_id}")
-        pairs.repartition("period").write.mode("overwrite").partitionBy("period") \
+        # Rebalancing keeps a day's rows together but splits a day too large for one task.
+        pairs.hint("rebalance", "period").write.mode("overwrite").partitionBy("period") \
             .parquet(pairs_path)
         new_users = spark.read.parquet(pairs_path).groupBy("period", "source").agg(
             F.count(F.lit(1)).alias("new_users"))
@@ -135,6 +136,7 @@ def stream_sales_daily(spark: SparkSession, orders_path: str, source_dir: str, s
     payment = read_table(spark, source_dir, "payment")
     address = read_table(spark, source_dir, "postal_address")
     province = read_table(spark, source_dir, "province")
+    stores = read_table(spark, source_dir, "retail_store")
     dim_province = dims.dim_province(province)
     dim_channel = dims.dim_channel(spark)
     dim_status = dims.dim_order_status(spark)
@@ -142,7 +144,9 @@ def stream_sales_daily(spark: SparkSession, orders_path: str, source_dir: str, s
     names_province = dim_province.select("province_key", F.col("name").alias("province"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        orders = loaded_orders(batch, payment, address, dim_province, dim_channel, dim_status)
+        # Only the batch's own payments matter.
+        paid = payment.join(batch.select("order_id"), "order_id", "left_semi")
+        orders = loaded_orders(batch, paid, address, dim_province, dim_channel, dim_status, retail_store=stores)
         sale = (orders.where(F.col("is_sale") & _period(params, "order_date"))
                 .join(names_channel, "channel_key").join(names_province, "province_key"))
         delta = sale.groupBy(F.to_date("order_date").alias("date"),
@@ -153,3 +157,36 @@ def stream_sales_daily(spark: SparkSession, orders_path: str, source_dir: str, s
     stream = read_stream(spark, orders_path, "sales_order", files_per_trigger)
     _run(stream.dropDuplicates(["order_id"]), process, checkpoint)
     return sales_from_deltas(spark, store)
+
+
+# ---- daily survey scores ------------------------------------------------------------
+def nps_from_deltas(spark: SparkSession, store: str, params: Params = DEFAULT) -> DataFrame:
+    """Scores per day and channel, and per day over all channels."""
+    deltas = spark.read.parquet(os.path.join(store, "deltas"))
+    label = params.total_label
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("promoters", "passives", "detractors", "responses")]
+    cells = deltas.withColumn("channel", F.explode(F.array(check_not_label("channel", label), F.lit(label))))
+    score = (F.col("promoters") - F.col("detractors")) * 100
+    return cells.groupBy("period", "channel").agg(*sums).select(
+        "period", "channel", "responses", "promoters", "passives", "detractors",
+        div_double(score, "responses").alias("nps"))
+
+
+def stream_nps_daily(spark: SparkSession, answers_path: str, store: str, checkpoint: str,
+                     params: Params = DEFAULT, files_per_trigger: int | None = None) -> DataFrame:
+    """Run the survey answers to the end of their input and return the daily mart."""
+    channels = F.broadcast(dims.dim_channel(spark).select("channel_id", F.col("name").alias("channel")))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        category = nps_category()
+        delta = (batch.where(_period(params, "responded_at")).join(channels, "channel_id")
+                 .groupBy(F.to_date("responded_at").alias("period"), "channel").agg(
+                     F.count(F.lit(1)).alias("responses"),
+                     F.count_if(category == "PROMOTER").alias("promoters"),
+                     F.count_if(category == "PASSIVE").alias("passives"),
+                     F.count_if(category == "DETRACTOR").alias("detractors")))
+        delta.write.mode("overwrite").parquet(os.path.join(store, "deltas", f"{BATCH}={batch_id}"))
+
+    stream = read_stream(spark, answers_path, "nps_response", files_per_trigger)
+    _run(stream.dropDuplicates(["nps_id"]), process, checkpoint)
+    return nps_from_deltas(spark, store, params)
