@@ -119,9 +119,9 @@ def test_customer_lookup_routes_hot_and_anonymous_rows(spark):
     dim = spark.createDataFrame([(c, 100 + c) for c in range(1, 11)] + [(None, -1)],
                                 "customer_id bigint, customer_key int")
     expected = {r: (100 + c if c is not None and 1 <= c <= 10 else -1) for r, c in rows}
-    for fraction, min_rows in ((0.001, 1), (0.3, 1), (0.9, 10**9)):
+    for fraction in (0.001, 0.3, 0.9):
         got = {r.row_id: r.customer_key for r in customer_key_lookup(
-            df, dim, spread_col="row_id", hot_fraction=fraction, hot_min_rows=min_rows).collect()}
+            df, dim, spread_col="row_id", hot_fraction=fraction).collect()}
         assert got == expected
 
 

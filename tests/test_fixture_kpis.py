@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import T, clean_rows, make_sources
@@ -112,3 +113,24 @@ def test_dispatch_on_time_compares_shipping_day_with_due_day(spark):
 def test_sales_by_store_counts_only_store_sales(spark):
     got = [tuple(r) for r in findings.sales_by_store(star_of(spark)).collect()]
     assert got == [("2024-01", "Store Two", 1, Decimal("36300.00"), 36300.0)]
+
+
+def test_dispatch_on_time_leaves_out_cancelled_and_undue_orders(spark):
+    rows = clean_rows()
+    orders = [tuple(" cancelled" if c == 7 and o[0] == 1 else v for c, v in enumerate(o)) for o in rows["sales_order"]]
+    star = star_of(spark, sales_order=orders)
+    due = spark.createDataFrame([(1, 1, dt.date(2024, 1, 5)), (2, 3, DEFAULT.snapshot.date())],
+                                "payment_id long, order_id long, dispatch_date date")
+    assert findings.dispatch_on_time(star, due).collect() == []
+
+
+def test_carrier_delivery_time_counts_late_after_seven_days(spark):
+    placed = clean_rows()["sales_order"][0][4]
+    week, second = dt.timedelta(days=7), dt.timedelta(seconds=1)
+    shipments = [(1, 1, "Ruta", "TR1", "DELIVERED", placed, placed + week),
+                 (2, 1, "Ruta", "TR2", "DELIVERED", placed + week, placed + week + second),
+                 (3, 1, "ruta", "TR3", "DELIVERED", None, placed + week), (4, 1, "Ruta", "TR4", "SHIPPED", placed, None)]
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in findings.carrier_delivery_time(star_of(spark, shipment=shipments)).collect()}
+    month = (placed + week).strftime("%Y-%m")
+    assert got[month, "ruta", 1] == (None, 0.0)
+    assert got[month, "Ruta", 2] == (pytest.approx((7 + 1 / 86400) / 2), 50.0)

@@ -48,11 +48,11 @@ def is_free_shipping_day(d: Column, params: Params) -> Column:
 
 
 def gift_window(d: Column, params: Params) -> Column:
-    """Gift season of a day: the days up to and including a third Sunday."""
+    """Gift season of a day: the days before a third Sunday, and that Sunday."""
     expr = None
     for name, month, days in params.gift_windows:
         end = third_sunday(F.year(d), month)
-        cond = d.between(F.date_sub(end, days - 1), end)
+        cond = d.between(F.date_sub(end, days), end)
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
 

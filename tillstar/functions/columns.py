@@ -27,10 +27,6 @@ def year_month(ts) -> Column:
     return F.date_format(col(ts), "yyyy-MM")
 
 
-def key_to_date(key) -> Column:
-    """Inverse of `date_key`."""
-    return F.to_date(col(key).cast("string"), "yyyyMMdd")
-
 
 def seconds_between(start, end) -> Column:
     """Whole seconds from `start` to `end` (negative when end is earlier)."""
@@ -90,10 +86,6 @@ def any_of(conditions) -> Column:
     return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
 
 
-def all_of(conditions) -> Column:
-    conditions = list(conditions)
-    return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
-
 
 def union_all(frames) -> DataFrame:
     """Union of many DataFrames, combined pairwise.

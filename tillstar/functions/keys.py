@@ -13,7 +13,6 @@ is partitioned.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,12 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def shared_work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for intermediate tables under the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark)
-    return os.path.join(root, name)
-
-
 def dense_key(df: DataFrame, order_col: str, key_col: str, partitions: int | None = None) -> DataFrame:
     """Add `key_col` = 1..n in ascending `order_col` (which must be unique)."""
     spark = df.sparkSession
@@ -92,21 +85,24 @@ def small_dense_key(df: DataFrame, order_cols, key_col: str) -> DataFrame:
     return df.withColumn(key_col, F.row_number().over(w).cast("int"))
 
 
-_SMALL: dict = {}
+# (plan, largest size, outcome) of the checks made for the current star.
+_CHECKED: list[tuple[DataFrame, int, bool]] = []
+
+
+def forget_sizes() -> None:
+    """Have every side counted again; a new star calls this, as tables may have grown since the last."""
+    _CHECKED.clear()
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast `df` only after counting it; otherwise leave it to a shuffle join.
 
-    The count stops after max_rows + 1 rows.  Its outcome is remembered per
-    canonical plan for the life of the application, so a catalogue joined by
-    many queries is counted once.
+    The count stops after max_rows + 1 rows.  A plan that one star joins in
+    several places is counted once.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _SMALL.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if len(_SMALL) > 10_000:
-            _SMALL.clear()
-        _SMALL[key] = small
+    for known, limit, small in _CHECKED:
+        if limit == max_rows and known.sparkSession is df.sparkSession and known.sameSemantics(df):
+            return F.broadcast(df) if small else df
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED.append((df, max_rows, small))
     return F.broadcast(df) if small else df

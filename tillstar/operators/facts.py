@@ -5,8 +5,8 @@ Joins are written so that Spark shuffles each large table on the key it is
 joined by, lets the planner broadcast the small catalogue dimensions, and
 never sends the NULL customer of anonymous rows through a customer join
 (those rows would all hash to one task).  Skewed but real keys, such as a
-shared kiosk account or the four store addresses, are left to adaptive
-execution's skew-join splitting.
+shared kiosk account or the four store addresses, are looked up by broadcast
+and kept out of the shuffled join.
 """
 
 from __future__ import annotations
@@ -33,12 +33,10 @@ def distinct_orders(sales_order: DataFrame) -> DataFrame:
 
 
 HOT_KEY_FRACTION = 0.001
-HOT_KEY_MIN_ROWS = 100_000
 
 
 def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "customer_id",
                         spread_col: str | None = None, hot_fraction: float = HOT_KEY_FRACTION,
-                        hot_min_rows: int = HOT_KEY_MIN_ROWS,
                         key_source: DataFrame | None = None) -> DataFrame:
     """Add customer_key (-1 for NULL or unknown ids) without hot join keys.
 
@@ -46,7 +44,7 @@ def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "c
     without a customer (NULL keys all hash alike) and rows of a shared account
     such as a store kiosk.  With `spread_col` (a unique row id) both are taken
     out of the shuffle: customers holding at least `hot_fraction` of the rows
-    (and `hot_min_rows`) are found by a map-side pre-aggregated count - there
+    are found by a map-side pre-aggregated count - there
     can be at most 1 / hot_fraction of them, so their keys are broadcast - and
     those rows, like anonymous ones, travel the shuffled join under their own
     row id, which matches no customer.  `key_source` (for example the raw
@@ -66,7 +64,7 @@ def customer_key_lookup(df: DataFrame, dim_customer: DataFrame, id_col: str = "c
     counts = source.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     hot = counts.where(F.col(id_col).isNotNull() & (F.col("_n") >= total * F.lit(hot_fraction))
-                       & (F.col("_n") >= F.lit(hot_min_rows))).select(F.col(id_col).alias("_cust"))
+                       ).select(F.col(id_col).alias("_cust"))
     # At most 1 / hot_fraction rows by construction, so both lookups broadcast.
     hot_known = keys.join(F.broadcast(hot), "_cust")
     hot_keys = hot.join(F.broadcast(hot_known), "_cust", "left").select(
@@ -163,7 +161,8 @@ def fact_sales_order(sales_order: DataFrame, payment: DataFrame, postal_address:
     joined = loaded_orders(sales_order, payment, postal_address, dim_province, dim_channel,
                            dim_order_status, dim_payment_method, retail_store) \
         .join(stores, "store_id", "left")
-    keyed = customer_key_lookup(joined, dim_customer)
+    keyed = customer_key_lookup(joined, dim_customer, spread_col="order_id",
+                                key_source=sales_order)
     return keyed.select(
         "order_id",
         date_key("order_date").alias("date_key"),

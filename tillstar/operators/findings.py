@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.columns import (
-    check_not_label, div_double, round_ratio, seconds_between, total_or_member,
+    check_not_label, div_double, round_ratio, seconds_between, total_or_member, year_month,
 )
 from tillstar.operators import kpis
+from tillstar.operators.facts import distinct_orders, loaded_orders
 from tillstar.operators.star import Star
 
 MONEY_SUM = "decimal(22,2)"
@@ -129,27 +130,37 @@ def product_months_won(star: Star) -> DataFrame:
 
 
 def repeat_customer_rate(star: Star) -> DataFrame:
-    """Share of identified buyers with two or more sale orders."""
-    per = (star.fact_sales_order.where(F.col("is_sale") & (F.col("customer_key") != -1))
-           .groupBy("customer_key").agg(F.count(F.lit(1)).alias("n")))
+    """Share of identified buyers with two or more sale orders.
+
+    Whether a buyer is a known customer needs no surrogate key, only a match,
+    and orders are counted per customer before they meet the customers.
+    """
+    src = star.src
+    orders = loaded_orders(src.sales_order, src.payment, src.postal_address, star.dim_province,
+                           star.dim_channel, star.dim_order_status, retail_store=src.retail_store)
+    per = (orders.where("is_sale").groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+           .join(src.customer_account.select("customer_id"), "customer_id", "left_semi"))
     agg = per.agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
     return agg.select("buyers", "repeat_buyers",
                       round_ratio("repeat_buyers", "buyers", 1, 100).alias("repeat_rate_pct"))
 
 
 def traffic_mix(star: Star) -> DataFrame:
-    """Session share per device and the anonymous share, plus the total row."""
+    """Session share per device and the anonymous share, plus the total row.
+
+    Sessions are read once; the total comes from the few device rows.
+    """
     label = star.params.total_label
     s = star.calendar_sessions
     aggs = [F.count(F.lit(1)).alias("sessions"),
             F.count_if(~F.col("is_logged_in")).alias("_anon")]
-    per = s.groupBy("device").agg(*aggs)
-    total = s.agg(*aggs).select(F.lit(label).alias("device"), "sessions", "_anon")
-    all_sessions = s.agg(F.count(F.lit(1))).scalar()
-    both = per.select(check_not_label("device", label).alias("device"), "sessions", "_anon") \
-        .unionByName(total)
+    per = s.groupBy(check_not_label("device", label).alias("device")).agg(*aggs)
+    both = per.select(F.explode(F.array("device", F.lit(label))).alias("device"), "sessions", "_anon") \
+        .groupBy("device").agg(F.sum("sessions").alias("sessions"), F.sum("_anon").alias("_anon"))
+    # One row per device: a window over all of them is small.
+    both = both.withColumn("_all", F.max("sessions").over(Window.partitionBy(F.lit(1))))
     return both.select("device", "sessions",
-                       round_ratio(F.col("sessions"), all_sessions, 1, 100).alias("share_pct"),
+                       round_ratio(F.col("sessions"), F.col("_all"), 1, 100).alias("share_pct"),
                        round_ratio("_anon", "sessions", 1, 100).alias("anonymous_pct"))
 
 
@@ -209,9 +220,14 @@ def dispatch_on_time(star: Star, dispatch: DataFrame) -> DataFrame:
 
     `dispatch` holds (payment_id, order_id, dispatch_date); an order settled
     more than once is due on its earliest dispatch date.  Months follow the
-    due date; orders not yet shipped count as late.
+    due date; orders not yet shipped count as late.  Cancelled orders are never
+    shipped and orders due on or after the day of the extract may still be, so
+    neither is judged.
     """
-    due = dispatch.groupBy("order_id").agg(F.min("dispatch_date").alias("due"))
+    open_orders = star.src.sales_order.where(F.upper(F.trim("status")) != "CANCELLED").select("order_id")
+    due = (dispatch.groupBy("order_id").agg(F.min("dispatch_date").alias("due"))
+           .where(F.col("due") < F.lit(str(star.params.snapshot)[:10]).cast("date"))
+           .join(open_orders, "order_id", "left_semi"))
     shipped = star.src.shipment.groupBy("order_id").agg(
         F.min(F.to_date("shipped_at")).alias("shipped_day"))
     judged = due.join(shipped, "order_id", "left").withColumn(
@@ -220,3 +236,19 @@ def dispatch_on_time(star: Star, dispatch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.count_if("on_time").alias("on_time"))
     return agg.select("month", "orders", "on_time",
                       round_ratio("on_time", "orders", 1, 100).alias("on_time_pct"))
+
+
+def carrier_delivery_time(star: Star, late_after_days: int = 7) -> DataFrame:
+    """Deliveries per carrier and month: average days on the way and share that came late.
+
+    Days run from dispatch to delivery.  A delivery is late when it comes more
+    than `late_after_days` after the order was placed.  Months follow the
+    delivery, and carriers are told apart exactly as stored.
+    """
+    placed = distinct_orders(star.src.sales_order).select("order_id", "order_date")
+    late = seconds_between("order_date", "delivered_at") > late_after_days * 86_400
+    delivered = star.fact_shipment.where((F.col("status") == "DELIVERED") & F.col("delivered_at").isNotNull())
+    agg = delivered.join(placed, "order_id").groupBy(year_month("delivered_at").alias("month"), "carrier").agg(
+        F.count(F.lit(1)).alias("shipments"), F.avg("delivery_days").alias("avg_days"), F.count_if(late).alias("late"))
+    return agg.select("month", "carrier", "shipments", "avg_days",
+                      div_double(F.col("late") * 100, "shipments").alias("late_pct"))

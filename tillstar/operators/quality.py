@@ -585,11 +585,18 @@ ALL_RULE_NAMES = tuple(n for g in ALL_GROUPS for n in g.names)
 def natural_order(key: Column) -> Column:
     """Sort key: numbers (and number:number pairs) numerically, then text."""
     parts = F.split(key, ":")
-    numeric = F.forall(parts, lambda x: x.rlike("^-?[0-9]{1,30}$"))
-    return F.struct(
-        (~numeric).alias("is_text"),
-        F.when(numeric, F.transform(parts, lambda x: x.cast("decimal(38,0)"))).alias("num"),
-        key.alias("text"))
+    numeric = F.forall(parts, lambda x: x.rlike("^-?[0-9]+$"))
+
+    def magnitude(x: Column) -> Column:
+        """Longer numbers are larger, equally long ones compare as text; below zero all of it turns round."""
+        digits = F.regexp_replace(x, "^-?0*", "")
+        below = x.startswith("-") & (digits != "")
+        return F.struct(
+            (~below).alias("not_below"), F.when(below, -F.length(digits)).otherwise(F.length(digits)).alias("size"),
+            F.when(below, F.translate(digits, "0123456789", "9876543210")).otherwise(digits).alias("digits"))
+
+    return F.struct((~numeric).alias("is_text"), F.when(numeric, F.transform(parts, magnitude)).alias("num"),
+                    key.alias("text"))
 
 
 def validation_report(src: Sources, params: Params, groups=ALL_GROUPS,

@@ -10,9 +10,9 @@ SELECT d AS date,
             WHEN d BETWEEN DATE '2024-11-29' AND DATE '2024-12-01' THEN 0.15 ELSE 0.0 END AS promo_discount,
        d BETWEEN DATE '2024-05-13' AND DATE '2024-05-15' OR d BETWEEN DATE '2025-05-12' AND DATE '2025-05-14'
          OR d BETWEEN DATE '2024-11-04' AND DATE '2024-11-06' AS free_shipping,
-       CASE WHEN d BETWEEN s6 - 9 AND s6 THEN 'fathers_day'
-            WHEN d BETWEEN s8 - 6 AND s8 THEN 'childrens_day'
-            WHEN d BETWEEN s10 - 9 AND s10 THEN 'mothers_day' END AS gift_window
+       CASE WHEN d BETWEEN s6 - 10 AND s6 THEN 'fathers_day'
+            WHEN d BETWEEN s8 - 7 AND s8 THEN 'childrens_day'
+            WHEN d BETWEEN s10 - 10 AND s10 THEN 'mothers_day' END AS gift_window
 FROM (SELECT CAST(d AS DATE) AS d,
              -- the third Sunday of a month is the first Sunday after its 14th
              make_date(year(d), 6, 14) + CAST(7 - isodow(make_date(year(d), 6, 14)) % 7 AS INTEGER) AS s6,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT, PAYMENT_METHOD_LABELS, TRAFFIC_SOURCE_LABELS, Params
 from tillstar.functions.columns import date_key, map_label
-from tillstar.functions.keys import checked_broadcast
+from tillstar.functions.keys import checked_broadcast, forget_sizes
 from tillstar.operators import dimensions as dims
 from tillstar.operators import facts
 from tillstar.sources.reader import Sources, read_sources
@@ -28,6 +28,7 @@ class Star:
         self.spark = spark
         self.src = sources
         self.params = params
+        forget_sizes()
         # Prebuilt star tables (for example read back from a published
         # warehouse) take the place of building them from the sources.
         for name, df in (tables or {}).items():
