@@ -68,12 +68,14 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _let(value: Column, use) -> Column:
+    """`use(value)` with `value` computed once, however often it is used, also inside other lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """(start, end, value, before, after) of every match, in code points, from left to right."""
-    parts = F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN)
     none = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
-    start = F.struct(F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(_CONTEXT)).alias("before"),
-                     F.array().cast(none).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         value, rest = F.substring_index(part, _CLOSE, 1), F.substring_index(part, _CLOSE, -1)
@@ -82,7 +84,12 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.struct((state["at"] + F.length(part) - 1).alias("at"), F.right(rest, F.lit(_CONTEXT)).alias("before"),
                         F.concat(state["found"], F.array(match)).alias("found"))
 
-    return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), start, add, lambda state: state["found"])
+    def collect(parts: Column) -> Column:
+        start = F.struct(F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(_CONTEXT)).alias("before"),
+                         F.array().cast(none).alias("found"))
+        return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), start, add, lambda state: state["found"])
+
+    return _let(F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN), collect)
 
 
 def _readable(text: Column) -> Column:
@@ -135,13 +142,11 @@ def learn_cells(docs: DataFrame) -> list[int]:
     spark, text = docs.sparkSession, F.col("readable")
 
     def examples(kind: str) -> Column:
-        real = lambda span: F.exists(F.col(f"strict_{kind}"), lambda s: _overlaps(s, span))
-        return F.transform(F.col(f"loose_{kind}"), lambda span: F.struct(span["cell"].alias("cell"), real(span).alias("real")))
+        return _let(strict_spans(text, kind), lambda strict: F.transform(loose_spans(text, kind), lambda span: F.struct(
+            span["cell"].alias("cell"), F.exists(strict, lambda s: _overlaps(s, span)).alias("real"))))
 
     counted = written(
         docs.select(_readable(F.col("text")).alias("readable"), (F.xxhash64("text") % 3 == 0).alias("held_out"))
-        .select("held_out", *(f(text, k).alias(f"{name}_{k}") for k in KINDS
-                              for name, f in (("strict", strict_spans), ("loose", loose_spans))))
         .select("held_out", F.explode(F.concat(*map(examples, KINDS))).alias("example"))
         .groupBy("example.cell", "example.real", "held_out").agg(F.count("*").cast("double").alias("weight")), "cells")
     rest, columns = F.col("cell"), {}
@@ -177,17 +182,17 @@ def _in_cells(spans: Column, cells: list[int]) -> Column:
                        lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end")))
 
 
-def _found(text: Column, cells: list[int]) -> dict[str, Column]:
-    """Per kind, the strict spans and, apart from them, the loose spans in chosen cells."""
-    found = {}
-    for number, kind in enumerate(KINDS):
-        own = [c for c in cells if c // _cells_per_kind() == number]
-        strict = strict_spans(text, kind)
-        extra = F.array().cast("array<struct<start:int,end:int>>")
-        if own:
-            extra = _in_cells(loose_spans(text, kind), own)
-        found[kind] = F.struct(strict.alias("strict"), extra.alias("extra"))
-    return found
+def _found(text: Column, kind: str, cells: list[int]) -> Column:
+    """`strict` spans of one kind, and `spans`: these and the loose ones in chosen cells that touch none of them."""
+    own = [c for c in cells if c // _cells_per_kind() == KINDS.index(kind)]
+
+    def extend(strict: Column) -> Column:
+        if not own:
+            return F.struct(strict.alias("strict"), strict.alias("spans"))
+        extra = F.filter(_in_cells(loose_spans(text, kind), own), lambda e: ~F.exists(strict, lambda s: _overlaps(s, e)))
+        return F.struct(strict.alias("strict"), F.array_sort(F.concat(strict, extra)).alias("spans"))
+
+    return _let(strict_spans(text, kind), extend)
 
 
 def _cells_per_kind() -> int:
@@ -206,11 +211,9 @@ def find_personal_data(docs: DataFrame, cells: list[int]) -> DataFrame:
     labelled = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     rows = docs.drop("strict", "spans").select(F.struct("*").alias("row"), _readable(F.col("text")).alias("readable"))
-    rows = rows.select("row", *(c.alias(k) for k, c in _found(F.col("readable"), cells).items()))
-    every = lambda kind: F.array_sort(F.concat(F.col(kind)["strict"], F.filter(
-        F.col(kind)["extra"], lambda e: ~F.exists(F.col(kind)["strict"], lambda s: _overlaps(s, e)))))
-    return rows.select("row.*", F.concat(*(labelled(F.col(k)["strict"], k) for k in KINDS)).alias("strict"),
-                       F.concat(*(labelled(every(k), k) for k in KINDS)).alias("spans"))
+    rows = rows.select("row", *(_found(F.col("readable"), k, cells).alias(k) for k in KINDS))
+    return rows.select("row.*", *(F.concat(*(labelled(F.col(k)[name], k) for k in KINDS)).alias(name)
+                                  for name in ("strict", "spans")))
 
 
 def redact(docs: DataFrame, cells: list[int]) -> DataFrame:
