@@ -85,8 +85,8 @@ def small_dense_key(df: DataFrame, order_cols, key_col: str) -> DataFrame:
     return df.withColumn(key_col, F.row_number().over(w).cast("int"))
 
 
-# (plan, largest size, outcome) of the checks made for the current star.
-_CHECKED: list[tuple[DataFrame, int, bool]] = []
+# Outcomes of the checks made for the current star, with the plan, by its hash and the limit.
+_CHECKED: dict[tuple[str, int, int], tuple[DataFrame, bool]] = {}
 
 
 def forget_sizes() -> None:
@@ -100,9 +100,9 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     The count stops after max_rows + 1 rows.  A plan that one star joins in
     several places is counted once.
     """
-    for known, limit, small in _CHECKED:
-        if limit == max_rows and known.sparkSession is df.sparkSession and known.sameSemantics(df):
-            return F.broadcast(df) if small else df
-    small = df.limit(max_rows + 1).count() <= max_rows
-    _CHECKED.append((df, max_rows, small))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    known, small = _CHECKED.get(key, (None, False))
+    if known is None or not known.sameSemantics(df):
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _CHECKED[key] = df, small
     return F.broadcast(df) if small else df
