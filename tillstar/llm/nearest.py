@@ -4,8 +4,8 @@ A vector is centred, scaled to length one and rotated at random; only the
 signs of its coordinates are kept, one bit each, beside three correction
 numbers.  From those the inner product with any query can be estimated, and
 the rotation bounds the error with high probability whatever the data look
-like.  Only vectors whose upper bound reaches the k-th best lower bound are
-scored exactly.
+like.  The vectors with the best estimates are scored first; then only those
+whose upper bound reaches the k-th best score found so far.
 
 Queries and vectors meet in blocks of bounded size.  Each meeting yields the
 best k of its block for each query, and the best of all blocks remain.
@@ -27,7 +27,7 @@ from tillstar.llm.tables import read_table, written
 NEIGHBOURS = 20
 VECTOR_BLOCK, QUERY_BLOCK = 16_384, 1_024
 # Width of the error bound in standard errors.
-CONFIDENCE = 2.5
+CONFIDENCE = 2.0
 # Queries whose estimates a task holds at once.
 _TOGETHER = 128
 
@@ -82,9 +82,16 @@ def best_in_block(codes: Codes, query_ids: np.ndarray, queries: np.ndarray, ids:
         own_ids, own = query_ids[first:first + _TOGETHER], queries[first:first + _TOGETHER]
         estimate, error = codes.bounds(own, signs, corrections)
         estimate[own_ids[:, None] == ids] = -np.inf
-        enough = min(k, len(ids)) - 1
-        sure = -np.partition(error - estimate, enough, axis=1)[:, enough]  # the k-th best lower bound
-        query, vector = np.nonzero((estimate + error >= sure[:, None]) & (estimate > -np.inf))
+        # The k-th best of the most promising vectors is a score that all nearest ones reach.
+        first_look = np.argpartition(-estimate, min(3 * k, len(ids)) - 1, axis=1)[:, :3 * k]
+        exact = np.einsum("qd,qkd->qk", own, vectors[first_look])
+        exact[np.take_along_axis(estimate, first_look, 1) == -np.inf] = -np.inf
+        enough = min(k, exact.shape[1]) - 1
+        reached = -np.partition(-exact, enough, axis=1)[:, enough]
+        own_row = exact == -np.inf
+        estimate += error
+        np.put_along_axis(estimate, first_look, np.where(own_row, -np.inf, np.inf).astype(np.float32), 1)
+        query, vector = np.nonzero(estimate >= np.maximum(reached, np.finfo(np.float32).min)[:, None].astype(np.float32))
         score = np.concatenate([np.einsum("ij,ij->i", own[query[a:a + 65536]], vectors[vector[a:a + 65536]])
                                 for a in range(0, len(query), 65536)] or [np.zeros(0)])
         order = np.lexsort((ids[vector], -score, query))
