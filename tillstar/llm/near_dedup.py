@@ -13,8 +13,9 @@ these links.
 
 A family of thousands of near copies has millions of links.  So at first only
 a spanning forest of the most similar pairs is proposed, which joins most of a
-family.  Then all remaining plausible links between different components are
-checked, so none that could join two groups is left out.  Buckets are worked on in
+family.  Then every remaining plausible link between different components is
+checked inside its bucket, so none that could join two groups is left out, and
+only links that do join some leave the task.  Buckets are worked on in
 parts of a bounded size, every part against every other.
 """
 
@@ -38,7 +39,7 @@ BANDS, ROWS = 16, 4
 # Share of equal samples from which a link is worth verifying: 2.5 standard errors below the limit.
 PLAUSIBLE = 0.675
 # Members of a bucket that are compared at once.
-PART_MEMBERS = 2000
+PART_MEMBERS = 1000
 # Nodes whose ids are broadcast at most, 16 bytes each.
 BROADCAST_ROWS = 400_000
 
@@ -141,51 +142,106 @@ def spanning_forest(i: np.ndarray, j: np.ndarray, strength: np.ndarray, group: n
         label = parent[label]
 
 
-def _propose(members: DataFrame, forest_only: bool) -> DataFrame:
-    """Plausible links (a, b) between members of a bucket that are in different components."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _plausible(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, row, equal samples) of plausible links between members of one unit in different components."""
+    bucket, part, side, band, node, component = (
+        table[c].to_numpy() for c in ("bucket", "part", "side", "band", "node", "component"))
+    samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
+    found = [np.zeros((0, 3), np.int64)]
+    for gap in range(1, len(node)):
+        i = np.flatnonzero((bucket[gap:] == bucket[:-gap]) & (part[gap:] == part[:-gap]))
+        if not len(i):
+            break
+        j = i + gap
+        apart = (component[i] != component[j]) & ((side[i] == 0) | (side[i] != side[j]))
+        i, j = i[apart], j[apart]
+        same = samples[i] == samples[j]
+        # A pair belongs to the first band it shares, so other buckets leave it out.
+        shared = same.reshape(-1, BANDS, ROWS).all(2)
+        equal = same.sum(1)
+        keep = (equal >= PLAUSIBLE * BANDS * ROWS) & (shared.argmax(1) == band[i])
+        found.append(np.column_stack([i[keep], j[keep], equal[keep]]))
+    i, j, equal = np.concatenate(found).T
+    return i, j, equal
+
+
+def _by_unit(members: DataFrame, links, schema: str) -> DataFrame:
+    """`links(table)` over tables of whole units (a bucket's pair of parts)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             if rest is not None:
                 table = pa.concat_tables([rest, table])
             # The last unit may go on in the next batch.
-            units = np.column_stack([table["bucket"].to_numpy(), table["part"].to_numpy()])
-            whole = int(np.flatnonzero((units != units[-1]).any(1))[-1]) + 1 if (units != units[-1]).any() else 0
+            other = (table["bucket"].to_numpy() != table["bucket"][-1].as_py()) | (
+                table["part"].to_numpy() != table["part"][-1].as_py())
+            whole = int(np.flatnonzero(other)[-1]) + 1 if other.any() else 0
             rest = table.slice(whole)
             if whole:
-                yield from links(table.slice(0, whole))
+                yield links(table.slice(0, whole))
         if rest is not None and rest.num_rows:
-            yield from links(rest)
-
-    def links(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        bucket, part, side, band, node, component = (
-            table[c].to_numpy() for c in ("bucket", "part", "side", "band", "node", "component"))
-        samples = np.frombuffer(b"".join(table["samples"].to_pylist()), np.uint16).reshape(-1, BANDS * ROWS)
-        found = []
-        for gap in range(1, len(node)):
-            i = np.flatnonzero((bucket[gap:] == bucket[:-gap]) & (part[gap:] == part[:-gap]))
-            if not len(i):
-                break
-            j = i + gap
-            apart = (component[i] != component[j]) & ((side[i] == 0) | (side[i] != side[j]))
-            i, j = i[apart], j[apart]
-            same = samples[i] == samples[j]
-            # A pair belongs to the first band it shares, so other buckets leave it out.
-            shared = same.reshape(-1, BANDS, ROWS).all(2)
-            agreement = same.mean(1)
-            keep = (agreement >= PLAUSIBLE) & (shared.argmax(1) == band[i])
-            found.append(np.column_stack([i[keep], j[keep], agreement[keep] * BANDS * ROWS]).astype(np.int64))
-        i, j, agreement = np.concatenate(found).T if found else np.zeros((3, 0), np.int64)
-        if forest_only:
-            strongest = spanning_forest(i, j, agreement, component)
-            i, j = i[strongest], j[strongest]
-        a, b = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield links(rest)
 
     spread = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (members.repartition(spread, "bucket", "part").sortWithinPartitions("bucket", "part")
-            .mapInArrow(compare, "a long, b long").where("a != b").distinct())
+            .mapInArrow(run, schema))
+
+
+def _pairs(nodes: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    a, b = np.minimum(nodes[i], nodes[j]), np.maximum(nodes[i], nodes[j])
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+
+def strongest_links(members: DataFrame) -> DataFrame:
+    """A spanning forest (a, b) of the plausible links, to be verified: fewer links than members."""
+    def links(table: pa.Table) -> pa.RecordBatch:
+        i, j, equal = _plausible(table)
+        kept = spanning_forest(i, j, equal, table["component"].to_numpy())
+        return _pairs(table["node"].to_numpy(), i[kept], j[kept])
+
+    return _by_unit(members, links, "a long, b long").distinct()
+
+
+def joining_links(members: DataFrame, frequencies: Frequencies, limit: float) -> DataFrame:
+    """Verified links (a, b) that join different components, found by checking every plausible one.
+
+    The texts come with the members, so links are verified where they are
+    found; once two components are joined, further links between them are
+    skipped, and the result stays smaller than the number of members.
+    """
+    def links(table: pa.Table) -> pa.RecordBatch:
+        i, j, equal = _plausible(table)
+        rows = np.unique(np.append(i, j))
+        bags = {}
+        for first, end, data, offsets in _lower_blocks(table["text"].combine_chunks().take(pa.array(rows))):
+            shingles = find_shingles(data, offsets)
+            weights = frequencies.weights(shingles, end - first)
+            ends = np.searchsorted(shingles.text, np.arange(end - first + 1))
+            for row, a, b in zip(rows[first:end].tolist(), ends, ends[1:]):
+                bags[row] = shingles.hash[a:b], weights[a:b], float(weights[a:b].sum())
+        joined: dict[int, int] = {}
+
+        def root(component: int) -> int:
+            while component in joined:
+                component = joined[component]
+            return component
+
+        components, true = table["component"].to_pylist(), []
+        for link in np.argsort(-equal, kind="stable").tolist():
+            a, b = int(i[link]), int(j[link])
+            left, right = root(components[a]), root(components[b])
+            if left == right:
+                continue
+            (hashes, weights, total), (others, other_weights, other_total) = bags[a], bags[b]
+            place = np.minimum(np.searchsorted(hashes, others), len(hashes) - 1)
+            shared = float(np.minimum(weights[place], other_weights)[hashes[place] == others].sum())
+            if shared >= limit * (total + other_total - shared):
+                joined[max(left, right)] = min(left, right)
+                true.append(link)
+        return _pairs(table["node"].to_numpy(), i[true], j[true])
+
+    return _by_unit(members, links, "a long, b long")
 
 
 def _verified(links: DataFrame, texts: DataFrame, frequencies: Frequencies, limit: float) -> DataFrame:
@@ -224,7 +280,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     signed = written(signatures(rows.select("node", "text"), frequencies), "signatures")
     members = written(bucket_members(signed), "members")
 
-    proposed = written(_propose(members.withColumn("component", F.col("node")), forest_only=True), "proposed")
+    proposed = written(strongest_links(members.withColumn("component", F.col("node"))), "proposed")
     # Whoever has a plausible partner is in the forest, so no later link needs other texts.
     wanted = proposed.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = written(nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(wanted, "node"), "chosen")
@@ -233,10 +289,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     links = written(_verified(proposed, texts, frequencies, similarity), "links")
     components = connected(links)
 
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    others = written(_propose(placed, forest_only=False).join(proposed, ["a", "b"], "left_anti"), "others")
-    more = written(_verified(others, texts, frequencies, similarity), "links")
-    components = connected(links.unionByName(more))
+    # Only buckets that still hold several components can join any.
+    placed = written(members.join(wanted, "node", "left_semi").join(components, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")), "placed")
+    mixed = written(placed.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                    .where("least < most").select("bucket"), "mixed")
+    undecided = placed.join(mixed, "bucket", "left_semi").join(texts, "node")
+    more = written(joining_links(undecided, frequencies, similarity), "links")
+    components = connected(links.select("a", "b").unionByName(more))
 
     groups = (nodes.where(~F.col("wordless")).groupBy("node").agg(F.min("doc_id").alias("least"))
               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
