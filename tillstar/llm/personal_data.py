@@ -51,6 +51,9 @@ _LOOSE = {
     "card": r"(?<![0-9])[0-9](?:[\x20./-]{0,2}[0-9]){12,18}(?![0-9])",
     "phone": r"(?<![0-9])[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){7,14}(?![0-9])",
 }
+# What a text must hold to have any match; most texts hold none of it and are passed over.
+_STRICT_NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
+_LOOSE_NEEDS = {"email": r"@|[(\[\x20]at[)\]\x20]", "ip": "[0-9]", "card": "[0-9]", "phone": "[0-9]"}
 _CUES = {
     "email": "(?i)mail|contact|write",
     "ip": "(?i)ip|host|server|address",
@@ -73,7 +76,7 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _matches(text: Column, pattern: str) -> Column:
+def _matches(text: Column, pattern: str, needs: str) -> Column:
     """(start, end, value, before, after) of every match, in code points, from left to right."""
     none = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
@@ -89,7 +92,9 @@ def _matches(text: Column, pattern: str) -> Column:
                          F.array().cast(none).alias("found"))
         return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), start, add, lambda state: state["found"])
 
-    return _let(F.split(F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}"), _OPEN), collect)
+    marked = F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}")
+    return F.when(text.contains(needs) if needs == "@" else text.rlike(needs), _let(F.split(marked, _OPEN), collect)).otherwise(
+        F.array().cast(none))
 
 
 def _readable(text: Column) -> Column:
@@ -109,7 +114,7 @@ def strict_spans(text: Column, kind: str) -> Column:
             "phone": count.between(8, 15),
         }[kind]
 
-    found = F.filter(_matches(text, _STRICT[kind]), certain)
+    found = F.filter(_matches(text, _STRICT[kind], _STRICT_NEEDS[kind]), certain)
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
 
 
@@ -134,7 +139,7 @@ def loose_spans(text: Column, kind: str) -> Column:
         cell = reduce(lambda sofar, name: sofar * _FEATURES[name] + features[name], _FEATURES, F.lit(0))
         return F.struct(match["start"].alias("start"), match["end"].alias("end"), cell.alias("cell"))
 
-    return F.transform(_matches(text, _LOOSE[kind]), describe)
+    return F.transform(_matches(text, _LOOSE[kind], _LOOSE_NEEDS[kind]), describe)
 
 
 def learn_cells(docs: DataFrame) -> list[int]:
