@@ -75,7 +75,7 @@ def test_empty_tables_stay_empty(spark):
     assert repetition_quality(none).count() == 0
 
 
-def test_digest_of_the_kept_text_is_the_contracted_one(spark):
+def test_kept_text_is_hashed_as_utf8(spark):
     from pyspark.sql import functions as F
     row = drop_repeated_lines(spark.createDataFrame([(1, "é\nb", 1, "r", "n")], SCHEMA)).select(F.sha2("text", 256)).first()
     assert row[0] == hashlib.sha256("é\nb".encode()).hexdigest()

@@ -1,7 +1,6 @@
 """Token counts and packed pieces against the tokenizer library."""
 
 import os
-import sys
 import zlib
 from collections import defaultdict
 

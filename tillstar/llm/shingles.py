@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from tillstar.llm.hashing import find_words, ngram_hashes, run_hashes
 
