@@ -3,7 +3,6 @@
 from decimal import Decimal as Dm
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import T, clean_rows, make_sources
 from tillstar.config import DEFAULT
