@@ -51,6 +51,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert [i for i in found if perhaps[found[i]] != perhaps[i]] == []
 
 
+def test_near_copies_that_are_half_a_shared_passage(spark):
+    """Made-up prose: a passage in a third of the texts makes up just over and just under half of two near copies."""
+    rng = random.Random(3)
+    prose = lambda words: ["".join(rng.choices("abcdefghij", k=7)) for _ in range(words)]
+    own, passage = prose(196), prose(208)
+    texts = [own + passage, own + passage[:200] + prose(8)]
+    texts += [prose(196) + passage for _ in range(60)] + [prose(30) for _ in range(120)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.group_id for r in near_duplicate_groups(docs).collect()}
+    assert found == {**{i: i for i in range(len(texts))}, 1: 0}
+
+
 def test_empty_table_and_table_without_duplicates(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(none).count() == 0

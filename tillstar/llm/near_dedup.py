@@ -49,7 +49,7 @@ def _lower_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
 
 
 def shingle_frequencies(docs: DataFrame, total: int) -> Frequencies:
-    """Inverse document frequencies over all documents, `total` in number.
+    """Document frequencies of frequent shingles over all documents, `total` in number.
 
     A shingle in `RARE_SHARE` of all documents reaches that share in some
     batch, so batches report only the shingles that do.  The reported counts
@@ -69,8 +69,7 @@ def shingle_frequencies(docs: DataFrame, total: int) -> Frequencies:
     rows = (docs.select("text").mapInArrow(report, "hash long, documents long")
             .groupBy("hash").agg(F.sum("documents").alias("documents"))
             .where(F.col("documents") >= max(2, RARE_SHARE * total)).orderBy("hash").toArrow())
-    idf = np.log((total + 1) / rows["documents"].to_numpy())
-    return Frequencies(rows["hash"].to_numpy().view(np.uint64), idf.astype(np.float32), float(np.log(1 / RARE_SHARE)))
+    return Frequencies(rows["hash"].to_numpy().view(np.uint64), rows["documents"].to_numpy(), total)
 
 
 def signatures(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
@@ -81,7 +80,7 @@ def signatures(texts: DataFrame, frequencies: Frequencies) -> DataFrame:
             batch = batch.take(pa.array(np.unique(batch["node"].to_numpy(), return_index=True)[1]))
             for first, end, data, offsets in _lower_blocks(batch["text"]):
                 shingles = find_shingles(data, offsets)
-                owner, found = sample(shingles, frequencies.weights(shingles, end - first), BANDS * ROWS)
+                owner, found = sample(shingles, frequencies.weights(shingles), BANDS * ROWS)
                 bands = np.zeros((len(found), BANDS), np.uint64)
                 for row in range(ROWS):
                     bands = mix(bands * np.uint64(31) + found[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))
@@ -216,7 +215,7 @@ def joining_links(members: DataFrame, frequencies: Frequencies, limit: float) ->
         bags = {}
         for first, end, data, offsets in _lower_blocks(table["text"].combine_chunks().take(pa.array(rows))):
             shingles = find_shingles(data, offsets)
-            weights = frequencies.weights(shingles, end - first)
+            weights = frequencies.weights(shingles)
             ends = np.searchsorted(shingles.text, np.arange(end - first + 1))
             for row, a, b in zip(rows[first:end].tolist(), ends, ends[1:]):
                 bags[row] = shingles.hash[a:b], weights[a:b], float(weights[a:b].sum())
@@ -252,7 +251,7 @@ def _verified(links: DataFrame, texts: DataFrame, frequencies: Frequencies, limi
             for first, end, data, offsets in _lower_blocks(batch["left"]):
                 other = next(blocks(right.slice(first, end - first), 1 << 62))
                 bags = [find_shingles(data, offsets), find_shingles(*other[2:])]
-                weights = [frequencies.weights(bag, end - first) for bag in bags]
+                weights = [frequencies.weights(bag) for bag in bags]
                 found = similarities(bags[0], weights[0], bags[1], weights[1], end - first)
                 near = pa.array(np.flatnonzero(found >= limit) + first)
                 yield pa.RecordBatch.from_arrays(

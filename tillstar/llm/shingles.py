@@ -1,10 +1,11 @@
 """Weighted word shingles and consistent weighted samples of them, in numpy.
 
 A text is a bag of five-word shingles; case does not matter.  A shingle weighs
-its count in the text times its inverse document frequency, so boilerplate
-that many documents share says less than their own words.  It never weighs
-more than the text's median shingle: in a large family of near copies every
-shingle is frequent, and the few edited ones must not outweigh the rest.
+its count in the text times a factor that grows with its inverse document
+frequency, so boilerplate that many documents share says less than their own
+words.  The factor is the same in every text and stays between 1 and
+`RARE_FACTOR`: in a large family of near copies every shingle is frequent, and
+the few edited ones must not outweigh the rest.
 
 Consistent weighted sampling (the improved scheme with Gamma(2, 1) draws)
 picks a shingle and a level of its weight such that two texts agree on a
@@ -22,6 +23,8 @@ from tillstar.llm.hashing import find_words, ngram_hashes, run_hashes
 SHINGLE_WORDS = 5
 # A shingle in fewer documents than this share counts as rare, whatever its exact frequency.
 RARE_SHARE = 0.005
+# Weights up to 1.3 lift no similarity of 0.75 to 0.8 and press none of 0.84 below 0.8.
+RARE_FACTOR = 1.3
 # A key holds the text's number in a block above the shingle's hash.
 _HASH_BITS = 44
 _HASH = np.uint64((1 << _HASH_BITS) - 1)
@@ -65,26 +68,20 @@ def find_shingles(data: np.ndarray, offsets: np.ndarray) -> Shingles:
 
 @dataclass
 class Frequencies:
-    """Inverse document frequencies: those of frequent shingles (sorted by hash), and one for all others."""
+    """Documents that hold each frequent shingle (sorted by hash), of `total` documents."""
 
     hash: np.ndarray
-    idf: np.ndarray
-    rare: float
+    documents: np.ndarray
+    total: int
 
-    def weights(self, shingles: Shingles, texts: int) -> np.ndarray:
-        idf = np.full(len(shingles.hash), self.rare, np.float32)
+    def weights(self, shingles: Shingles) -> np.ndarray:
+        factor = np.full(len(shingles.hash), RARE_FACTOR, np.float32)
         if len(self.hash):
             place = np.minimum(np.searchsorted(self.hash, shingles.hash), len(self.hash) - 1)
             known = self.hash[place] == shingles.hash
-            idf[known] = self.idf[place[known]]
-            # The median is lower than the rare weight only where half the shingles are frequent.
-            sizes = np.bincount(shingles.text, minlength=texts)
-            common = np.flatnonzero(np.bincount(shingles.text[known], minlength=texts) * 2 >= np.maximum(sizes, 1))
-            heads = np.cumsum(sizes) - sizes
-            for text in common.tolist():
-                own = slice(heads[text], heads[text] + sizes[text])
-                idf[own] = np.minimum(idf[own], np.median(idf[own]))
-        return shingles.count * idf
+            rarity = np.minimum(np.log(self.total / self.documents) / np.log(1 / RARE_SHARE), 1)
+            factor[known] = (1 + (RARE_FACTOR - 1) * rarity)[place[known]]
+        return shingles.count * factor
 
 
 def sample(shingles: Shingles, weights: np.ndarray, samples: int) -> tuple[np.ndarray, np.ndarray]:
