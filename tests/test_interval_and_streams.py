@@ -3,15 +3,18 @@
 import datetime as dt
 import os
 import random
+import shutil
 import tempfile
 
 from decimal import Decimal as Dm
 
 from tests.compare import same_rows
 from tests.fixtures import T, clean_rows, make_sources, rows_to_df
+from tillstar import jobs
 from tillstar.config import DEFAULT
 from tillstar.operators import marts, quality
 from tillstar.operators.star import Star
+from tillstar.sources import files
 from tillstar.streaming import marts as streams
 
 
@@ -113,3 +116,35 @@ def test_survey_stream_resumes_without_loss_or_double_counting(spark):
     batch = marts.mart_nps_daily(Star(spark, make_sources(spark, nps_response=rows)))
     ok, message = same_rows([tuple(r) for r in result.collect()], [tuple(r) for r in batch.select(result.columns).collect()])
     assert ok, message
+
+
+def test_survey_job_reads_replaced_files_and_resumes_otherwise(spark):
+    work = tempfile.mkdtemp(prefix="stream-job-")
+    source = os.path.join(work, "nps_response.parquet")
+
+    def deliver(target, first, end):
+        """Write answers to a file, in place of what it held."""
+        rows = [(i, 10, 1, 9, None, T(2024, 1, 2, 8, 0, 0)) for i in range(first, end)]
+        folder = tempfile.mkdtemp(prefix="part-")
+        rows_to_df(spark, "nps_response", rows).coalesce(1).write.mode("overwrite").parquet(folder)
+        part, = (f for f in os.listdir(folder) if f.endswith(".parquet"))
+        shutil.copyfile(os.path.join(folder, part), target)
+
+    def responses():
+        return sum(r.responses for r in jobs.stream_nps_daily(spark, work).collect()) // 2
+
+    deliver(source, 0, 5)
+    assert [responses(), responses()] == [5, 5]
+    deliver(source, 0, 8)
+    assert responses() == 8
+
+    work = tempfile.mkdtemp(prefix="stream-job-")
+    source = os.path.join(work, "nps_response.parquet")
+    os.mkdir(source)
+    deliver(os.path.join(source, "a.parquet"), 0, 5)
+    assert responses() == 5
+    deliver(os.path.join(source, "b.parquet"), 5, 7)
+    assert responses() == 7
+    assert len(files.matching(spark, os.path.join(os.path.dirname(jobs._stream_folder(spark, "stream-nps", work, "nps_response")), "*"))) == 1
+    deliver(os.path.join(source, "a.parquet"), 0, 9)
+    assert responses() == 9

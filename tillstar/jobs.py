@@ -504,28 +504,46 @@ def kpi_report_exports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---- streams ------------------------------------------------------------------
-def _stream_folder(spark: SparkSession, name: str, source_dir: str) -> str:
-    """Where the stream of one source keeps its results and checkpoint, so that the next run resumes it."""
-    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return os.path.join(files.output_root(spark), f"{name}-{source}")
+def _stream_folder(spark: SparkSession, name: str, source_dir: str, table: str, lookups: tuple[str, ...] = ()) -> str:
+    """Where the stream of one table keeps its results and checkpoint, so that the next run resumes it.
+
+    Streams know the files they have read by path alone.  So a run resumes only
+    if all those files are unchanged, and so are the lookup tables that earlier
+    results were made with; otherwise it reads everything again in a new folder.
+    """
+    path = os.path.join(source_dir.rstrip("/"), f"{table}.parquet")
+    looked_up = [sorted(map(tuple, files.listing(spark, os.path.join(source_dir, f"{t}.parquet")).collect())) for t in lookups]
+    source = hashlib.sha256(repr((path, looked_up)).encode()).hexdigest()[:16]
+    root = os.path.join(files.output_root(spark), f"{name}-{source}")
+    present = files.listing(spark, path).persist()
+    earlier = files.matching(spark, os.path.join(root, "*"))
+    run, new = os.path.join(root, f"{len(earlier):06d}"), present
+    if earlier:
+        read = spark.read.schema(present.schema).parquet(os.path.join(earlier[-1], "files"))
+        if read.join(present, present.columns, "left_anti").isEmpty():
+            run, new = earlier[-1], present.join(read, present.columns, "left_anti")
+    new.coalesce(1).write.mode("append").parquet(os.path.join(run, "files"))
+    present.unpersist()
+    return run
 
 
 def stream_active_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _stream_folder(spark, "stream-users", source_dir)
+    run = _stream_folder(spark, "stream-users", source_dir, "web_session")
     return streaming.stream_active_users_daily(
         spark, os.path.join(source_dir, "web_session.parquet"), os.path.join(run, "store"),
         os.path.join(run, "checkpoint"))
 
 
 def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _stream_folder(spark, "stream-sales", source_dir)
+    run = _stream_folder(spark, "stream-sales", source_dir, "sales_order",
+                         ("payment", "postal_address", "province", "retail_store"))
     return streaming.stream_sales_daily(
         spark, os.path.join(source_dir, "sales_order.parquet"), source_dir,
         os.path.join(run, "store"), os.path.join(run, "checkpoint"))
 
 
 def stream_nps_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = _stream_folder(spark, "stream-nps", source_dir)
+    run = _stream_folder(spark, "stream-nps", source_dir, "nps_response")
     return streaming.stream_nps_daily(
         spark, os.path.join(source_dir, "nps_response.parquet"), os.path.join(run, "store"),
         os.path.join(run, "checkpoint"))
