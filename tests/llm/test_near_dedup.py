@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected
-from tillstar.llm.near_dedup import near_duplicate_groups, spanning_forest
+from tillstar.llm.near_dedup import near_duplicate_groups, shingle_frequencies, spanning_forest
 from tillstar.llm.shingles import Shingles, sample
 
 
@@ -63,6 +63,20 @@ def test_near_copies_that_are_half_a_shared_passage(spark):
     assert found == {**{i: i for i in range(len(texts))}, 1: 0}
 
 
+def test_document_frequencies_do_not_depend_on_batches(spark):
+    """A phrase in 21 of the first 1,000 texts and in one of the next 1,000 is in 1.1% of all."""
+    texts = [f"text number {i} of them all" for i in range(2000)]
+    for i in [*range(0, 210, 10), 1500]:
+        texts[i] = "five words in many texts"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
+    try:
+        assert shingle_frequencies(docs, 2000).documents.tolist() == [22]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_empty_table_and_table_without_duplicates(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(none).count() == 0

@@ -48,27 +48,53 @@ def _lower_blocks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
     return blocks(pc.utf8_lower(texts), 1 << 19)
 
 
+def _document_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(shingles, number of the texts that hold each)."""
+    found = np.concatenate([find_shingles(*b[2:]).hash for b in _lower_blocks(texts)] or [np.zeros(0, np.uint64)])
+    found.sort()
+    heads = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
+    return found[heads], np.diff(np.append(heads, len(found)))
+
+
+def _counts_batch(hashes: np.ndarray, documents: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(documents.astype(np.int64))],
+                                      names=["hash", "documents"])
+
+
 def shingle_frequencies(docs: DataFrame, total: int) -> Frequencies:
-    """Document frequencies of frequent shingles over all documents, `total` in number.
+    """Document frequencies of all shingles in `RARE_SHARE` of all documents, `total` in number.
 
-    A shingle in `RARE_SHARE` of all documents reaches that share in some
-    batch, so batches report only the shingles that do.  The reported counts
-    can add up to that share for a bounded number of shingles only, and just
-    those are collected.
+    First, batches report only the shingles in half that share of their rows.
+    A sum of reports misses less than half the share, so every shingle looked
+    for reaches the other half, which only a bounded number can.  Then just
+    these candidates are counted in all documents.
     """
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.concatenate([find_shingles(*b[2:]).hash for b in _lower_blocks(batch["text"])] or [np.zeros(0, np.uint64)])
-            found.sort()
-            heads = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
-            counts = np.diff(np.append(heads, len(found)))
-            frequent = counts >= RARE_SHARE * len(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(found[heads[frequent]].view(np.int64)), pa.array(counts[frequent])],
-                                             names=["hash", "documents"])
-
-    rows = (docs.select("text").mapInArrow(report, "hash long, documents long")
-            .groupBy("hash").agg(F.sum("documents").alias("documents"))
-            .where(F.col("documents") >= max(2, RARE_SHARE * total)).orderBy("hash").toArrow())
+            hashes, documents = _document_counts(batch["text"])
+            frequent = documents >= RARE_SHARE / 2 * len(batch)
+            yield _counts_batch(hashes[frequent], documents[frequent])
+
+    def counted(rows: DataFrame, share: float) -> pa.Table:
+        return (rows.groupBy("hash").agg(F.sum("documents").alias("documents"))
+                .where(F.col("documents") >= max(2, share * total)).orderBy("hash").toArrow())
+
+    texts, schema = docs.select("text"), "hash long, documents long"
+    candidates = np.sort(counted(texts.mapInArrow(report, schema), RARE_SHARE / 2)["hash"].to_numpy().view(np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        documents = np.zeros(len(candidates), np.int64)
+        for batch in batches:
+            for block in _lower_blocks(batch["text"]):
+                found = find_shingles(*block[2:]).hash
+                place = np.minimum(np.searchsorted(candidates, found), len(candidates) - 1)
+                documents += np.bincount(place[candidates[place] == found], minlength=len(candidates))
+        held = documents > 0
+        yield _counts_batch(candidates[held], documents[held])
+
+    if not len(candidates):
+        return Frequencies(candidates, np.zeros(0, np.int64), total)
+    rows = counted(texts.mapInArrow(count, schema), RARE_SHARE)
     return Frequencies(rows["hash"].to_numpy().view(np.uint64), rows["documents"].to_numpy(), total)
 
 
