@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tillstar.llm.components import connected
-from tillstar.llm.near_dedup import near_duplicate_groups, shingle_frequencies, spanning_forest
+from tillstar.llm.near_dedup import near_duplicate_groups, one_of_each_group, shingle_frequencies, spanning_forest
 from tillstar.llm.shingles import Shingles, sample
 
 
@@ -63,6 +63,16 @@ def test_near_copies_that_are_half_a_shared_passage(spark):
     assert found == {**{i: i for i in range(len(texts))}, 1: 0}
 
 
+def test_repeated_ids_lose_copies_only(spark):
+    copied, own, edited = "a text that is there twice", "words of its own in here", " ".join(f"w{i}" for i in range(200))
+    rows = [(0, copied), (1, copied), (1, own), (2, "a whole row that repeats"), (2, "a whole row that repeats"),
+            (3, None), (3, None), (4, edited), (4, edited + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in one_of_each_group(docs).collect()]
+    assert sorted(r for r in found if r[0] not in (3, 4)) == [(0, copied), (1, own), (2, "a whole row that repeats")]
+    assert sorted(r[0] for r in found) == [0, 1, 2, 3, 4]
+
+
 def test_document_frequencies_do_not_depend_on_batches(spark):
     """A phrase in 21 of the first 1,000 texts and in one of the next 1,000 is in 1.1% of all."""
     texts = [f"text number {i} of them all" for i in range(2000)]

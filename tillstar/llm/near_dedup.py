@@ -289,14 +289,8 @@ def _verified(links: DataFrame, texts: DataFrame, frequencies: Frequencies, limi
             .select("a", "b", "left", "right").mapInArrow(verify, "a long, b long, similarity double"))
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """`doc_id` and `group_id`, the smallest `doc_id` among the document's near duplicates.
-
-    Equal texts are always duplicates, except that a null text, an empty one
-    and one without words are duplicates of nothing and form groups of their
-    own.  Rows that repeat a `doc_id` are told apart by their text, an empty
-    table gives an empty result, and other columns are not read.
-    """
+def _grouped(docs: DataFrame, similarity: float) -> DataFrame:
+    """(doc_id, node, group_id, kept) of every row; `kept` marks one `doc_id` and text of each group."""
     # 64-bit text hashes name the nodes.
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("node"))
     wordless = F.coalesce(F.col("text"), F.lit("")).rlike(r"^[ \t\n\x0b\f\r]*$")
@@ -326,21 +320,48 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> Da
     groups = (nodes.where(~F.col("wordless")).groupBy("node").agg(F.min("doc_id").alias("least"))
               .join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     groups = written(groups, "groups")
-    least = groups.groupBy("component").agg(F.min("least").alias("group_id"))
-    groups = written(groups.join(least, "component").select("node", "group_id"), "groups")
+    first = groups.groupBy("component").agg(F.min(F.struct("least", "node")).alias("first"))
+    groups = written(groups.join(first, "component").select("node", "first"), "groups")
+    keeps = (F.col("doc_id") == F.col("first.least")) & (F.col("node") == F.col("first.node"))
     return nodes.join(groups, "node", "left").select(
-        "doc_id", F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("group_id")).alias("group_id"))
+        "doc_id", "node", F.when(F.col("wordless"), F.col("doc_id")).otherwise(F.col("first.least")).alias("group_id"),
+        (F.col("wordless") | keeps).alias("kept"))
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """`doc_id` and `group_id`, the smallest `doc_id` among the document's near duplicates.
+
+    Equal texts are always duplicates, except that a null text, an empty one
+    and one without words are duplicates of nothing and form groups of their
+    own.  Rows that repeat a `doc_id` are told apart by their text, an empty
+    table gives an empty result, and other columns are not read.
+    """
+    return _grouped(docs, similarity).select("doc_id", "group_id")
 
 
 def one_of_each_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """`docs` without near duplicates: of each group the row with the smallest `doc_id` stays."""
-    groups = near_duplicate_groups(docs, similarity)
-    copies = written(groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id").distinct(), "copies")
-    small = copies.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(copies) if small else copies, "doc_id", "left_anti").select(*docs.columns)
+    """`docs` without near duplicates: of each group one row with the smallest `doc_id` stays.
+
+    Rows that repeat a `doc_id` with another text are decided on their own, and
+    of rows that repeat both one stays, also if the text has no words.
+    """
+    marked = written(_grouped(docs, similarity).groupBy("doc_id", "node")
+                     .agg(F.first("kept").alias("kept"), F.count("*").alias("rows"))
+                     .where(~F.col("kept") | (F.col("rows") > 1)), "marked")
+    small = marked.count() <= BROADCAST_ROWS
+
+    def matched(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+        same = (rows["doc_id"] == some["doc_id"]) & (F.xxhash64(rows["text"]) == some["node"])
+        return rows.join(F.broadcast(some) if small else some, same, how)
+
+    kept = matched(docs, marked.where(~F.col("kept")), "left_anti")
+    repeated = marked.where("kept")
+    if repeated.isEmpty():
+        return kept
+    once = matched(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(kept, repeated, "left_anti").unionByName(once)
 
 
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near duplicates and whether it is the one to keep."""
-    return near_duplicate_groups(read_table(spark, source_dir, "documents")).withColumn(
-        "kept", F.col("doc_id") == F.col("group_id"))
+    return _grouped(read_table(spark, source_dir, "documents"), SIMILARITY).select("doc_id", "group_id", "kept")
