@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import tillstar.llm.nearest as nearest_module
-from tillstar.llm.nearest import nearest
+from tillstar.llm.nearest import Codes, best_in_block, nearest
 
 
 @pytest.fixture
@@ -48,3 +48,15 @@ def test_few_rows_and_no_rows(spark):
     assert [tuple(r) for r in nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest(table.limit(0), table.limit(0)).count() == 0
     assert nearest(table, table.limit(0)).count() == 0
+
+
+def test_error_bound_passes_over_hardly_any_neighbour():
+    vectors = np.random.default_rng(4).normal(size=(8000, 64)).astype(np.float32)
+    ids, queries = np.arange(8000), vectors[:400]
+    codes = Codes(vectors.mean(0))
+    scores = queries @ vectors.T
+    scores[ids[:400], ids[:400]] = -np.inf
+    expected = {(q, v) for q, best in enumerate(np.argsort(-scores, 1)[:, :20].tolist()) for v in best}
+    found = {pair for query, vector, _ in best_in_block(codes, ids[:400], queries, ids, vectors, *codes.encode(vectors), 20)
+             for pair in zip(query.tolist(), vector.tolist())}
+    assert len(found & expected) / len(expected) > 0.999

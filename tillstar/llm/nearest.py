@@ -27,7 +27,7 @@ from tillstar.llm.tables import read_table, written
 NEIGHBOURS = 20
 VECTOR_BLOCK, QUERY_BLOCK = 16_384, 1_024
 # Width of the error bound in standard errors.
-CONFIDENCE = 2.0
+CONFIDENCE = 2.5
 # Queries whose estimates a task holds at once.
 _TOGETHER = 128
 
