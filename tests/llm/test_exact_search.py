@@ -31,7 +31,7 @@ def whole_numbers(rows, width=20):
 
 @pytest.fixture(params=[64, 4096])
 def small_blocks(request, monkeypatch):
-    monkeypatch.setattr(vector_blocks.meet, "__defaults__", (request.param,))
+    monkeypatch.setattr(vector_blocks, "LEAST_ROWS", request.param)
 
 
 def test_top_scores_equal_brute_force(spark, small_blocks):

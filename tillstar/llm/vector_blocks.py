@@ -16,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4_096
+# Bounds on the vectors in a block.  Fewer blocks mean fewer copies of the queries,
+# but every shuffle partition should get a block if there are vectors enough.
+LEAST_ROWS, MOST_ROWS = 512, 32_768
 # Queries whose scores with a whole block are held at once.
-TOGETHER = 128
+TOGETHER = 32
 
 
 def whole_rows(vectors: DataFrame, *columns: str) -> DataFrame:
@@ -74,14 +76,14 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
 
 
 def meet(vectors: DataFrame, queries: DataFrame, prepare: Callable[[pa.Table], object],
-         search: Callable[[object, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str,
-         block_rows: int = BLOCK_ROWS) -> DataFrame:
+         search: Callable[[object, pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """The rows that `search` yields for every block of vectors and every group of queries.
 
     Both tables hold `vec_id`, which is unique, and `embedding`; queries may
     hold more columns.  `prepare` turns a block into what `search` needs, once.
     """
-    blocks = max(-(-vectors.count() // block_rows), 1)
+    count, partitions = vectors.count(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(-(-count // MOST_ROWS), min(-(-count // LEAST_ROWS), partitions), 1)
     dealt = vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn("asked", F.lit(False))
     copies = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("asked", F.lit(True))
 
