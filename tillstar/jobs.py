@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
 from tillstar.operators import (
-    cubes, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
+    baskets, cubes, customers, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
 )
 from tillstar.operators.star import Star
 from tillstar.plans import exports, incremental, warehouse
@@ -568,3 +568,20 @@ def dispatch_on_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def carrier_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return findings.carrier_delivery_time(_star(spark, source_dir))
+
+
+# ---- customers and baskets ------------------------------------------------------
+def sales_by_traffic_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.sales_by_traffic_source(_star(spark, source_dir))
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_profile(_star(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_star(spark, source_dir))

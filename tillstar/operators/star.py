@@ -168,6 +168,13 @@ class Star:
     def _prebuilt(self, name: str) -> bool:
         return name in self.__dict__
 
+    @cached_property
+    def loaded_orders(self) -> DataFrame:
+        """Loaded orders with the columns of their source, customer_id included."""
+        return facts.loaded_orders(self.src.sales_order, self.src.payment, self.src.postal_address,
+                                   self.dim_province, self.dim_channel, self.dim_order_status,
+                                   retail_store=self.src.retail_store)
+
     @cached_property
     def order_view(self) -> DataFrame:
         """Loaded orders: order_id, date_key, channel/province/status keys, method, amounts."""
@@ -176,11 +183,7 @@ class Star:
             stores = self.dim_store.select("store_key", "store_id")
             return (self.fact_sales_order.join(checked_broadcast(pm), "payment_method_key")
                     .join(checked_broadcast(stores), "store_key"))
-        loaded = facts.loaded_orders(self.src.sales_order, self.src.payment,
-                                     self.src.postal_address, self.dim_province,
-                                     self.dim_channel, self.dim_order_status,
-                                     retail_store=self.src.retail_store)
-        return loaded.select(
+        return self.loaded_orders.select(
             "order_id", date_key("order_date").alias("date_key"), "channel_key",
             "province_key", "status_key", "method", "store_id",
             F.col("order_date").alias("order_timestamp"),
