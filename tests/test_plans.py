@@ -6,7 +6,7 @@ from tests.conftest import data_dir
 from tillstar import jobs
 
 WRITING_JOBS = {
-    "source_load", "warehouse_build", "checked_fact_load", "table_export", "warehouse_reload",
+    "source_load", "warehouse_build", "checked_fact_load", "quarantined_fact_load", "table_export", "warehouse_reload",
     "kpi_report_exports", "incremental_star_load", "stream_active_users_daily",
     "stream_sales_daily", "category_hierarchy_paths",
 }

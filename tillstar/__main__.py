@@ -2,8 +2,8 @@
 
     python -m tillstar <job> <source_dir> [--out PATH] [--format parquet|csv] [--show N]
 
-The checked load and the source validation end with status 1 if they reject
-anything.  Without --out the first rows are printed.  `python -m tillstar --list` lists jobs.
+The checked load, the quarantined load and the source validation end with
+status 1 if they reject anything.  Without --out the first rows are printed.  `python -m tillstar --list` lists jobs.
 """
 
 from __future__ import annotations
@@ -11,14 +11,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import functions as F
-
 from tillstar import jobs
 from tillstar.session import build_session
 
 
-# Column that is false in a report's rows that must fail the run.
-VERDICTS = {"source_validation_report": "passed", "checked_fact_load": "published"}
+# Condition on the rows of a report that must fail the run.
+FAILURES = {"source_validation_report": "NOT passed", "checked_fact_load": "NOT published", "quarantined_fact_load": "TRUE"}
 
 
 def job_names() -> list[str]:
@@ -46,8 +44,8 @@ def main(argv=None) -> None:
     spark = build_session(args.master)
     spark.conf.set("spark.tillstar.source.format", args.source_format)
     result = getattr(jobs, args.job)(spark, args.source_dir)
-    verdict = VERDICTS.get(args.job)
-    if verdict:
+    failure = FAILURES.get(args.job)
+    if failure:
         result = result.persist()
     if args.out:
         writer = result.write.mode("overwrite")
@@ -57,7 +55,7 @@ def main(argv=None) -> None:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    if verdict and not result.where(~F.col(verdict)).isEmpty():
+    if failure and not result.where(failure).isEmpty():
         raise SystemExit(1)
 
 

@@ -18,14 +18,18 @@ from tillstar.operators import (
     baskets, cubes, customers, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
 )
 from tillstar.operators.star import Star
-from tillstar.plans import exports, incremental, warehouse
+from tillstar.plans import exports, incremental, quarantine, warehouse
 from tillstar.sources import files, reader
 from tillstar.streaming import marts as streaming
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
+def _source_format(spark: SparkSession) -> str:
     """`spark.tillstar.source.format` tells whether the extracts are parquet (the default) or csv."""
-    return Star.from_dir(spark, source_dir, DEFAULT, spark.conf.get("spark.tillstar.source.format", "parquet"))
+    return spark.conf.get("spark.tillstar.source.format", "parquet")
+
+
+def _star(spark: SparkSession, source_dir: str) -> Star:
+    return Star.from_dir(spark, source_dir, DEFAULT, _source_format(spark))
 
 
 # ---- dimensions ---------------------------------------------------------------
@@ -456,7 +460,7 @@ def category_hierarchy_paths(spark: SparkSession, source_dir: str) -> DataFrame:
 # These jobs write.  Output goes to a fresh folder under `spark.tillstar.output.dir`
 # (or beside the session's checkpoint folder) so runs never overwrite each other.
 def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reader.source_load(spark, source_dir)
+    return reader.source_load(spark, source_dir, _source_format(spark))
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -471,6 +475,11 @@ def checked_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
                                   star.params)
 
 
+def quarantined_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return quarantine.quarantined_load(spark, star.src, files.new_run_folder(spark, "quarantined"), star.params)
+
+
 def _built_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Build the warehouse layer by layer into a run folder and open its tables.
 
