@@ -19,7 +19,7 @@ from tillstar.operators import (
 )
 from tillstar.operators.star import Star
 from tillstar.plans import exports, incremental, quarantine, warehouse
-from tillstar.sources import files, reader
+from tillstar.sources import files, profile, reader
 from tillstar.streaming import marts as streaming
 
 
@@ -28,6 +28,10 @@ def _source_format(spark: SparkSession) -> str:
     return spark.conf.get("spark.tillstar.source.format", "parquet")
 
 
+def _source_path(spark: SparkSession, source_dir: str, table: str) -> str:
+    return reader.table_path(source_dir, table, _source_format(spark))
+
+
 def _star(spark: SparkSession, source_dir: str) -> Star:
     return Star.from_dir(spark, source_dir, DEFAULT, _source_format(spark))
 
@@ -463,6 +467,10 @@ def source_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return reader.source_load(spark, source_dir, _source_format(spark))
 
 
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profile.source_profile(_star(spark, source_dir).src)
+
+
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     target = os.path.join(files.output_root(spark), "warehouse")
@@ -520,8 +528,8 @@ def _stream_folder(spark: SparkSession, name: str, source_dir: str, table: str,
     if all those files are unchanged, and so are the lookup tables that earlier
     results were made with; otherwise it reads everything again in a new folder.
     """
-    path = os.path.join(source_dir.rstrip("/"), f"{table}.parquet")
-    looked_up = [sorted(map(tuple, files.listing(spark, os.path.join(source_dir, f"{t}.parquet")).collect())) for t in lookups]
+    path = _source_path(spark, source_dir.rstrip("/"), table)
+    looked_up = [sorted(map(tuple, files.listing(spark, _source_path(spark, source_dir, t)).collect())) for t in lookups]
     source = hashlib.sha256(repr((path, looked_up)).encode()).hexdigest()[:16]
     root = os.path.join(files.output_root(spark), f"{name}-{source}")
     present = files.listing(spark, path).persist()
@@ -539,7 +547,7 @@ def _stream_folder(spark: SparkSession, name: str, source_dir: str, table: str,
 def stream_active_users_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_folder(spark, "stream-users", source_dir, "web_session")
     return streaming.stream_active_users_daily(
-        spark, os.path.join(source_dir, "web_session.parquet"), os.path.join(run, "store"),
+        spark, _source_path(spark, source_dir, "web_session"), os.path.join(run, "store"),
         os.path.join(run, "checkpoint"))
 
 
@@ -547,14 +555,14 @@ def stream_sales_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_folder(spark, "stream-sales", source_dir, "sales_order",
                          ("payment", "postal_address", "province", "retail_store"))
     return streaming.stream_sales_daily(
-        spark, os.path.join(source_dir, "sales_order.parquet"), source_dir,
-        os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+        spark, _source_path(spark, source_dir, "sales_order"), source_dir,
+        os.path.join(run, "store"), os.path.join(run, "checkpoint"), fmt=_source_format(spark))
 
 
 def stream_nps_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _stream_folder(spark, "stream-nps", source_dir, "nps_response")
     return streaming.stream_nps_daily(
-        spark, os.path.join(source_dir, "nps_response.parquet"), os.path.join(run, "store"),
+        spark, _source_path(spark, source_dir, "nps_response"), os.path.join(run, "store"),
         os.path.join(run, "checkpoint"))
 
 

@@ -18,42 +18,9 @@ from tillstar.operators import kpis
 from tillstar.operators.star import Star
 from tillstar.plans.warehouse import WarehouseMissing, conform
 from tillstar.sources import files
+from tillstar.sources.csv_format import CSV_READ, CSV_WRITE
 from tillstar.sources.schemas import WAREHOUSE_TABLES, warehouse_schema
 
-# No value holds this noncharacter, so an unquoted empty field is NULL and a
-# quoted one is an empty string.
-_NO_NULL_TEXT = "\ufdd0"
-
-CSV_WRITE = {
-    "header": "true",
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": "",
-    "encoding": "UTF-8",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "dateFormat": "yyyy-MM-dd",
-}
-
-CSV_READ = {
-    "header": "true",
-    "nullValue": _NO_NULL_TEXT,
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "encoding": "UTF-8",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "dateFormat": "yyyy-MM-dd",
-}
-
 
 def csv_path(out_dir: str, name: str) -> str:
     return os.path.join(out_dir, f"{name}.csv")

@@ -13,19 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstar.sources.csv_format import CSV_READ
 from tillstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "mode": "FAILFAST",
-    "enforceSchema": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "encoding": "UTF-8",
-}
-
-
 class SourceError(RuntimeError):
     """A source table is missing or a column cannot be read as declared."""
 
@@ -55,7 +45,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
     path = table_path(source_dir, table, fmt)
     try:
         if fmt == "csv":
-            raw = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+            raw = spark.read.options(**CSV_READ).schema(schema).csv(path)
         else:
             raw = spark.read.format(fmt).schema(schema).load(path)
     except Exception as exc:  # surfaces missing paths with the table name
@@ -133,7 +123,7 @@ def source_load(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> D
         path = table_path(source_dir, table, fmt)
         try:
             if fmt == "csv":
-                raw = spark.read.options(**CSV_OPTIONS).schema(declared).csv(path)
+                raw = spark.read.options(**CSV_READ).schema(declared).csv(path)
             else:
                 raw = spark.read.format(fmt).load(path)
         except Exception as exc:

@@ -30,6 +30,7 @@ from tillstar.functions.columns import check_not_label, div_double, map_label, y
 from tillstar.operators import dimensions as dims
 from tillstar.operators.facts import loaded_orders, nps_category
 from tillstar.sources import files
+from tillstar.sources.csv_format import CSV_READ
 from tillstar.sources.reader import read_table
 from tillstar.sources.schemas import SOURCE_SCHEMAS
 
@@ -57,15 +58,16 @@ def _run(stream: DataFrame, process, checkpoint: str, available_now: bool = True
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_trigger: int | None):
-    """A table read as a stream: a folder of Parquet files, or one Parquet file."""
+    """A table read as a stream: a folder of Parquet or CSV files, or one such file."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if path.endswith(".parquet"):
+    as_csv = path.endswith(".csv")
+    if path.endswith(".parquet") or as_csv:
         # The file source treats a plain path as a folder; a glob that matches
         # exactly this one file lets it read a single file as the stream.
         path = path[:-1] + "[" + path[-1] + "]"
-    return reader.parquet(path)
+    return reader.options(**CSV_READ).csv(path) if as_csv else reader.parquet(path)
 
 
 # ---- daily active users ---------------------------------------------------------
@@ -128,15 +130,15 @@ def sales_from_deltas(spark: SparkSession, store: str) -> DataFrame:
 
 def stream_sales_daily(spark: SparkSession, orders_path: str, source_dir: str, store: str,
                        checkpoint: str, params: Params = DEFAULT,
-                       files_per_trigger: int | None = None) -> DataFrame:
+                       files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Run the orders stream to the end of its input and return the daily sales mart.
 
     Payments, addresses and provinces are static lookups read from `source_dir`.
     """
-    payment = read_table(spark, source_dir, "payment")
-    address = read_table(spark, source_dir, "postal_address")
-    province = read_table(spark, source_dir, "province")
-    stores = read_table(spark, source_dir, "retail_store")
+    payment = read_table(spark, source_dir, "payment", fmt)
+    address = read_table(spark, source_dir, "postal_address", fmt)
+    province = read_table(spark, source_dir, "province", fmt)
+    stores = read_table(spark, source_dir, "retail_store", fmt)
     dim_province = dims.dim_province(province)
     dim_channel = dims.dim_channel(spark)
     dim_status = dims.dim_order_status(spark)
