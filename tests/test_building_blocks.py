@@ -69,14 +69,16 @@ def test_add_business_days_matches_stepping_day_by_day(spark):
 
 def test_gift_windows_end_on_the_third_sunday(spark):
     df = spark.createDataFrame([(dt.date(2024, 6, 16),), (dt.date(2024, 6, 7),),
-                                (dt.date(2024, 6, 6),), (dt.date(2024, 8, 18),),
-                                (dt.date(2024, 8, 11),), (dt.date(2025, 10, 19),)], "d date")
+                                (dt.date(2024, 6, 6),), (dt.date(2024, 6, 5),), (dt.date(2024, 8, 18),),
+                                (dt.date(2024, 8, 11),), (dt.date(2024, 8, 10),), (dt.date(2025, 10, 19),)], "d date")
     got = {r.d: r.g for r in df.select("d", cal.gift_window(F.col("d"), DEFAULT).alias("g")).collect()}
     assert got[dt.date(2024, 6, 16)] == "fathers_day"
     assert got[dt.date(2024, 6, 7)] == "fathers_day"
-    assert got[dt.date(2024, 6, 6)] is None
+    assert got[dt.date(2024, 6, 6)] == "fathers_day"  # ten days before it
+    assert got[dt.date(2024, 6, 5)] is None
     assert got[dt.date(2024, 8, 18)] == "childrens_day"
-    assert got[dt.date(2024, 8, 11)] is None
+    assert got[dt.date(2024, 8, 11)] == "childrens_day"
+    assert got[dt.date(2024, 8, 10)] is None
     assert got[dt.date(2025, 10, 19)] == "mothers_day"
 
 

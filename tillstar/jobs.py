@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
 from tillstar.operators import (
-    baskets, cubes, customers, findings, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
+    baskets, cubes, customers, findings, forecast, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
 )
 from tillstar.operators.star import Star
 from tillstar.plans import exports, incremental, quarantine, warehouse
@@ -602,3 +602,7 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.products_bought_together(_star(spark, source_dir))
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.sales_forecast(_star(spark, source_dir))
