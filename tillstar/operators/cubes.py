@@ -115,46 +115,40 @@ def cube_active_users(star: Star) -> DataFrame:
                        F.col("sessions").cast("bigint").alias("sessions"))
 
 
-def approx_active_users_cube(star: Star, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Active-user cube with HyperLogLog++ counts for very large session volumes.
-
-    Each cell keeps a fixed-size sketch, so the shuffle carries sketches rather
-    than every user id.  HLL++ with 1% standard error stays well inside a 5%
-    bound.  Cells whose estimate is small are recounted exactly: only their
-    (cell, user) rows are kept, and those are few by construction.
+def approx_active_users_cube(star: Star, log_registers: int = 14, exact_below: int = 100) -> DataFrame:
+    """Active-user cube from mergeable sketches, for very large session volumes.
+
+    Sessions are read into one HyperLogLog sketch per month and source, and all
+    totals are unions of those.  The shuffle carries sketches instead of user
+    ids.  With 2**14 registers the standard error is below 1%.  Cells with fewer
+    than `exact_below` users are exact: they consist of small months and sources
+    only, whose sessions are read again.
     """
     label = star.params.total_label
     dims = ["month", "source"]
     sessions = star.calendar_sessions.select("month", "source", "active_user_key")
-    approx_aggs = [F.approx_count_distinct("active_user_key", rsd).alias("approx_users"),
-                   F.count("active_user_key").alias("sessions")]
-    cube = _cube(sessions, dims, approx_aggs, label)
-    # The sketch cube is small (one row per cell); checkpointing it means the
-    # size check below and the final join read it instead of recomputing it.
+    leaf = sessions.groupBy(*dims).agg(F.hll_sketch_agg("active_user_key", log_registers).alias("users"),
+                                       F.count(F.lit(1)).alias("sessions"))
+    # One row per month and source, read for the cube and for the small cells.
     ensure_checkpoint_dir(star.spark)
-    approx = cube.select(*_labelled(cube, dims, label), "approx_users", "sessions") \
-        .checkpoint(eager=True)
-    # Cells whose estimate could be below the exactness threshold are
-    # recounted exactly from their own (cell, user) rows only.
-    margin = int(exact_below * 1.5) + 10
-    small = approx.where(F.col("approx_users") < margin).select(*dims)
-    all_ = F.lit(label)
-    cells = F.explode(F.array(
-        F.struct(F.col("month").alias("m"), F.col("source").alias("s")),
-        F.struct(F.col("month").alias("m"), all_.alias("s")),
-        F.struct(all_.alias("m"), F.col("source").alias("s")),
-        F.struct(all_.alias("m"), all_.alias("s")),
-    ))
-    # Raw sessions are expanded to their four cells and filtered against the
-    # (few, broadcast) small cells before anything is shuffled.
-    expanded = sessions.select(cells.alias("c"), "active_user_key").select(
-        F.col("c.m").alias("month"), F.col("c.s").alias("source"), "active_user_key")
-    exact = (expanded.join(checked_broadcast(small), dims, "left_semi")
-             .groupBy(*dims).agg(F.count_distinct("active_user_key").alias("exact_users")))
-    return approx.join(exact, dims, "left").select(
-        *dims,
-        F.coalesce("exact_users", "approx_users").cast("bigint").alias("active_users"),
-        F.col("sessions").cast("bigint").alias("sessions"))
+    leaf = leaf.checkpoint()
+    cube = _cube(leaf, dims, [F.hll_union_agg("users").alias("users"), F.sum("sessions").alias("sessions")], label, zeros=("sessions",))
+    approx = cube.select(*_labelled(cube, dims, label), F.coalesce(F.hll_sketch_estimate("users"), F.lit(0)).alias("approx_users"), "sessions")
+    # Far enough above the limit for the error of the estimates.
+    limit = exact_below * 1.5 + 10
+    rare = leaf.where(F.hll_sketch_estimate("users") < limit).select(*dims)
+    if rare.isEmpty():
+        exact = None
+    else:
+        both = lambda c: F.explode(F.array(F.col(c), F.lit(label)))
+        users = sessions.join(checked_broadcast(rare), dims, "left_semi").distinct()
+        exact = users.withColumn("month", both("month")).withColumn("source", both("source")).groupBy(*dims).agg(
+            F.count_distinct("active_user_key").alias("exact_users"))
+    users = F.col("approx_users")
+    if exact is not None:
+        approx = approx.join(checked_broadcast(exact), dims, "left")
+        users = F.when(users < limit, F.coalesce("exact_users", users)).otherwise(users)
+    return approx.select(*dims, users.cast("bigint").alias("active_users"), F.col("sessions").cast("bigint").alias("sessions"))
 
 
 def cube_product_rank(star: Star) -> DataFrame:

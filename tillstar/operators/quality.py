@@ -23,7 +23,7 @@ from tillstar.config import (
     CHANNELS, METHODS_BY_CHANNEL, SOURCE_DOMAINS, VALID_STATUS_TRIPLES, Params,
 )
 from tillstar.functions.columns import any_of, constant_table, seconds_between, union_all
-from tillstar.functions.keys import checked_broadcast
+from tillstar.functions.keys import checked_broadcast, ensure_checkpoint_dir
 from tillstar.operators.facts import distinct_orders, join_addresses
 from tillstar.sources.reader import Sources
 from tillstar.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
@@ -609,7 +609,9 @@ def validation_report(src: Sources, params: Params, groups=ALL_GROUPS,
     """
     groups = list(groups)
     spark = src.sales_order.sparkSession
-    found = evaluate(src, params, groups)
+    # Counts and samples both read the violations, which are found once.
+    ensure_checkpoint_dir(spark)
+    found = evaluate(src, params, groups).checkpoint()
     counts = found.groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
     w = Window.partitionBy("rule").orderBy(natural_order(F.col("offending_key")))
     smallest = (found.withColumn("_rn", F.row_number().over(w))
