@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tillstar.llm.quality_ranking import document_quality_scores, quality_scores
 from tillstar.llm.tables import read_table
-from tillstar.llm.toxicity import category_probabilities, train_chain
+from tillstar.llm.toxicity import category_probabilities, train_chain, without_category
 
 
 def test_quality_scores_hold_on_unseen_documents(spark):
@@ -52,6 +52,7 @@ def test_missing_labels_and_documents_have_defined_results(spark, harsh):
     docs, labels, _ = harsh
     none = labels.limit(0)
     chain = train_chain(docs, none, {"toxic": F.col("mark") == 1})
-    assert {r.toxic for r in category_probabilities(docs, chain).collect()} == {0.5}
+    assert max(r.toxic for r in category_probabilities(docs, chain).collect()) < 0.001
+    assert without_category(docs, chain, "toxic").count() == docs.count()
     assert {r.score for r in quality_scores(docs, none.withColumnRenamed("bad", "quality")).collect()} == {0.5}
     assert quality_scores(docs.limit(0), labels.withColumnRenamed("bad", "quality")).count() == 0

@@ -38,6 +38,13 @@ def test_lines_drop_like_the_plain_version(spark, rows):
     assert any(n for _, _, n in expected.values())
 
 
+def test_repeated_ids_are_one_document_and_keep_their_own_lines(spark):
+    shared, rare, own = "this line is in all documents", "this line is in two documents", "this line is in one document only"
+    docs = [(1, f"{shared}\n{rare}"), (1, f"{own}\n{shared}"), (1, f"{own}\n{shared}"), (2, f"{shared}\n{rare}"), (3, shared), (4, None)]
+    got = sorted((r.doc_id, r.text, r.n_dropped) for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert got == [(1, own, 1), (1, own, 1), (1, rare, 1), (2, rare, 1), (3, shared, 0), (4, "", 0)]
+
+
 def plain_measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)

@@ -50,6 +50,13 @@ def test_few_rows_and_no_rows(spark):
     assert nearest(table, table.limit(0)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, [1.0, float(i)]) for i in range(30)]
+    table = spark.createDataFrame([*rows, rows[0], rows[0], rows[29]], "vec_id long, embedding array<float>")
+    got = [r.vec_id for r in nearest(table, table.where("vec_id = 0")).orderBy("rank").collect()]
+    assert got == list(range(1, 21))
+
+
 def test_error_bound_passes_over_hardly_any_neighbour():
     vectors = np.random.default_rng(4).normal(size=(8000, 64)).astype(np.float32)
     ids, queries = np.arange(8000), vectors[:400]

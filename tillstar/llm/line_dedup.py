@@ -33,9 +33,9 @@ def line_key(line: Column) -> Column:
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """`docs` with repeated lines removed from `text`, plus `n_lines` and `n_dropped`.
 
-    Keys of at least `min_chars` code points that at least `min_docs` rows
-    hold lose every line except those in the largest `doc_id` holding them.
-    Rows that share a `doc_id` all lose the lines that any of them loses.  A
+    Keys of at least `min_chars` code points that at least `min_docs` different
+    `doc_id`s hold lose every line except those in the largest of them.  Rows
+    that share a `doc_id` count as one document, and each keeps its own lines.  A
     null text counts as one empty line and becomes an empty text, and an empty
     table stays empty.  Other columns pass through whatever their names,
     except that `n_lines` and `n_dropped` are replaced.
@@ -43,21 +43,23 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
     # A short line gets no digest, so it can never be counted or dropped.
     digest = lambda key: F.when(F.length(key) >= min_chars, F.unhex(F.md5(key)))
-    digests = docs.select("doc_id", F.transform(F.transform(lines, line_key), digest).alias("digests"))
+    # Rows that repeat an id with another text have other lines at a position.
+    version = F.xxhash64("text").alias("version")
+    digests = docs.select("doc_id", version, F.transform(F.transform(lines, line_key), digest).alias("digests"))
 
     frequent = written(
         digests.select("doc_id", F.explode(F.array_distinct("digests")).alias("digest"))
         .where(F.col("digest").isNotNull())
         .groupBy("digest")
-        .agg(F.count("*").alias("holders"), F.max("doc_id").alias("keeper"))
+        .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_docs)
         .select("digest", "keeper"), "repeated-lines")
     dropped = (
-        digests.select("doc_id", F.posexplode("digests").alias("position", "digest"))
+        digests.select("doc_id", "version", F.posexplode("digests").alias("position", "digest"))
         .where(F.col("digest").isNotNull())
         .join(frequent, "digest")
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("dropped_from"))
+        .groupBy(F.col("doc_id").alias("dropped_from"), F.col("version").alias("dropped_version"))
         .agg(F.collect_set("position").alias("dropped"))
     )
 
@@ -68,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3)
     text = (F.when(F.col("dropped").isNull(), F.coalesce(F.col("row.text"), F.lit("")))
             .otherwise(F.array_join(F.transform(kept, lambda i: F.get(F.col("lines"), i)), "\n")))
     return (
-        rows.join(dropped, F.col("row.doc_id") == F.col("dropped_from"), "left")
+        rows.join(dropped, (F.col("row.doc_id") == F.col("dropped_from")) & (F.xxhash64("row.text") == F.col("dropped_version")), "left")
         .withColumn("lines", lines)
         .select(F.col("row").withField("text", text).alias("row"),
                 F.size("lines").cast("long").alias("n_lines"),

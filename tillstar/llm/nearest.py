@@ -35,13 +35,14 @@ _TOGETHER = 128
 def usable(vectors: DataFrame) -> DataFrame:
     """Rows (vec_id, embedding) that have a direction: no nulls, no infinite parts, not all zero.
 
-    Vectors of another length than most are left out too.
+    Vectors of another length than most are left out too, and of rows that
+    repeat an id the smallest counts.
     """
     parts = F.col("embedding")
     sound = vectors.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & parts.isNotNull()
         & ~F.exists(parts, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        & F.exists(parts, lambda x: x != 0))
+        & F.exists(parts, lambda x: x != 0)).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     usual = sound.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
     return sound.where(F.size("embedding") == (usual["size"] if usual else 0))
 
@@ -125,7 +126,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     Both tables hold `vec_id` and `embedding`.  Nearness is the inner product
     in double precision, ties go to the smaller id, and if there are fewer
     than k candidates all are returned.  Vectors without a direction take no
-    part, rows that repeat an id are each a candidate, empty tables give an
+    part, of rows that repeat an id the smallest counts, empty tables give an
     empty result, and other columns are not read.
     """
     spark = vectors.sparkSession

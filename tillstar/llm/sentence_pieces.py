@@ -15,6 +15,7 @@ from undoing their merges, latest first.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -34,7 +35,8 @@ _NEVER = np.int64(1 << 40)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 # Words that advance together, and distinct words a worker process remembers.
 _TOGETHER, _VOCABULARY_SIZE = 4096, 1_000_000
-_DOCUMENTS = 256
+# Bytes of text whose new words are collected before they are cut.
+_TEXT_BYTES = 8_000_000
 
 
 def _value(code_points: np.ndarray) -> np.ndarray:
@@ -179,11 +181,11 @@ class PieceModel:
                 end += 1
             own = words[first:end]
             pieces = self.cut(np.frombuffer("".join(own).encode("utf-32-le"), np.uint32).reshape(len(own), size))
-            for word, row in zip(own, pieces):
-                row = row[row >= 0]
-                if self.unknown in row:
-                    row = self._with_bytes(word, row)
-                self.known[word] = row.astype("<i4").tobytes()
+            used = pieces >= 0
+            ids, ends = pieces[used].astype("<i4").tobytes(), np.cumsum(4 * used.sum(1)).tolist()
+            self.known.update(zip(own, map(ids.__getitem__, map(slice, [0, *ends], ends))))
+            for i in np.flatnonzero((pieces == self.unknown).any(1)).tolist():
+                self.known[own[i]] = self._with_bytes(own[i], pieces[i, used[i]]).astype("<i4").tobytes()
             first = end
 
     def _with_bytes(self, word: str, row: np.ndarray) -> np.ndarray:
@@ -211,7 +213,8 @@ class PieceModel:
         return text.removeprefix(" ")
 
 
-_MODELS: dict[bytes, PieceModel] = {}
+# The model that a worker process has used, by the digest of its file.
+_MODELS: dict[str, PieceModel] = {}
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
@@ -222,20 +225,22 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     encoded row by row, an empty table gives an empty result, and columns
     other than `doc_id` and `text` are not read.
     """
-    prepared = PieceModel(model)
+    prepared, digest = PieceModel(model), hashlib.sha256(model).hexdigest()
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps the words it has met for its next task.
-        own = _MODELS.setdefault(prepared.keys.tobytes()[:64], prepared)
+        own = _MODELS.setdefault(digest, prepared)
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
-            for first in range(0, len(batch), _DOCUMENTS):
-                part = texts[first:first + _DOCUMENTS].to_pylist()
+            group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _TEXT_BYTES
+            firsts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+            for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+                part = texts[first:end].to_pylist()
                 ids = own.encode(part)
                 sizes = [len(x) for x in ids]
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"][first:first + _DOCUMENTS],
+                    batch["doc_id"][first:end],
                     pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids))),
                     pa.array(sizes, pa.int64()), pa.array([own.decode(x) == t for x, t in zip(ids, part)]),
                 ], names=["doc_id", "ids", "n_pieces", "restored"])

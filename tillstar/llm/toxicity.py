@@ -105,7 +105,8 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
     """Choose telling word forms and fit the chain on at most `sample_rows` labelled documents.
 
     `categories` maps each name, in chain order, to a condition on a row of
-    `labels`.  Rows for which one is null are left out.
+    `labels`.  Rows for which one is null are left out.  Without any labelled
+    document every probability is next to 0.
     """
     names = list(categories)
     marks = labels.select("doc_id", *(c.cast("int").alias(f"mark{i}") for i, c in enumerate(categories.values()))).dropna()
@@ -134,7 +135,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column
     total = sample.agg(F.count("*").alias("documents"), *(F.sum(c).alias(c) for c in columns)).first()
     n = total["documents"]
     if not n:
-        return Chain(names, np.zeros(0, np.uint64), [np.zeros(1 + i) for i in range(len(names))])
+        return Chain(names, np.zeros(0, np.uint64), [np.append(np.zeros(i), -50.0) for i in range(len(names))])
     counts = (
         sample.mapInArrow(count, "form long, documents long, " + ", ".join(f"{c} long" for c in columns))
         .groupBy("form").agg(*(F.sum(c).alias(c) for c in ["documents", *columns]))
