@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import T, clean_rows, make_sources
 from tillstar.config import DEFAULT
-from tillstar.operators import cubes, findings, kpis, marts, rules
+from tillstar.operators import cubes, findings, kpis, marts, reconcile, rules
 from tillstar.operators.star import Star
 
 
@@ -69,14 +69,21 @@ def test_repeated_session_rows_count_once(spark):
 
 
 def test_tied_products_share_a_rank(spark):
-    rows = clean_rows()
-    items = rows["sales_order_item"]
-    # Order 3 buys two products worth exactly as much as order 1's line.
-    items = items[:2] + [(31, 3, 102, 1, items[2][4], items[2][5], items[2][6])]
-    star = star_of(spark, sales_order_item=items)
-    jan = {r.product: r.rank for r in kpis.product_rank_by_month(star).collect()
-           if r.month == "2024-01"}
-    assert jan == {"Camp Stove": 1, "Trail Pack": 2}
+    lines = clean_rows()["sales_order_item"]
+    # January: two products worth the same, and a third worth less.
+    items = [lines[0], (21, 2, 101, 1, *lines[0][4:]), (22, 2, 102, 1, Decimal("5.00"), Decimal("0.00"), Decimal("5.00"))]
+    jan = {r.product: r.rank for r in kpis.product_rank_by_month(star_of(spark, sales_order_item=items)).collect()}
+    assert jan == {"Camp Stove": 1, "Trail Pack": 1, "Big Stove": 3}
+
+
+def test_table_diff_shows_both_sides(spark):
+    row = lambda month, orders: (month, "Online shop", "Valle", orders, 10.0)
+    schema = "month string, channel string, province string, orders long, sales double"
+    cube = spark.createDataFrame([row("2024-01", 1), row("2024-01", 1), row("2024-02", 2), row("ALL", 3)], schema)
+    mart = spark.createDataFrame([row("2024-01", 1), row("2024-02", 3)], schema)
+    got = sorted(tuple(r) for r in reconcile.recon_table_diff(cube, mart, "ALL").collect())
+    assert got == [("cube", *row("2024-02", 2)), ("mart", *row("2024-02", 3))]
+    assert reconcile.recon_table_diff(cube.where("orders = 1"), mart.where("orders = 1"), "ALL").count() == 0
 
 
 def test_empty_input_keeps_the_grand_total_rows(spark):

@@ -59,6 +59,13 @@ MUTATIONS = [
         (5, 12, 2, 1, T(2025, 8, 1, 12, 0, 0), None, 1, "CREATED", "ARS", Dm("0.00"), Dm("0.00"),
          Dm("0.00"), Dm("0.00"))]}),
     ("store_hours", "2", lambda: replace_row("sales_order", 1, order_date=T(2024, 1, 21, 15, 0, 0))),
+    ("carry_out", "2", lambda: replace_row("sales_order", 1, shipping_fee=Dm("1500.00"))),
+    ("carry_out", "2", lambda: replace_row("shipment", 1, order_id=2)),
+    ("online_not_to_store", "1", lambda: replace_row("sales_order", 0, shipping_address_id=2)),
+    ("max_one_shipment", "1", lambda: replace_row("shipment", 1, order_id=1)),
+    ("payment_fields", "1", lambda: replace_row("payment", 0, transaction_ref=None)),
+    ("payment_fields", "4", lambda: replace_row("payment", 3, paid_at=T(2024, 2, 10, 16, 1, 0), transaction_ref="TX4")),
+    ("paid_after_order", "1", lambda: replace_row("payment", 0, paid_at=T(2024, 1, 5, 10, 59, 59))),
     ("after_snapshot_web_session_started_at", "103",
      lambda: replace_row("web_session", 3, started_at=T(2025, 10, 1, 0, 0, 0), ended_at=None)),
 ]
