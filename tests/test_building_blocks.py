@@ -62,8 +62,8 @@ def test_add_business_days_matches_stepping_day_by_day(spark):
     days = [start + dt.timedelta(days=i) for i in range(0, 800, 3)] + [dt.date(2024, 12, 24),
                                                                       dt.date(2025, 4, 30)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
-    for n in (0, 1, 3):
-        got = {r.d: r.due for r in cal.add_business_days(df, "d", n, "due", DEFAULT).collect()}
+    for n in (0, 1, 3, 250):
+        got = {r.d: r.due for r in df.withColumn("due", cal.business_days_after(F.col("d"), n, DEFAULT)).collect()}
         assert got == {d: _nth_business_day_after(d, n) for d in days}
 
 

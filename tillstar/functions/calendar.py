@@ -1,20 +1,18 @@
 """Calendar expressions: business days, holidays, campaigns and gift seasons.
 
-All are column expressions over a DATE column, except `business_day_index`,
-which numbers the business days of a date span so that "n business days
-later" becomes two equi-joins instead of a loop.
+All are column expressions over a DATE column, so no query is repeated to find
+out which days it holds.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.config import Params
 from tillstar.functions.columns import any_of
-from tillstar.functions.keys import checked_broadcast
 
 
 def is_holiday(d: Column, params: Params) -> Column:
@@ -63,34 +61,15 @@ def is_newsletter_day(d: Column) -> Column:
     return (F.weekday(d) == 1) & (dom.between(8, 14) | dom.between(22, 28))
 
 
-def business_day_index(days: DataFrame, day_col: str, params: Params, ahead: int) -> DataFrame:
-    """(day, is_bd, bd_index) for every day from the earliest to `ahead` days past the latest.
-
-    bd_index counts business days up to and including the day.  The span is
-    derived from the data, and the numbering window runs over one row per
-    calendar day of it, so its size follows the date span, not the volume.
-    """
-    span = days.agg(F.min(day_col).alias("lo"), F.max(day_col).alias("hi"))
-    calendar = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", F.date_add("hi", ahead))).alias("day"))
-    w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bd = is_business_day(F.col("day"), params)
-    return calendar.select("day", bd.alias("is_bd"),
-                           F.sum(bd.cast("int")).over(w).alias("bd_index"))
-
-
-def add_business_days(df: DataFrame, day_col: str, n: int, out_col: str,
-                      params: Params) -> DataFrame:
-    """Add `out_col` = the n-th business day strictly after `day_col` (n = 0: the day itself)."""
+def business_days_after(d: Column, n: int, params: Params) -> Column:
+    """The n-th business day strictly after `d` (n = 0: the day itself)."""
     if n == 0:
-        return df.withColumn(out_col, F.col(day_col))
-    index = business_day_index(df.select(F.col(day_col).alias("d")), "d", params,
-                               ahead=2 * n + 14)
-    start = checked_broadcast(index.select(F.col("day").alias(day_col),
-                                           (F.col("bd_index") + n).alias("_target")))
-    target = checked_broadcast(index.where(F.col("is_bd")).select(
-        F.col("bd_index").alias("_target"), F.col("day").alias(out_col)))
-    return df.join(start, day_col, "left").join(target, "_target", "left").drop("_target")
+        return d
+    # Days that hold n business days wherever they begin: five in seven, less the holidays.
+    holidays = len(params.holidays) * (n // 200 + 1)
+    enough = -(-7 * (n + holidays) // 5) + 2
+    later = F.sequence(F.date_add(d, 1), F.date_add(d, enough))
+    return F.get(F.filter(later, lambda day: is_business_day(day, params)), F.lit(n - 1))
 
 
 def period_days(spark, params: Params) -> DataFrame:

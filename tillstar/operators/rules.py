@@ -39,8 +39,7 @@ def add_business_days(src: Sources, params: Params, n: int = 3) -> DataFrame:
     """Due date n business days after each order's date."""
     orders = src.sales_order.select("order_id", F.to_date("order_date").alias("order_day")) \
         .dropDuplicates(["order_id"])
-    return cal.add_business_days(orders, "order_day", n, "due_date", params).select(
-        "order_id", "order_day", "due_date")
+    return orders.withColumn("due_date", cal.business_days_after(F.col("order_day"), n, params))
 
 
 def dispatch_due_date(src: Sources, params: Params, cutoff_hour: int = 13) -> DataFrame:
@@ -48,11 +47,10 @@ def dispatch_due_date(src: Sources, params: Params, cutoff_hour: int = 13) -> Da
     online = src.sales_order.where(F.col("channel_id") == 1).select("order_id").distinct()
     pays = src.payment.where(F.col("paid_at").isNotNull()).join(online, "order_id", "left_semi") \
         .select("payment_id", "order_id", "paid_at", F.to_date("paid_at").alias("paid_day"))
-    with_next = cal.add_business_days(pays, "paid_day", 1, "next_bd", params)
+    next_day = cal.business_days_after(F.col("paid_day"), 1, params)
     same_day = cal.is_business_day(F.col("paid_day"), params) & (F.hour("paid_at") < cutoff_hour)
-    return with_next.select("payment_id", "order_id",
-                            F.when(same_day, F.col("paid_day")).otherwise(F.col("next_bd"))
-                            .alias("dispatch_date"))
+    return pays.select("payment_id", "order_id",
+                       F.when(same_day, F.col("paid_day")).otherwise(next_day).alias("dispatch_date"))
 
 
 def price_orders(src: Sources, params: Params) -> DataFrame:
