@@ -66,6 +66,20 @@ def test_long_runs_take_linear_time(spark):
     assert {r.doc_id: len(r.strict) for r in find_personal_data(docs, []).collect()} == {0: 0, 1: 0, 2: 0, 3: 3_000}
 
 
+def test_texts_with_very_many_finds(spark):
+    """Server logs hold an address on every line; these are made up for the test."""
+    address = lambda i: f"10.{i // 65536}.{i // 256 % 256}.{i % 256}"
+    texts = ["\n".join(f"é {address(i)} ok" for i in range(100_000)), "no address"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learn_cells(docs)
+    every_cell = list(range(4 * 21 * 6 * 2 * 2 * 2 * 2))
+    found = find_personal_data(docs, every_cell).where("doc_id = 0").first()
+    assert [tuple(s) for s in found.strict] == plain(texts[0]) and len(found.strict) == 100_000
+    assert set(found.strict) <= set(found.spans)
+    assert [r.text for r in redact(docs, []).orderBy("doc_id").collect()] == [
+        "\n".join(["é [ip] ok"] * 100_000), "no address"]
+
+
 def test_learned_spans_extend_the_strict_ones(spark):
     rng = random.Random(9)
     numbers = [card(rng) for _ in range(400)]

@@ -7,7 +7,7 @@ Loose patterns propose such spans, and boosted trees judge them by format and
 context.  The trees learn from the strict finds: a loose span that meets one
 is a positive example.  What the strict rule itself decides by is kept from
 them, so they score how much a span looks like personal data otherwise.  Per
-kind, the threshold is the lowest that stays precise on held-out documents.
+kind, the threshold is the lowest that is surely precise on held-out documents.
 
 Features are coarse, so all spans fall into a few thousand cells.  The corpus
 is counted per cell, the trees are fitted on the cells, and what remains to do
@@ -28,10 +28,9 @@ from pyspark.sql import functions as F
 from tillstar.llm.tables import read_table, written
 
 KINDS = ["email", "ip", "card", "phone"]
-# A loose span is redacted if at least this share of its like are personal data.
+# A loose span is redacted if at least this share of its like are personal data, at 90% confidence.
 PRECISION = 0.95
-# Fewer held-out examples than this prove nothing.
-MIN_EVIDENCE = 30
+_CONFIDENCE = 1.28
 
 # Strict formats.  The look-behinds only skip starts from which the pattern would fail
 # anyway, and possessive repeats never back up, so long runs cost linear time.
@@ -63,6 +62,10 @@ _CUES = {
 # Noncharacters that bracket a match.  Where a text holds them already, they are read as another one.
 _OPEN, _CLOSE, _OTHER = "﷐", "﷑", "﷒"
 _CONTEXT = 24
+# Step widths of scans and searches in arrays.
+_POWERS = [2**i for i in range(31)]
+# Texts are cut from chunks of this many code points, as finding a place in a string takes a walk from its start.
+_CHUNK = 4096
 # Features of a loose span and the number of values of each.
 _FEATURES = {"kind": 4, "digits": 21, "groups": 6, "brackets": 2, "spaced": 2, "cue": 2, "attached": 2}
 
@@ -76,21 +79,33 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _running(values: Column, combine) -> Column:
+    """`values` combined from the first to each one; distances double, so n values take n log n steps."""
+    distances = F.filter(F.lit(_POWERS), lambda d: d < F.size(values))
+    return F.aggregate(distances, values, lambda sofar, d: F.transform(
+        sofar, lambda value, i: F.when(i < d, value).otherwise(combine(value, F.get(sofar, i - d)))))
+
+
 def _matches(text: Column, pattern: str, needs: str) -> Column:
     """(start, end, value, before, after) of every match, in code points, from left to right."""
     none = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
 
-    def add(state: Column, part: Column) -> Column:
-        value, rest = F.substring_index(part, _CLOSE, 1), F.substring_index(part, _CLOSE, -1)
-        match = F.struct(state["at"].alias("start"), (state["at"] + F.length(value)).alias("end"), value.alias("value"),
-                         state["before"].alias("before"), F.left(rest, F.lit(1)).alias("after"))
-        return F.struct((state["at"] + F.length(part) - 1).alias("at"), F.right(rest, F.lit(_CONTEXT)).alias("before"),
-                        F.concat(state["found"], F.array(match)).alias("found"))
+    def rest(part: Column) -> Column:
+        return F.substring_index(part, _CLOSE, -1)
+
+    def describe(parts: Column, starts: Column) -> Column:
+        """Each part but the first is a match, its closing mark and the text up to the next match."""
+        def match(part: Column, i: Column) -> Column:
+            value, start = F.substring_index(part, _CLOSE, 1), F.get(starts, i)
+            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+                            F.right(rest(F.get(parts, i)), F.lit(_CONTEXT)).alias("before"),
+                            F.left(rest(part), F.lit(1)).alias("after"))
+
+        return F.transform(F.slice(parts, F.lit(2), F.size(parts)), match)
 
     def collect(parts: Column) -> Column:
-        start = F.struct(F.length(parts[0]).alias("at"), F.right(parts[0], F.lit(_CONTEXT)).alias("before"),
-                         F.array().cast(none).alias("found"))
-        return F.aggregate(F.slice(parts, F.lit(2), F.size(parts)), start, add, lambda state: state["found"])
+        lengths = F.transform(parts, lambda part, i: F.length(part) - F.when(i == 0, 0).otherwise(1))
+        return _let(_let(lengths, lambda own: _running(own, lambda a, b: a + b)), lambda starts: describe(parts, starts))
 
     marked = F.regexp_replace(text, pattern, f"{_OPEN}$0{_CLOSE}")
     return F.when(text.contains(needs) if needs == "@" else text.rlike(needs), _let(F.split(marked, _OPEN), collect)).otherwise(
@@ -118,8 +133,15 @@ def strict_spans(text: Column, kind: str) -> Column:
     return F.transform(found, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def _meets(span: Column, others: Column) -> Column:
+    """Whether `span` overlaps one of `others`, which are in order and apart from each other.
+
+    Of those that start before the span's end only the last can reach it; halving steps find it.
+    """
+    steps = F.filter(F.lit(_POWERS[::-1]), lambda d: d <= F.size(others))
+    before = F.aggregate(steps, F.lit(0), lambda n, d: F.when(
+        F.get(others, n + d - 1)["start"] < span["end"], n + d).otherwise(n))
+    return F.coalesce(F.get(others, before - 1)["end"] > span["start"], F.lit(False))
 
 
 def loose_spans(text: Column, kind: str) -> Column:
@@ -142,13 +164,21 @@ def loose_spans(text: Column, kind: str) -> Column:
     return F.transform(_matches(text, _LOOSE[kind], _LOOSE_NEEDS[kind]), describe)
 
 
+def _share_at_least(right: float, seen: float) -> float:
+    """Lower confidence bound (Wilson) of the share that `right` of `seen` examples stand for."""
+    if not seen:
+        return 0.0
+    share, spread = right / seen, _CONFIDENCE**2 / seen
+    return (share + spread / 2 - (spread * (share * (1 - share) + spread / 4)) ** 0.5) / (1 + spread)
+
+
 def learn_cells(docs: DataFrame) -> list[int]:
     """The cells whose loose spans are to be redacted, learned from all documents."""
     spark, text = docs.sparkSession, F.col("readable")
 
     def examples(kind: str) -> Column:
         return _let(strict_spans(text, kind), lambda strict: F.transform(loose_spans(text, kind), lambda span: F.struct(
-            span["cell"].alias("cell"), F.exists(strict, lambda s: _overlaps(s, span)).alias("real"))))
+            span["cell"].alias("cell"), _meets(span, strict).alias("real"))))
 
     counted = written(
         docs.select(_readable(F.col("text")).alias("readable"), (F.xxhash64("text") % 3 == 0).alias("held_out"))
@@ -176,7 +206,7 @@ def learn_cells(docs: DataFrame) -> list[int]:
         cells, safe = [], 0
         for row in sorted((r for r in scored if r["kind"] == kind), key=lambda r: -r["chance"]):
             right, wrong, cells = right + row["right"], wrong + row["wrong"], cells + row["cells"]
-            if right + wrong >= MIN_EVIDENCE and right >= PRECISION * (right + wrong):
+            if _share_at_least(right, right + wrong) >= PRECISION:
                 safe = len(cells)
         chosen += cells[:safe]
     return chosen
@@ -194,7 +224,7 @@ def _found(text: Column, kind: str, cells: list[int]) -> Column:
     def extend(strict: Column) -> Column:
         if not own:
             return F.struct(strict.alias("strict"), strict.alias("spans"))
-        extra = F.filter(_in_cells(loose_spans(text, kind), own), lambda e: ~F.exists(strict, lambda s: _overlaps(s, e)))
+        extra = F.filter(_in_cells(loose_spans(text, kind), own), lambda e: ~_meets(e, strict))
         return F.struct(strict.alias("strict"), F.array_sort(F.concat(strict, extra)).alias("spans"))
 
     return _let(strict_spans(text, kind), extend)
@@ -226,20 +256,26 @@ def redact(docs: DataFrame, cells: list[int]) -> DataFrame:
 
     Spans that overlap are replaced together, by the kind that starts first.
     """
-    span = "struct<start:int,end:int,kind:string>"
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")).cast(span)))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-    def cut(state: Column, s: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
-        new = F.struct(s["end"].alias("at"), F.concat(
-            state["pieces"], F.array(kept, F.concat(F.lit("["), s["kind"], F.lit("]")))).alias("pieces"))
-        inside = F.struct(F.greatest(state["at"], s["end"]).alias("at"), state["pieces"].alias("pieces"))
-        return F.when(s["start"] < state["at"], inside).otherwise(new)
-
-    pieces = F.aggregate(ordered, start, cut, lambda state: F.array_join(F.concat(
-        state["pieces"], F.array(F.substring(F.col("text"), state["at"] + 1, F.length("text")))), ""))
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / _CHUNK).cast("int"), F.floor(end / _CHUNK).cast("int")
+        return F.substring(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % _CHUNK + 1, end - start)
+
+    def replace(chunks: Column, spans: Column, reached: Column) -> Column:
+        """`reached` holds how far the spans up to each one reach."""
+        def piece(span: Column, i: Column) -> Column:
+            at = F.when(i == 0, 0).otherwise(F.get(reached, i - 1))
+            return F.when(span["start"] < at, "").otherwise(
+                F.concat(between(chunks, at, span["start"]), F.lit("["), span["kind"], F.lit("]")))
+
+        tail = between(chunks, F.element_at(reached, -1), F.length("text"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), tail)
+
+    pieces = _let(chunks, lambda chunks: _let(ordered, lambda spans: _let(
+        _let(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, F.greatest)),
+        lambda reached: replace(chunks, spans, reached))))
     found = find_personal_data(docs, cells)
     return found.withColumn("text", F.when(F.size("spans") > 0, pieces).otherwise(F.col("text"))).select(*docs.columns)
 
