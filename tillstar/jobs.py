@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.config import DEFAULT
 from tillstar.operators import (
-    baskets, cubes, customers, findings, forecast, hierarchy, kpis, marts, quality, reconcile, rules, scorecard, serving,
+    baskets, campaigns, cubes, customers, findings, forecast, fulfilment, hierarchy, kpis, marts, quality, reconcile, rules,
+    scorecard, serving,
 )
 from tillstar.operators.star import Star
 from tillstar.plans import exports, incremental, quarantine, warehouse
@@ -606,3 +607,16 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.sales_forecast(_star(spark, source_dir))
+
+
+def nps_by_experience(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.nps_by_experience(_star(spark, source_dir))
+
+
+# ---- fulfilment and campaigns ---------------------------------------------------
+def fulfilment_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return fulfilment.fulfilment_backlog(_star(spark, source_dir))
+
+
+def campaign_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return campaigns.campaign_uplift(_star(spark, source_dir))

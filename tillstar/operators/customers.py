@@ -13,10 +13,12 @@ from tillstar.config import TRAFFIC_SOURCE_LABELS
 from tillstar.functions.columns import div_double, map_label, year_month
 from tillstar.functions.intervals import latest_cover
 from tillstar.operators.dimensions import traffic_columns
+from tillstar.operators.facts import nps_category
 from tillstar.operators.star import Star
 
 MONEY_SUM = "decimal(22,2)"
 UNATTRIBUTED = "unattributed"
+NO_PURCHASE = "none"
 
 
 def _count(c: str) -> Column:
@@ -91,3 +93,42 @@ def sales_by_traffic_source(star: Star) -> DataFrame:
     return placed.groupBy(
         year_month("order_date").alias("month"), F.coalesce("cover.source_name", F.lit(UNATTRIBUTED)).alias("source")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast(MONEY_SUM).alias("sales"))
+
+
+def nps_by_experience(star: Star, after_delivery_days: int = 7, after_store_sale_days: int = 1) -> DataFrame:
+    """Net Promoter Score by delivery time, carrier, province and order status of the purchase asked about.
+
+    An answer is about the latest purchase of its customer in its channel whose
+    survey had gone out by then.  Answers without one count under 'none', so
+    each factor adds up to all answers.
+
+    Answers and purchases are first reduced to one row per customer, channel and
+    day.  A shared account is then no longer than the calendar, however many
+    answers it gave.
+    """
+    parcels = star.src.shipment.groupBy("order_id").agg(
+        F.max(F.struct("delivered_at", "shipment_id", "carrier")).alias("parcel"))
+    delivered_on, ordered_on = F.to_date("parcel.delivered_at"), F.to_date("order_date")
+    survey_day = F.when(F.col("parcel").isNull(), F.date_add(ordered_on, after_store_sale_days)).otherwise(
+        F.date_add(delivered_on, after_delivery_days))
+    who = ["channel_id", "customer_id"]
+    purchases = (star.loaded_orders.where(F.col("status").isin("FULFILLED", "REFUNDED"))
+                 .join(parcels, "order_id", "left").join(star.province_names, "province_key")
+                 .select(*who, survey_day.alias("day"), F.struct(
+                     "order_id", F.date_diff(delivered_on, ordered_on).cast("string").alias("delivery_days"),
+                     F.col("parcel.carrier").alias("carrier"), "province", "status").alias("purchase"))
+                 .where("day IS NOT NULL AND customer_id IS NOT NULL").groupBy(*who, "day").agg(F.max("purchase").alias("purchase")))
+    category = lambda name: F.count_if(F.col("category") == name)
+    answers = (star.src.nps_response.join(F.broadcast(star.dim_channel.select("channel_id")), "channel_id")
+               .select(*who, F.to_date("responded_at").alias("day"), nps_category().alias("category"))
+               .groupBy(*who, "day").agg(F.count("*").alias("responses"), category("PROMOTER").alias("promoters"),
+                                         category("DETRACTOR").alias("detractors")))
+    so_far = Window.partitionBy(*who).orderBy("day").rangeBetween(Window.unboundedPreceding, 0)
+    matched = answers.unionByName(purchases, allowMissingColumns=True).withColumn(
+        "purchase", F.last("purchase", ignorenulls=True).over(so_far)).where("responses IS NOT NULL")
+    factors = F.array(*(F.struct(F.lit(f).alias("factor"), F.coalesce(F.col("purchase")[f], F.lit(NO_PURCHASE)).alias("value"))
+                        for f in ("delivery_days", "carrier", "province", "status")))
+    counts = ("responses", "promoters", "detractors")
+    return matched.select(F.explode(factors).alias("of"), *counts).groupBy("of.factor", "of.value").agg(
+        *(F.sum(c).alias(c) for c in counts)).withColumn(
+        "nps", div_double((F.col("promoters") - F.col("detractors")) * 100, "responses"))

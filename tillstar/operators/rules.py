@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.config import Params
@@ -42,15 +42,20 @@ def add_business_days(src: Sources, params: Params, n: int = 3) -> DataFrame:
     return orders.withColumn("due_date", cal.business_days_after(F.col("order_day"), n, params))
 
 
+def dispatch_day(paid_at: Column, params: Params, cutoff_hour: int = 13) -> Column:
+    """The day of payment if that is a business day and early enough, else the next business day."""
+    day = F.to_date(paid_at)
+    same_day = cal.is_business_day(day, params) & (F.hour(paid_at) < cutoff_hour)
+    return F.when(same_day, day).otherwise(cal.business_days_after(day, 1, params))
+
+
 def dispatch_due_date(src: Sources, params: Params, cutoff_hour: int = 13) -> DataFrame:
     """Dispatch day of each settled payment of an online order."""
     online = src.sales_order.where(F.col("channel_id") == 1).select("order_id").distinct()
     pays = src.payment.where(F.col("paid_at").isNotNull()).join(online, "order_id", "left_semi") \
-        .select("payment_id", "order_id", "paid_at", F.to_date("paid_at").alias("paid_day"))
-    next_day = cal.business_days_after(F.col("paid_day"), 1, params)
-    same_day = cal.is_business_day(F.col("paid_day"), params) & (F.hour("paid_at") < cutoff_hour)
+        .select("payment_id", "order_id", "paid_at")
     return pays.select("payment_id", "order_id",
-                       F.when(same_day, F.col("paid_day")).otherwise(next_day).alias("dispatch_date"))
+                       dispatch_day(F.col("paid_at"), params, cutoff_hour).alias("dispatch_date"))
 
 
 def price_orders(src: Sources, params: Params) -> DataFrame:
