@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tillstar.llm.quality_ranking import document_quality_scores, quality_scores
+from tillstar.llm.quality_ranking import MEASURES, document_quality_scores, fit_preferences, quality_scores
 from tillstar.llm.tables import read_table
 from tillstar.llm.toxicity import category_probabilities, train_chain, without_category
 
@@ -21,6 +21,18 @@ def test_quality_scores_hold_on_unseen_documents(spark):
     assert scores.where("score is null or score < 0 or score > 1 or predicted != int(score >= 0.5)").isEmpty()
 
 
+def test_every_label_takes_part_in_the_quality_model(spark):
+    """Of 30,000 made-up rows, just 30 bad ones differ in the second measure, so only all of them can show it."""
+    n = F.col("id")
+    rows = spark.range(30_000).select(
+        n.alias("doc_id"), (n % 3 != 0).cast("int").alias("quality"),
+        *(F.when(n % 1000 == 0, 1.0).otherwise(0.0).alias(m) if i == 1 else ((n * (i + 7)) % 11 / 11).alias(m)
+          for i, m in enumerate(MEASURES)))
+    weights, border = fit_preferences(rows.where("m1 = 0 or quality = 0"))
+    assert weights[1] < -1 and abs(weights[[0, *range(2, len(weights))]]).max() < 1
+    assert fit_preferences(rows.where("m1 = 0 or quality = 0").repartition(7))[1] == pytest.approx(border, abs=0.002)
+
+
 @pytest.fixture(scope="module")
 def harsh(spark):
     """Made-up texts: a few made-up insults, always with endings of their own, mark the harsh ones."""

@@ -8,26 +8,33 @@ document.  The strength below which the labelled share of bad documents lies
 becomes the border, which a score of 0.5 marks.
 
 Only the text is measured: how repetitive it is and what characters it is
-made of.  The model is fitted on a bounded sample and applied in one pass.
+made of.  Every text is measured once.  The model is then fitted on the
+measures of all labelled documents: Newton's method needs only sums over the
+pairs, which tasks add up, so no step collects the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.hashing import blocks, prefix_sums
-from tillstar.llm.linear import fit_logistic, sigmoid
+from tillstar.llm.linear import sigmoid
 from tillstar.llm.quality_rules import measure
-from tillstar.llm.samples import SAMPLE_ROWS, labelled_sample
-from tillstar.llm.tables import read_table
-
-# Preference pairs drawn for fitting.
-PAIRS = 50_000
+from tillstar.llm.tables import read_table, written
+
+# Documents of the rarer kind that each labelled document is compared with, on average.
+PARTNERS = 20
+PENALTY = 1e-4
+NEWTON_STEPS = 25
+# Steps of strength by which the border is told.
+BORDER_STEP = 1e-3
 _CHARACTERS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "#*$%&|<>{}=", ".,;:", "!?", "|"]
 _MEMBERS = np.zeros((len(_CHARACTERS), 256), bool)
 for _row, _chars in zip(_MEMBERS, _CHARACTERS, strict=True):
@@ -46,53 +53,98 @@ def text_measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         *(trust * np.sqrt(share) for share in shares)])
 
 
-def fit_preferences(measures: np.ndarray, good: np.ndarray, seed: int = 11) -> tuple[np.ndarray, float]:
-    """(weights of the measures, border between good and bad strengths)."""
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return np.zeros(measures.shape[1]), 0.0
-    rng = np.random.default_rng(seed)
-    gaps = measures[rng.choice(better, PAIRS)] - measures[rng.choice(worse, PAIRS)]
-    # Each pair is seen from either side, so the constant that the solver adds stays zero.
-    gaps[::2] *= -1
-    preferred = np.ones(PAIRS)
-    preferred[::2] = 0
-    weights = fit_logistic(np.column_stack([gaps, np.ones(PAIRS)]), preferred, penalty=1e-4)[:-1]
-    return weights, float(np.quantile(measures @ weights, np.mean(~good)))
-
+MEASURES = [f"m{i}" for i in range(4 + len(_CHARACTERS))]
+_MEASURE_TYPES = ", ".join(f"{m} double" for m in MEASURES)
 
-def quality_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """`doc_id`, a quality `score` from 0 to 1, and `predicted` (1 from 0.5 on).
 
-    `labels` holds `doc_id` and `quality` (1 good, 0 bad); at most
-    `sample_rows` of them are used and null labels are not.  If all labels
-    are alike there is nothing to prefer and every score is 0.5.  A null text
-    is scored as an empty one, repeated rows are scored row by row, an empty
-    table gives an empty result, and other columns are not read.
-    """
+def text_measure_rows(docs: DataFrame) -> DataFrame:
+    """`doc_id` and the measures of every row's text."""
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in blocks(batch["text"]):
-                rows = pa.array(list(text_measures(data, offsets)), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([batch["quality"][first:end], rows], names=["quality", "measures"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"][first:end], *map(pa.array, text_measures(data, offsets).T)], names=["doc_id", *MEASURES])
 
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-    sample = labelled_sample(docs, known, sample_rows).select("text", "quality").mapInArrow(
-        measured, "quality int, measures array<double>").toArrow()
-    weights, border = np.zeros(4 + len(_CHARACTERS)), 0.0
-    if len(sample):
-        weights, border = fit_preferences(np.array(sample["measures"].to_pylist()), sample["quality"].to_numpy() == 1)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(measured, f"doc_id {kind}, {_MEASURE_TYPES}")
+
+
+def strength(weights: np.ndarray) -> Column:
+    """The strength of a row of measures."""
+    return reduce(add, (F.col(m) * float(w) for m, w in zip(MEASURES, weights, strict=True)))
+
+
+def _preference_sums(pairs: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """(loss, slope, curvature) of the mean logistic loss over all pairs, with the ridge penalty."""
+    size = len(weights)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 + size + size * size)
         for batch in batches:
-            for first, end, data, offsets in blocks(batch["text"]):
-                scores = sigmoid(text_measures(data, offsets) @ weights - border)
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][first:end], pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))],
-                    names=["doc_id", "score", "predicted"])
+            gaps = np.column_stack([batch[m].to_numpy() for m in MEASURES])
+            margin = gaps @ weights
+            wrong = sigmoid(-margin)
+            bend = gaps.T @ (gaps * (wrong * (1 - wrong))[:, None])
+            total += np.concatenate([[len(gaps), np.logaddexp(0, -margin).sum()], -(wrong @ gaps), bend.ravel()])
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.list_(pa.float64()))], names=["sums"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, predicted int")
+    count, loss, *rest = np.sum(pairs.mapInArrow(add_up, "sums array<double>").toArrow()["sums"].to_pylist(), axis=0)
+    slope, bend = np.array(rest[:size]) / count, np.array(rest[size:]).reshape(size, size) / count
+    return (loss / count + PENALTY / 2 * float(weights @ weights), slope + PENALTY * weights, bend + PENALTY * np.eye(size))
+
+
+def fit_preferences(labelled: DataFrame) -> tuple[np.ndarray, float]:
+    """(weights of the measures, border between good and bad strengths) from all rows (doc_id, quality, measures).
+
+    Rows are dealt into cells by a hash, and in each cell every good document
+    is preferred to every bad one.  There are so many cells that one holds
+    about `PARTNERS` documents of the rarer kind, so pairs grow with the rows.
+    """
+    counts = {r.quality: r["count"] for r in labelled.groupBy("quality").count().collect()}
+    if len(counts) < 2:
+        return np.zeros(len(MEASURES)), 0.0
+    cells = max(1, min(counts.values()) // PARTNERS)
+    dealt = labelled.withColumn("cell", F.pmod(F.xxhash64("doc_id", *MEASURES), F.lit(cells)))
+    good, bad = (dealt.where(F.col("quality") == q).select("cell", *MEASURES) for q in (1, 0))
+    bad = bad.select("cell", *(F.col(m).alias(f"bad_{m}") for m in MEASURES))
+    pairs = written(good.join(bad, "cell").select(*((F.col(m) - F.col(f"bad_{m}")).cast("float").alias(m) for m in MEASURES)),
+                    "preferences")
+
+    weights = np.zeros(len(MEASURES))
+    loss, slope, bend = _preference_sums(pairs, weights)
+    for _ in range(NEWTON_STEPS):
+        step = np.linalg.solve(bend, slope)
+        found = _preference_sums(pairs, weights - step)
+        while found[0] > loss and np.abs(step).max() > 1e-6:
+            step /= 2
+            found = _preference_sums(pairs, weights - step)
+        gain, weights = loss - found[0], weights - step
+        loss, slope, bend = found
+        if gain < 1e-7:
+            break
+
+    # As many of all labelled documents lie below the border as are bad.
+    level = F.floor(strength(weights) / BORDER_STEP)
+    levels = labelled.groupBy(level.alias("level")).count().orderBy("level").toArrow()
+    below = np.cumsum(levels["count"].to_numpy())
+    return weights, float((levels["level"].to_numpy()[np.searchsorted(below, counts[0])] + 1) * BORDER_STEP)
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, a quality `score` from 0 to 1, and `predicted` (1 from 0.5 on).
+
+    `labels` holds `doc_id` and `quality` (1 good, 0 bad); all of them are
+    used but null ones.  If all labels are alike there is nothing to prefer
+    and every score is 0.5.  A null text is scored as an empty one, repeated
+    rows are scored row by row but say no more than one when the model is
+    fitted, an empty table gives an empty result, and other columns are not
+    read.
+    """
+    measures = written(text_measure_rows(docs), "measures")
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
+    weights, border = fit_preferences(written(measures.join(known, "doc_id").distinct(), "labelled"))
+    score = 1 / (1 + F.exp(F.lit(border) - strength(weights)))
+    return measures.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
