@@ -23,3 +23,11 @@ def test_sales_cube_reads_the_facts_once(spark):
     plan = jobs.cube_sales(spark, data_dir())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("sales_order.parquet") == 1
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_monthly_users_are_counted_without_copying_user_ids(spark):
+    assert "Expand" not in _plan(jobs.active_users_by_month(spark, data_dir()))
