@@ -31,3 +31,9 @@ def _plan(df):
 
 def test_monthly_users_are_counted_without_copying_user_ids(spark):
     assert "Expand" not in _plan(jobs.active_users_by_month(spark, data_dir()))
+
+
+def test_user_totals_add_up_counts_instead_of_user_ids(spark):
+    for query in (jobs.mart_active_users_daily, jobs.mart_active_users_monthly):
+        expanded = [line for line in _plan(query(spark, data_dir())).splitlines() if "Expand" in line]
+        assert expanded and not any("active_user_key" in line for line in expanded)
