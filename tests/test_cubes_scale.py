@@ -37,3 +37,8 @@ def test_user_totals_add_up_counts_instead_of_user_ids(spark):
     for query in (jobs.mart_active_users_daily, jobs.mart_active_users_monthly):
         expanded = [line for line in _plan(query(spark, data_dir())).splitlines() if "Expand" in line]
         assert expanded and not any("active_user_key" in line for line in expanded)
+
+
+def test_user_cube_adds_up_counts_instead_of_user_ids(spark):
+    expanded = [line for line in _plan(jobs.cube_active_users(spark, data_dir())).splitlines() if "Expand" in line]
+    assert expanded and not any("active_user_key" in line for line in expanded)

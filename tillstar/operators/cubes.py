@@ -2,8 +2,8 @@
 
 Additive measures are aggregated to the leaf grain first, so the cube's
 expansion multiplies leaf cells rather than fact rows.  Distinct users cannot
-be rolled up, so that cube first reduces to one row per (cell, user) and then
-lets Spark count distinct users in each grouping set.  A total is labelled
+be rolled up, so that cube counts each user once for every kind of total
+(`kpis.user_cells`) and adds up those counts.  A total is labelled
 by `grouping()`, never by a NULL, and a real member spelled like the label
 raises an error.  The grand-total cell always exists, even over no rows.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.columns import div_double, total_or_member
 from tillstar.functions.keys import checked_broadcast, ensure_checkpoint_dir
-from tillstar.operators.kpis import nps_unrounded
+from tillstar.operators.kpis import nps_unrounded, user_cells, users_column
 from tillstar.operators.star import Star
 
 
@@ -98,20 +98,18 @@ def cube_nps(star: Star) -> DataFrame:
     return counted.withColumn("nps", nps_unrounded())
 
 
-def _user_cells(star: Star) -> DataFrame:
-    """One row per (month, source label, user) with its session count."""
-    return star.calendar_sessions.groupBy("month", "source", "active_user_key").agg(
-        F.count(F.lit(1)).alias("n"))
-
-
 def cube_active_users(star: Star) -> DataFrame:
     label = star.params.total_label
     dims = ["month", "source"]
-    reduced = _user_cells(star)
-    aggs = [F.count_distinct("active_user_key").alias("active_users"), F.sum("n").alias("sessions")]
-    cube = _cube(reduced, dims, aggs, label, zeros=("n",))
-    return cube.select(*_labelled(cube, dims, label),
-                       F.col("active_users").cast("bigint").alias("active_users"),
+    subsets = _all_subsets(dims)
+    names = [users_column(subset) for subset in subsets]
+    leaf = user_cells(star, dims, subsets)
+    cube = _cube(leaf, dims, [F.sum(c).alias(c) for c in [*names, "sessions"]], label, zeros=[*names, "sessions"])
+    # Every cell takes the count that was made for its own combination of totals.
+    total = F.concat(*(F.col(f"_g_{d}").cast("string") for d in dims))
+    users = F.coalesce(*(F.when(total == "".join("0" if d in subset else "1" for d in dims), F.col(name))
+                         for subset, name in zip(subsets, names)))
+    return cube.select(*_labelled(cube, dims, label), users.cast("bigint").alias("active_users"),
                        F.col("sessions").cast("bigint").alias("sessions"))
 
 
