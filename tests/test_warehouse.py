@@ -130,6 +130,16 @@ def test_incremental_upsert_matches_full_build(spark):
     assert len(result) == 15 and all(result.values()), result
 
 
+def test_incremental_load_upserts_and_compares_written_tables(spark, monkeypatch):
+    """Facts that were not written would be computed again for every use."""
+    work_dir, tables, upsert = tempfile.mkdtemp(prefix="incremental-"), [], incremental.upsert_fact
+    monkeypatch.setattr(incremental, "upsert_fact", lambda name, old, new: tables.append(new) or upsert(name, old, new))
+    monkeypatch.setattr(incremental, "_same_rows", lambda a, b: tables.extend([a, b]) or True)
+    incremental.incremental_star_load(spark, make_sources(spark), work_dir, cutoff=dt.date(2024, 2, 1))
+    assert len(tables) == 6 + 2 * 15
+    assert all(t.inputFiles() and all(work_dir in f for f in t.inputFiles()) for t in tables)
+
+
 def test_query_export_reads_back_the_same_rows(spark):
     df = Star(spark, make_sources(spark)).dim_store
     back, rows = exports.query_export(df, tempfile.mkdtemp(prefix="query-export-") + "/stores.csv")
