@@ -42,3 +42,8 @@ def test_user_totals_add_up_counts_instead_of_user_ids(spark):
 def test_user_cube_adds_up_counts_instead_of_user_ids(spark):
     expanded = [line for line in _plan(jobs.cube_active_users(spark, data_dir())).splitlines() if "Expand" in line]
     assert expanded and not any("active_user_key" in line for line in expanded)
+
+
+def test_sessions_are_told_apart_in_partitions_of_a_fixed_number(spark):
+    plan = _plan(jobs.web_conversion(spark, data_dir()))
+    assert any("session_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
