@@ -86,3 +86,11 @@ def test_evolution_goes_on_until_it_beats_best_fit():
     lengths = np.random.default_rng(4).integers(300, 1300, 900)
     first = best_fit(lengths, np.arange(900), np.full(900, -1), 2048)
     assert evolve(lengths, [], 1, 2048).max() < first.max()
+
+
+def test_only_recurring_words_stay_in_memory_after_packing():
+    words = PreTokenizer(tokenizer_file("word_bpe_49k.json"))
+    words.known.update(zip(["often", "once"], words.encode_words(["often", "once"])))
+    words.recurring.add("often")
+    words.keep_recurring()
+    assert words.known == {"often": words.encode_words(["often"])[0]} and not words.recurring

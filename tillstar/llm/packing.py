@@ -37,7 +37,7 @@ ISLANDS, EPOCHS, POPULATION = 2, 2, 16
 PATIENCE = 40
 # A child inherits this share of a parent's sequences, drawn from the fullest half.
 INHERITED = 0.15
-# Distinct words a worker process remembers with their ids, about 220 MB.
+# Distinct words a task remembers with their ids, about 220 MB.
 _VOCABULARY_SIZE = 1_000_000
 _TOGETHER = 256
 
@@ -53,14 +53,16 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = pretokenizer(tokenizer_json)
-        ids = tokenizer.known
+        ids, recurring = tokenizer.known, tokenizer.recurring
         for batch in batches:
             texts, rows = pc.fill_null(batch["text"], ""), []
             for first in range(0, len(texts), _TOGETHER):
                 words = [tokenizer.split(t) for t in texts[first:first + _TOGETHER].to_pylist()]
                 if len(ids) > _VOCABULARY_SIZE:
-                    ids.clear()
-                new = list(set().union(*words).difference(ids))
+                    tokenizer.keep_recurring()
+                distinct = set().union(*words)
+                new = list(distinct.difference(ids))
+                recurring |= distinct.difference(new)
                 ids.update(zip(new, tokenizer.encode_words(new), strict=True))
                 for row, own in enumerate(words, first):
                     data = memoryview(b"".join(map(ids.__getitem__, own)) + separator)
@@ -71,6 +73,8 @@ def tokenised_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = SEQUE
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(row)), pa.array(rest[0].astype(np.int32)), *map(pa.array, rest[1:])],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        # The process goes on to other work, which needs the memory.
+        tokenizer.keep_recurring()
 
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import pickle
 import re
 from functools import lru_cache
 
@@ -42,6 +43,7 @@ class PreTokenizer:
         self.plain = re.compile(_PLAIN_PATTERNS[spec["pre_tokenizer"]["type"]])
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.known: dict[str, bytes] = {}  # ids of pre-tokens met by this process
+        self.recurring: set[str] = set()  # those of them that were met again
         self.cut_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
     def split(self, text: str) -> list[str]:
@@ -82,6 +84,17 @@ class PreTokenizer:
             found += [data[a:b] for a, b in zip(heads, heads[1:])]
         return found
 
+    def keep_recurring(self) -> None:
+        """Forget the pre-tokens that were met only once, as most are, and give their memory back.
+
+        The others are copied, so that they lie together; left in place, each
+        would hold on to the memory around it.
+        """
+        kept = pickle.dumps({w: self.known[w] for w in self.recurring})
+        self.known.clear()
+        self.recurring.clear()
+        self.known.update(pickle.loads(kept))
+
     def count(self, pretokens: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(pretokens, add_special_tokens=False)]
 
