@@ -1,5 +1,7 @@
 """Approximate user cube against the exact one, and cube plans."""
 
+import pytest
+
 from tests.conftest import data_dir
 from tillstar import jobs
 
@@ -47,3 +49,9 @@ def test_user_cube_adds_up_counts_instead_of_user_ids(spark):
 def test_sessions_are_told_apart_in_partitions_of_a_fixed_number(spark):
     plan = _plan(jobs.web_conversion(spark, data_dir()))
     assert any("session_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("query, key", [(jobs.fact_sales_order, "order_id"), (jobs.fact_web_session, "session_id"), (jobs.fact_payment, "order_id")])
+def test_facts_are_joined_in_partitions_of_a_fixed_number(spark, query, key):
+    plan = _plan(query(spark, data_dir()))
+    assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
