@@ -55,3 +55,9 @@ def test_sessions_are_told_apart_in_partitions_of_a_fixed_number(spark):
 def test_facts_are_joined_in_partitions_of_a_fixed_number(spark, query, key):
     plan = _plan(query(spark, data_dir()))
     assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("query, key", [(jobs.dq_payment_rules, "order_id")])
+def test_rules_are_checked_in_partitions_of_a_fixed_number(spark, query, key):
+    plan = _plan(query(spark, data_dir()))
+    assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
