@@ -57,7 +57,9 @@ def test_facts_are_joined_in_partitions_of_a_fixed_number(spark, query, key):
     assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("query, key", [(jobs.dq_payment_rules, "order_id")])
+@pytest.mark.parametrize("query, key", [
+    (jobs.dq_payment_rules, "order_id"), (jobs.dq_primary_keys, "session_id"), (jobs.dq_order_in_session, "bucket"),
+    (jobs.dq_foreign_keys, "value"), (jobs.dq_time_rules, "customer_id")])
 def test_rules_are_checked_in_partitions_of_a_fixed_number(spark, query, key):
     plan = _plan(query(spark, data_dir()))
     assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
