@@ -63,3 +63,13 @@ def test_facts_are_joined_in_partitions_of_a_fixed_number(spark, query, key):
 def test_rules_are_checked_in_partitions_of_a_fixed_number(spark, query, key):
     plan = _plan(query(spark, data_dir()))
     assert any(key in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("query", [jobs.mart_active_users_daily, jobs.cube_active_users, jobs.active_users_by_month])
+def test_sessions_without_customer_are_counted_before_the_shuffle(spark, query):
+    shuffles = [line for line in _plan(query(spark, data_dir())).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("active_user_key" in line for line in shuffles)
+
+
+def test_repeated_sessions_of_the_fact_are_found_without_sorting(spark):
+    assert "SortAggregate" not in _plan(jobs.fact_web_session(spark, data_dir()))
