@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+import threading
 
 import pytest
 
@@ -43,6 +44,22 @@ def test_build_publishes_every_table_and_keeps_it_on_failure(spark):
         assert ok, (name, message)
 
 
+def test_facts_take_their_keys_from_the_written_order_fact(spark, monkeypatch):
+    read = {}
+    write = warehouse.write_table
+    monkeypatch.setattr(warehouse, "write_table", lambda df, path, table: read.update({table: df.inputFiles()}) or write(df, path, table))
+    warehouse.warehouse_build(spark, make_sources(spark), tempfile.mkdtemp(prefix="warehouse-"))
+    for table in ("fact_sales_item", "fact_payment", "fact_shipment"):
+        assert any("/fact_sales_order/" in file for file in read[table]), table
+
+
+def test_tables_are_exported_side_by_side(spark):
+    # Each write waits until another has begun.
+    both = threading.Barrier(2, timeout=60)
+    rows = warehouse.write_side_by_side({"a": spark.range(1), "b": spark.range(2)}, lambda name, df: both.wait() * 0 + df.count())
+    assert rows == {"a": 1, "b": 2}
+
+
 def test_csv_export_round_trips_values(spark):
     out = tempfile.mkdtemp(prefix="export-")
     rows = clean_rows()
