@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillstar.config import DEFAULT, Params
 from tillstar.operators import kpis
 from tillstar.operators.star import Star
-from tillstar.plans.warehouse import WarehouseMissing, conform
+from tillstar.plans.warehouse import WarehouseMissing, conform, write_side_by_side
 from tillstar.sources import files
 from tillstar.sources.csv_format import CSV_READ, CSV_WRITE
 from tillstar.sources.schemas import WAREHOUSE_TABLES, warehouse_schema
@@ -52,10 +52,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def table_export(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table to `out_dir/<table>.csv`; return (table, rows written)."""
     spark = next(iter(tables.values())).sparkSession
-    rows = []
-    for name, df in tables.items():
-        rows.append((name, write_csv(conform(df, name), csv_path(out_dir, name))))
-    return spark.createDataFrame(rows, "table string, rows bigint")
+    rows = write_side_by_side(tables, lambda name, df: write_csv(conform(df, name), csv_path(out_dir, name)))
+    return spark.createDataFrame(list(rows.items()), "table string, rows bigint")
 
 
 def reload_tables(spark: SparkSession, export_dir: str,
