@@ -82,6 +82,17 @@ def test_user_stream_with_restart_equals_the_batch_mart(spark):
     assert ok, message
 
 
+def test_users_stream_writes_one_file_a_day_in_each_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-days-")
+    noon = dt.datetime(2024, 3, 1, 12)
+    sessions = [(i, i, noon + dt.timedelta(days=i % 3), None, "ads", None) for i in range(1, 200)]
+    inbox, store = os.path.join(work, "inbox"), os.path.join(work, "store")
+    _write_parts(spark, "web_session", sessions, inbox, 1)
+    streams.stream_active_users_daily(spark, inbox, store, os.path.join(work, "checkpoint"))
+    stored = spark.read.parquet(os.path.join(store, "users")).inputFiles()
+    assert len(stored) == len({os.path.dirname(file) for file in stored}) == 3
+
+
 def test_sales_stream_counts_repeated_orders_once(spark):
     rows = clean_rows()
     work = tempfile.mkdtemp(prefix="stream-sales-")

@@ -15,7 +15,9 @@ of their own day; no watermark drops them.
 Distinct users cannot be summed across batches, so the users stream also
 keeps a store of first-seen (day, source, user) pairs, partitioned by day:
 a batch adds a user to a day only if no earlier batch had them on that day,
-and the anti join reads only the day partitions the batch touches.
+and the anti join reads only the day partitions the batch touches.  The store
+holds customers only: a session without one is a user of its own, which no
+other session can repeat.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillstar.config import DEFAULT, TRAFFIC_SOURCE_LABELS, Params
 from tillstar.functions.columns import check_not_label, div_double, map_label, year_month
+from tillstar.functions.keys import spread
 from tillstar.operators import dimensions as dims
 from tillstar.operators.facts import loaded_orders, nps_category
 from tillstar.sources import files
@@ -86,15 +89,19 @@ def stream_active_users_daily(spark: SparkSession, sessions_path: str, store: st
     label = params.total_label
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(_period(params, "started_at")).select(
+        cells = batch.where(_period(params, "started_at")).groupBy(
             F.to_date("started_at").alias("period"),
             check_not_label(map_label(F.coalesce(F.col("source"), F.lit(dims.UNKNOWN)),
                                       TRAFFIC_SOURCE_LABELS), label).alias("source"),
-            F.when(F.col("customer_id").isNotNull(),
-                   F.concat(F.lit("C"), F.col("customer_id").cast("string")))
-            .otherwise(F.concat(F.lit("S"), F.col("session_id").cast("string"))).alias("user"))
-        both = rows.unionByName(rows.withColumn("source", F.lit(label))).persist()
-        pairs = both.select("period", "source", "user").distinct()
+            "customer_id").agg(F.count(F.lit(1)).alias("sessions"))
+        # Written once, so that the batch is read and its repeated ids are dropped only once.
+        cells_path = os.path.join(store, "cells", f"{BATCH}={batch_id}")
+        cells.write.mode("overwrite").parquet(cells_path)
+        rows = batch.sparkSession.read.schema(cells.schema).parquet(cells_path)
+        both = rows.withColumn("source", F.explode(F.array("source", F.lit(label))))
+        known = F.col("customer_id").isNotNull()
+        pairs = both.where(known).select(
+            "period", "source", F.concat(F.lit("C"), F.col("customer_id").cast("string")).alias("user")).distinct()
         seen = _earlier_batches(spark, os.path.join(store, "users"), batch_id)
         if seen is not None:
             # The days a batch touches are bounded by the calendar; naming
@@ -104,18 +111,19 @@ def stream_active_users_daily(spark: SparkSession, sessions_path: str, store: st
             pairs = pairs.join(seen.select("period", "source", "user"),
                                ["period", "source", "user"], "left_anti")
         pairs_path = os.path.join(store, "users", f"{BATCH}={batch_id}")
-        # Rebalancing keeps a day's rows together but splits a day too large for one task.
-        pairs.hint("rebalance", "period").write.mode("overwrite").partitionBy("period") \
-            .parquet(pairs_path)
-        new_users = spark.read.parquet(pairs_path).groupBy("period", "source").agg(
-            F.count(F.lit(1)).alias("new_users"))
-        sessions = both.groupBy("period", "source").agg(F.count(F.lit(1)).alias("sessions"))
+        # One task writes all pairs of a day, so a batch adds one file a day.  Streams
+        # ignore the rebalance hint, and every task would write a file for every day.
+        spread(pairs, "period").write.mode("overwrite").partitionBy("period").parquet(pairs_path)
+        new_users = spark.read.schema(pairs.schema).parquet(pairs_path).groupBy("period", "source").agg(
+            F.count(F.lit(1)).alias("new_customers"))
+        sessions = both.groupBy("period", "source").agg(
+            F.sum("sessions").alias("sessions"), F.sum(F.when(~known, F.col("sessions")).otherwise(0)).alias("visitors"))
         delta = sessions.join(new_users, ["period", "source"], "left").select(
-            "period", "source", F.coalesce("new_users", F.lit(0)).alias("new_users"), "sessions")
+            "period", "source", (F.coalesce("new_customers", F.lit(0)) + F.col("visitors")).alias("new_users"), "sessions")
         delta.write.mode("overwrite").parquet(os.path.join(store, "deltas", f"{BATCH}={batch_id}"))
-        both.unpersist()
 
-    stream = read_stream(spark, sessions_path, "web_session", files_per_trigger)
+    stream = read_stream(spark, sessions_path, "web_session", files_per_trigger).select(
+        "session_id", "customer_id", "started_at", "source")
     _run(stream.dropDuplicates(["session_id"]), process, checkpoint)
     return active_users_from_deltas(spark, store)
 
