@@ -1,9 +1,12 @@
 """Approximate user cube against the exact one, and cube plans."""
 
+import re
+
 import pytest
 
 from tests.conftest import data_dir
 from tillstar import jobs
+from tillstar.functions import keys
 
 
 def test_approx_users_within_bound_and_exact_when_small(spark):
@@ -51,6 +54,15 @@ def test_sessions_are_told_apart_in_partitions_of_a_fixed_number(spark):
     assert any("session_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
 
+@pytest.mark.parametrize("key", ["session_id"])
+def test_partitions_of_sessions_grow_with_their_number(spark, monkeypatch, key):
+    monkeypatch.setattr(keys, "PARTITION_ROWS", 100)
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/web_session.parquet").count()
+    plan = _plan(jobs.avg_monthly_active_users(spark, data_dir("sf0.001")))
+    partitions = re.findall(rf"hashpartitioning\({key}#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert partitions and all((int(n) - 1) * 100 < rows <= int(n) * 100 for n in partitions)
+
+
 @pytest.mark.parametrize("query, key", [(jobs.fact_sales_order, "order_id"), (jobs.fact_web_session, "session_id"), (jobs.fact_payment, "order_id")])
 def test_facts_are_joined_in_partitions_of_a_fixed_number(spark, query, key):
     plan = _plan(query(spark, data_dir()))
