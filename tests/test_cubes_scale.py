@@ -54,7 +54,7 @@ def test_sessions_are_told_apart_in_partitions_of_a_fixed_number(spark):
     assert any("session_id" in line and "REPARTITION_BY_NUM" in line for line in plan.splitlines())
 
 
-@pytest.mark.parametrize("key", ["session_id"])
+@pytest.mark.parametrize("key", ["session_id", "customer"])
 def test_partitions_of_sessions_grow_with_their_number(spark, monkeypatch, key):
     monkeypatch.setattr(keys, "PARTITION_ROWS", 100)
     rows = spark.read.parquet(f"{data_dir('sf0.001')}/web_session.parquet").count()
